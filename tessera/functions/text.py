@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from tessera.functions.porter import stem
 
@@ -50,7 +51,7 @@ _STEM_CACHE: dict[str, str] = {}
 _STEM_CACHE_LIMIT = 1_000_000
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def stem_column(words: pd.Series) -> pd.Series:
     """Porter stem of each lower-cased word in an Arrow batch.
 
