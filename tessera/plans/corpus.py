@@ -268,3 +268,17 @@ def stripe_cooccurrence_build(spark: SparkSession, data_dir: str, window: int =
 def cooccurrence_stripes_vocabulary(spark: SparkSession, data_dir: str, window: int = 2) -> DataFrame:
     vocab = top_vocabulary(spark, data_dir)
     return T.cooccurrence_stripes(lower_line_words(spark, data_dir), window, vocabulary=vocab)
+
+
+# ------------------------------------------------------------ approximate
+
+def approx_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated document frequency of every term, files as documents."""
+    from tessera.operators.sketches import approx_document_frequency as estimate
+    return estimate(analysed_terms(spark, data_dir, doc_col="file_name"), "file_name")
+
+
+def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """Approximately the 50 most frequent terms, from bounded per-task summaries."""
+    from tessera.operators.sketches import approx_top_terms as estimate
+    return estimate(analysed_terms(spark, data_dir), k)

@@ -296,3 +296,27 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     cols = R.ROSTER_COLUMNS
     return a.select(*cols).exceptAll(b.select(*cols)).isEmpty() and \
         b.select(*cols).exceptAll(a.select(*cols)).isEmpty()
+
+
+# --------------------------------------------------------- store formats
+
+def partitioned_roster_write(spark: SparkSession, data_dir: str, replica: str = "hive") -> DataFrame:
+    """Keep a roster as course-partitioned tab-separated text and read it back.
+
+    The store is written, then rewritten once with the same rows: the rewrite
+    finds no changed partition, replaces nothing and drops nothing.
+    """
+    rows = roster_of(spark, data_dir, replica)
+    stored = PartitionedTable.create(rows, new_output_dir(spark, "partitioned_roster"), "roster")
+    back = stored.read()
+    changed, emptied = changed_partitions(back, rows)
+    stored.rewrite(changed, [r["course"] for r in emptied.collect()])
+    return stored.read()
+
+
+def document_roster_roundtrip(spark: SparkSession, data_dir: str, replica: str = "mongo") -> DataFrame:
+    """Export a roster as JSON documents and import it back (a missing time reads as the epoch)."""
+    from tessera.sources.rosters import read_documents, write_documents
+    out = new_output_dir(spark, "roster_documents")
+    write_documents(roster_of(spark, data_dir, replica), out)
+    return read_documents(spark, out)
