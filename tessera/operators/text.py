@@ -110,9 +110,20 @@ def terms(docs: DataFrame, stopwords: DataFrame, fold_case_first: bool = False,
     if fold_case_first:
         toks = toks.withColumn("token", F.lower("token"))
         kept = remove_stopwords(toks, stopwords)
-        return kept.select(doc_col, "tok", stem_column(F.col("token")).alias("term"))
+        return kept.select(doc_col, "tok", _stem(F.col("token")).alias("term"))
     kept = remove_stopwords(toks, stopwords)
-    return kept.select(doc_col, "tok", stem_column(F.lower(F.col("token"))).alias("term"))
+    return kept.select(doc_col, "tok", _stem(F.lower(F.col("token"))).alias("term"))
+
+
+def _stem(word: Column) -> Column:
+    """Stem of a non-null word, typed as non-null.
+
+    The stemmer never returns null for a word, but Spark cannot know that;
+    without the ``coalesce`` it infers an ``isnotnull(term)`` filter for
+    joins on the term and pushes it below the stop-word join, which runs
+    the Python stemmer twice per token.
+    """
+    return F.coalesce(stem_column(word), F.lit(""))
 
 
 # ------------------------------------------------------------ term statistics

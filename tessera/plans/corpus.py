@@ -206,12 +206,19 @@ def tfidf_lowest_df_build(spark: SparkSession, data_dir: str, k: int = 100,
 
 
 def tfidf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """TF-IDF of every term in every file, N counted from the corpus."""
+    """TF-IDF of every term in every file, N counted from the corpus.
+
+    Document frequency is derived from the term-frequency table (one row per
+    file and term), so the corpus is tokenized and stemmed once and both
+    sides of the join reuse the same shuffle.
+    """
     docs = articles(spark, data_dir)
     n_docs = docs.count()
-    term_rows = analysed_terms(spark, data_dir, doc_col="file_name")
-    tf = T.term_frequency(term_rows, "file_name")
-    df = T.document_frequency(term_rows, "file_name")
+    tf = T.term_frequency(analysed_terms(spark, data_dir, doc_col="file_name"), "file_name")
+    # Every row has tf >= 1, so this counts files.  Reading tf keeps the tf
+    # aggregation identical on both sides of the join, so its shuffle is
+    # reused instead of tokenizing the corpus a second time.
+    df = tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"))
     return T.tf_idf(tf, df, n_docs).select("file_name", "term", "tf", "df", "score")
 
 
