@@ -289,3 +289,71 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 50) -> DataFra
     """Approximately the 50 most frequent terms, from bounded per-task summaries."""
     from tessera.operators.sketches import approx_top_terms as estimate
     return estimate(analysed_terms(spark, data_dir), k)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# Each statement states a job's result over the tables registered as views
+# under their own names; the tests compare the job with it.
+
+_WORDS = "regexp_extract_all({}, '[^ \\t\\n\\r\\f]+')"
+
+DOCUMENT_WORD_POSITIONS_SQL = f"""
+SELECT doc_id, CAST(generate_subscripts(w, 1) - 1 AS INTEGER) AS pos, unnest(w) AS word
+FROM (SELECT doc_id, {_WORDS.format('text')} AS w FROM articles)
+"""
+
+LINE_WORD_POSITIONS_SQL = f"""
+WITH lines AS (
+  SELECT doc_id, CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS line_no, unnest(l) AS line
+  FROM (SELECT doc_id, regexp_split_to_array(text, '\\r\\n|\\r|\\n') AS l FROM articles))
+SELECT doc_id, line_no, CAST(generate_subscripts(w, 1) - 1 AS INTEGER) AS pos, unnest(w) AS word
+FROM (SELECT doc_id, line_no, {_WORDS.format('line')} AS w FROM lines)
+"""
+
+LATEST_WORD_PER_DOCUMENT_POSITION_SQL = f"""
+SELECT pos, doc_id, word FROM (
+  SELECT *, row_number() OVER (PARTITION BY pos ORDER BY doc_id DESC) AS r
+  FROM ({DOCUMENT_WORD_POSITIONS_SQL})) WHERE r = 1
+"""
+
+LATEST_WORD_PER_LINE_POSITION_SQL = f"""
+SELECT pos, doc_id, word FROM (
+  SELECT *, row_number() OVER (PARTITION BY pos ORDER BY doc_id DESC, line_no) AS r
+  FROM ({LINE_WORD_POSITIONS_SQL})) WHERE r = 1
+"""
+
+STOP_LIST_WORDS_SQL = """
+SELECT DISTINCT w AS word FROM (
+  SELECT trim(split_part(line, chr(9), 1), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS w
+  FROM stopword_lines) WHERE w <> ''
+"""
+
+_POSTING_PARTS = """
+  SELECT line_no, string_split(line, chr(9)) AS f,
+         string_split(replace(replace(string_split(line, chr(9))[2], '(', ''), ')', ''), ', ') AS p
+  FROM posting_lines"""
+
+PARSED_POSTINGS_SQL = f"""
+SELECT line_no, CAST(f[1] AS INTEGER) AS pos, CAST(p[1] AS BIGINT) AS doc_id, p[2] AS word
+FROM ({_POSTING_PARTS})
+WHERE len(f) >= 2 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+  AND len(p) >= 2 AND regexp_full_match(p[1], '[+-]?[0-9]+') AND p[2] <> ''
+"""
+
+LATEST_WORD_FROM_POSTINGS_SQL = f"""
+SELECT pos, doc_id, word FROM (
+  SELECT *, row_number() OVER (PARTITION BY pos ORDER BY doc_id DESC, word) AS r
+  FROM ({PARSED_POSTINGS_SQL})) WHERE r = 1
+"""
+
+FORWARD_WORD_PAIRS_SQL = f"""
+WITH lines AS (
+  SELECT unnest(regexp_split_to_array(lower(text), '\\r\\n|\\r|\\n')) AS line FROM articles),
+     w AS (SELECT {_WORDS.format('line')} AS w FROM lines),
+     p AS (SELECT w, generate_subscripts(w, 1) AS i FROM w),
+     pairs AS (
+  SELECT w[i] AS word, w[i + 1] AS neighbor FROM p WHERE i + 1 <= len(w)
+  UNION ALL
+  SELECT w[i], w[i + 2] FROM p WHERE i + 2 <= len(w))
+SELECT word, neighbor, count(*) AS n FROM pairs GROUP BY word, neighbor
+"""

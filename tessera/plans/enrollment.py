@@ -140,3 +140,69 @@ def approx_distinct_students(spark: SparkSession, data_dir: str, rsd: float = 0.
     rows = rows.where(parse_float(F.col("avg_attendance_percent")).isNotNull())
     return rows.groupBy("program", "course").agg(
         F.approx_count_distinct("student_id", rsd).cast("double").alias("students_est"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# Each statement states a job's result over the tables registered as views
+# under their own names; the tests compare the job with it.
+
+_TRIMMED_ATTENDANCE = ("trim(avg_attendance_percent, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))")
+# Attendance text read as a 32-bit float: a decimal or exponent number, or NaN.
+ATTENDANCE_AS_FLOAT_SQL = (
+    "CASE WHEN regexp_full_match(" + _TRIMMED_ATTENDANCE + ", '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN CAST(" + _TRIMMED_ATTENDANCE + " AS FLOAT) "
+    "WHEN " + _TRIMMED_ATTENDANCE + " = 'NaN' THEN CAST('NaN' AS FLOAT) END")
+
+ENROLLMENT_WITHOUT_HEADERS_SQL = "SELECT * FROM enrollment_records WHERE student_id <> 'student_id'"
+
+ATTENDANCE_AS_NUMBER_SQL = f"""
+SELECT student_id, student_name, course, program, batch, faculty_name, course_type, classes_attended,
+       classes_absent, {ATTENDANCE_AS_FLOAT_SQL} AS avg_attendance_percent, enrollment_date, course_credit,
+       obtained_marks_grade, exam_result, period
+FROM enrollment_records
+"""
+
+ROWS_WITH_REQUIRED_FIELDS_SQL = """
+SELECT * FROM enrollment_records
+WHERE course IS NOT NULL AND student_id IS NOT NULL AND program IS NOT NULL
+"""
+
+LISTING_WITH_DEFAULTS_SQL = """
+SELECT coalesce(course, 'Unknown') AS course, coalesce(student_id, 'Unknown') AS student_id,
+       coalesce(faculty_name, 'N/A') AS faculty_name, coalesce(program, 'Not Provided') AS program,
+       coalesce(batch, 'Unassigned') AS batch
+FROM enrollment_records
+"""
+
+
+def _attendance_by_group_sql(where: str) -> str:
+    return f"""
+SELECT program, course, avg(att) AS avg_attendance, count(DISTINCT student_id) AS student_count
+FROM (SELECT program, course, student_id, {ATTENDANCE_AS_FLOAT_SQL} AS att FROM enrollment_records {where}) r
+WHERE att IS NOT NULL
+GROUP BY program, course
+HAVING count(DISTINCT student_id) > 5
+"""
+
+
+ATTENDANCE_BY_GROUP_WITHOUT_HEADERS_SQL = _attendance_by_group_sql("WHERE student_id <> 'student_id'")
+ATTENDANCE_BY_GROUP_ALL_ROWS_SQL = _attendance_by_group_sql("")
+
+PASS_RATE_BY_FACULTY_SQL = """
+SELECT faculty_name, course,
+       count(*) FILTER (WHERE exam_result = 'Pass') AS pass_count,
+       count(*) AS total_students,
+       CAST(count(*) FILTER (WHERE exam_result = 'Pass') AS DOUBLE) * 100.0 / count(*) AS pass_rate
+FROM enrollment_records
+WHERE student_id <> 'student_id' AND exam_result IS NOT NULL
+GROUP BY faculty_name, course
+"""
+
+FIRST_TEN_LISTING_ROWS_SQL = """
+SELECT course, student_id, coalesce(faculty_name, 'N/A') AS faculty_name, program,
+       coalesce(batch, 'Unassigned') AS batch
+FROM enrollment_records
+WHERE student_id <> 'student_id' AND course IS NOT NULL AND program IS NOT NULL
+ORDER BY course, student_id, faculty_name, program, batch
+LIMIT 10
+"""

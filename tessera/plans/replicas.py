@@ -320,3 +320,136 @@ def document_roster_roundtrip(spark: SparkSession, data_dir: str, replica: str =
     out = new_output_dir(spark, "roster_documents")
     write_documents(roster_of(spark, data_dir, replica), out)
     return read_documents(spark, out)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# Each statement states a job's result over the tables registered as views
+# under their own names; the tests compare the job with it.
+
+_EPOCH = "TIMESTAMP '1970-01-01 00:00:00'"
+_MUTATION = "(op = 'DELETE' OR (op = 'SET' AND grade IS NOT NULL AND grade <> ''))"
+# Latest first in replay order: op_id, time (null as the epoch), op, grade with nulls first.
+_LATEST_FIRST = f"op_id DESC, coalesce(ts, {_EPOCH}) DESC, op DESC, grade DESC NULLS LAST"
+_REPLAY = f"op_id, coalesce(ts, {_EPOCH}), op, grade NULLS FIRST"
+
+DISTINCT_LOG_ROWS_SQL = "SELECT DISTINCT replica, op_id, op, sid, course, grade, ts FROM oplog_entries"
+
+NUMBERED_MUTATIONS_SQL = f"""
+SELECT replica, op_id, op, sid, course, grade, ts,
+       row_number() OVER (PARTITION BY replica, sid, course ORDER BY {_REPLAY}) AS seq
+FROM oplog_entries WHERE {_MUTATION}
+"""
+
+LAST_MUTATION_PER_KEY_SQL = f"""
+SELECT replica, sid, course, op_id, op, grade, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY replica, sid, course ORDER BY {_LATEST_FIRST}) AS r
+  FROM oplog_entries WHERE {_MUTATION}) WHERE r = 1
+"""
+
+GRADE_LOOKUPS_SQL = """
+WITH req AS (SELECT DISTINCT sid, course FROM oplog_entries WHERE replica = 'sql' AND op = 'GET'),
+     t AS (SELECT sid, course, grade FROM roster WHERE replica = 'sql')
+SELECT req.sid, req.course, t.grade, t.sid IS NOT NULL AS found
+FROM req LEFT JOIN t ON req.sid = t.sid AND req.course = t.course
+"""
+
+ROSTER_WITHOUT_DELETED_KEYS_SQL = """
+SELECT sid, course, grade, ts FROM roster r
+WHERE replica = 'mongo' AND NOT EXISTS (
+  SELECT 1 FROM oplog_entries o
+  WHERE o.replica = 'mongo' AND o.op = 'DELETE' AND o.sid = r.sid AND o.course = r.course)
+"""
+
+
+def _pick_change_sql(replica: str, newest: bool) -> str:
+    order = f"op_id DESC, coalesce(ts, {_EPOCH}) DESC, grade DESC" if newest else \
+        f"op_id, coalesce(ts, {_EPOCH}), grade"
+    return f"""
+  SELECT sid, course, grade, ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY sid, course ORDER BY {order}) AS r
+    FROM oplog_entries WHERE replica = '{replica}' AND op = 'SET' AND grade IS NOT NULL AND grade <> '')
+  WHERE r = 1"""
+
+
+UPSERTED_ROSTER_SQL = f"""
+WITH c AS ({_pick_change_sql('mongo', True)}),
+     t AS (SELECT sid, course, grade, ts FROM roster WHERE replica = 'mongo')
+SELECT coalesce(c.sid, t.sid) AS sid, coalesce(c.course, t.course) AS course,
+       CASE WHEN c.sid IS NOT NULL THEN c.grade ELSE t.grade END AS grade,
+       CASE WHEN c.sid IS NOT NULL THEN c.ts ELSE t.ts END AS ts
+FROM t FULL OUTER JOIN c ON t.sid = c.sid AND t.course = c.course
+"""
+
+INSERT_ONLY_ROSTER_SQL = f"""
+WITH c AS ({_pick_change_sql('hive', False)}),
+     t AS (SELECT sid, course, grade, ts FROM roster WHERE replica = 'hive')
+SELECT * FROM t
+UNION ALL
+SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.sid = c.sid AND t.course = c.course)
+"""
+
+UPDATE_ONLY_ROSTER_SQL = f"""
+WITH c AS ({_pick_change_sql('sql', True)}),
+     t AS (SELECT sid, course, grade, ts FROM roster WHERE replica = 'sql')
+SELECT t.sid, t.course, CASE WHEN c.sid IS NOT NULL THEN c.grade ELSE t.grade END AS grade,
+       CASE WHEN c.sid IS NOT NULL THEN c.ts ELSE t.ts END AS ts
+FROM t LEFT JOIN c ON t.sid = c.sid AND t.course = c.course
+"""
+
+
+def _replayed_sql(replica: str, start_from_roster: bool, extra_filter: str = "TRUE") -> str:
+    start = f"SELECT sid, course, grade, ts FROM roster WHERE replica = '{replica}'" if start_from_roster \
+        else "SELECT NULL::VARCHAR AS sid, NULL::VARCHAR AS course, NULL::VARCHAR AS grade, NULL::TIMESTAMP AS ts WHERE FALSE"
+    return f"""
+WITH m AS (
+  SELECT sid, course, op, grade, ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY sid, course ORDER BY {_LATEST_FIRST}) AS r
+    FROM oplog_entries WHERE replica = '{replica}' AND {_MUTATION} AND {extra_filter}) WHERE r = 1),
+     t AS ({start})
+SELECT coalesce(m.sid, t.sid) AS sid, coalesce(m.course, t.course) AS course,
+       CASE WHEN m.sid IS NOT NULL THEN m.grade ELSE t.grade END AS grade,
+       CASE WHEN m.sid IS NOT NULL THEN m.ts ELSE t.ts END AS ts
+FROM t FULL OUTER JOIN m ON t.sid = m.sid AND t.course = m.course
+WHERE m.op IS NULL OR m.op = 'SET'
+"""
+
+
+REPLAYED_ROSTER_SQL = _replayed_sql("mongo", True)
+ROSTER_AS_OF_APRIL_SQL = _replayed_sql("sql", False, f"coalesce(ts, {_EPOCH}) <= TIMESTAMP '2025-04-01 00:00:00'")
+
+GET_ANSWERS_SQL = f"""
+WITH ops AS (
+  SELECT sid, course, op_id, op, grade, ts FROM oplog_entries
+  WHERE replica = 'mongo' AND (op = 'GET' OR {_MUTATION})),
+     w AS (
+  SELECT *, last_value(CASE WHEN op = 'SET' THEN 'S' || grade WHEN op = 'DELETE' THEN 'D' END IGNORE NULLS)
+              OVER (PARTITION BY sid, course ORDER BY {_REPLAY}
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM ops)
+SELECT w.sid, w.course, w.op_id, w.ts,
+       CASE WHEN prior IS NULL THEN r.grade WHEN prior LIKE 'S%' THEN substr(prior, 2) END AS grade
+FROM w LEFT JOIN (SELECT sid, course, grade FROM roster WHERE replica = 'mongo') r
+  ON w.sid = r.sid AND w.course = r.course
+WHERE w.op = 'GET'
+"""
+
+TOMBSTONE_MERGE_SQL = f"""
+WITH v AS (
+  SELECT sid, course, grade, ts, 2 AS rank FROM roster WHERE replica = 'mongo'
+  UNION ALL
+  SELECT sid, course, CASE WHEN op = 'SET' THEN grade END, ts, CASE WHEN op = 'DELETE' THEN 1 ELSE 0 END
+  FROM oplog_entries WHERE replica = 'sql' AND {_MUTATION})
+SELECT sid, course, grade, ts, rank = 1 AS deleted FROM (
+  SELECT *, row_number() OVER (PARTITION BY sid, course
+                               ORDER BY coalesce(ts, {_EPOCH}) DESC, rank DESC, grade DESC NULLS LAST) AS r
+  FROM v) WHERE r = 1
+"""
+
+ROSTER_DISAGREEMENTS_SQL = """
+WITH a AS (SELECT sid, course, grade FROM roster WHERE replica = 'mongo'),
+     b AS (SELECT sid, course, grade FROM roster WHERE replica = 'hive')
+SELECT coalesce(a.sid, b.sid) AS sid, coalesce(a.course, b.course) AS course, a.grade AS grade_a,
+       b.grade AS grade_b, a.sid IS NOT NULL AS in_a, b.sid IS NOT NULL AS in_b
+FROM a FULL OUTER JOIN b ON a.sid = b.sid AND a.course = b.course
+WHERE a.sid IS NULL OR b.sid IS NULL OR a.grade IS DISTINCT FROM b.grade
+"""

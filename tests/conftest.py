@@ -15,6 +15,12 @@ def data_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    """The sf0.01 tables, and the small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tessera-test-")

@@ -10,20 +10,20 @@ from tessera.plans import corpus as C
 
 
 @pytest.fixture(scope="module")
-def docs(data_dir):
-    t = pq.read_table(os.path.join(data_dir, "articles.parquet")).to_pylist()
+def docs(folder):
+    t = pq.read_table(os.path.join(folder, "articles.parquet")).to_pylist()
     return [(r["doc_id"], r["text"]) for r in t]
 
 
 @pytest.fixture(scope="module")
-def file_docs(data_dir):
-    t = pq.read_table(os.path.join(data_dir, "articles.parquet")).to_pylist()
+def file_docs(folder):
+    t = pq.read_table(os.path.join(folder, "articles.parquet")).to_pylist()
     return [(r["file_name"], r["text"]) for r in t]
 
 
 @pytest.fixture(scope="module")
-def stop(data_dir):
-    t = pq.read_table(os.path.join(data_dir, "stopword_lines.parquet")).to_pylist()
+def stop(folder):
+    t = pq.read_table(os.path.join(folder, "stopword_lines.parquet")).to_pylist()
     return brute.stop_list(r["line"] for r in t)
 
 
@@ -105,71 +105,71 @@ def test_postings_parse_skips_malformed(spark):
     assert got == [(1, 0, 7, "fx"), (6, 4, 8, "w")]
 
 
-# --------------------------------------------------------- whole sf0.01 tables
+# --------------------------------------------------------- whole tables (sf0.01 and odd)
 
-def test_positional_index_matches_brute_force(spark, data_dir, docs):
-    got = sorted(rows(C.tsv_roundtrip(spark, data_dir)))
+def test_positional_index_matches_brute_force(spark, folder, docs):
+    got = sorted(rows(C.tsv_roundtrip(spark, folder)))
     assert got == sorted(brute.positional_index(docs))
 
 
-def test_latest_word_from_corpus(spark, data_dir, docs):
+def test_latest_word_from_corpus(spark, folder, docs):
     want = brute.latest_word([(d, ln, pos, w) for d, ln, pos, w in brute.positional_index(docs)])
-    got = {r.pos: (r.doc_id, r.word) for r in C.latest_word_from_corpus(spark, data_dir).collect()}
+    got = {r.pos: (r.doc_id, r.word) for r in C.latest_word_from_corpus(spark, folder).collect()}
     assert got == want
 
 
-def test_latest_word_document_scope(spark, data_dir, docs):
+def test_latest_word_document_scope(spark, folder, docs):
     want = brute.latest_word([(d, 0, pos, w) for d, pos, w in brute.document_index(docs)])
-    got = {r.pos: (r.doc_id, r.word) for r in C.latest_word_document_scope(spark, data_dir).collect()}
+    got = {r.pos: (r.doc_id, r.word) for r in C.latest_word_document_scope(spark, folder).collect()}
     assert got == want
 
 
-def test_terms_match_brute_force(spark, data_dir, docs, stop):
-    assert sorted(rows(C.corpus_terms(spark, data_dir))) == sorted(brute.terms(docs, stop))
-    assert sorted(rows(C.corpus_terms_fold_first(spark, data_dir))) == sorted(
+def test_terms_match_brute_force(spark, folder, docs, stop):
+    assert sorted(rows(C.corpus_terms(spark, folder))) == sorted(brute.terms(docs, stop))
+    assert sorted(rows(C.corpus_terms_fold_first(spark, folder))) == sorted(
         brute.terms(docs, stop, fold_case_first=True))
 
 
-def test_term_counts_and_top_terms(spark, data_dir, docs, stop):
+def test_term_counts_and_top_terms(spark, folder, docs, stop):
     want = brute.term_counts(brute.terms(docs, stop))
-    assert dict(rows(C.term_counts(spark, data_dir))) == dict(want)
+    assert dict(rows(C.term_counts(spark, folder))) == dict(want)
     top = sorted(want.items(), key=lambda kv: (-kv[1], kv[0]))[:50]
-    assert rows(C.top_terms_build(spark, data_dir).orderBy("n", "term", ascending=[False, True])) == top
+    assert rows(C.top_terms_build(spark, folder).orderBy("n", "term", ascending=[False, True])) == top
 
 
-def test_tfidf_full_corpus(spark, data_dir, file_docs, stop):
+def test_tfidf_full_corpus(spark, folder, file_docs, stop):
     want = brute.tfidf(brute.terms(file_docs, stop), len(file_docs))
-    got = {(r.file_name, r.term): (r.tf, r.df, r.score) for r in C.tfidf_full_corpus(spark, data_dir).collect()}
+    got = {(r.file_name, r.term): (r.tf, r.df, r.score) for r in C.tfidf_full_corpus(spark, folder).collect()}
     assert got.keys() == want.keys()
     for k, (tf, df, score) in want.items():
         assert got[k][:2] == (tf, df) and math.isclose(got[k][2], score, rel_tol=1e-9, abs_tol=1e-9)
 
 
-def test_tfidf_lowest_df(spark, data_dir, file_docs, stop):
+def test_tfidf_lowest_df(spark, folder, file_docs, stop):
     term_rows = brute.terms(file_docs, stop)
     df = brute.document_frequency(term_rows)
     chosen = {t for t, _ in sorted(df.items(), key=lambda kv: (kv[1], kv[0]))[:100]}
     want = {k: v for k, v in brute.tfidf(term_rows, 10000).items() if k[1] in chosen}
-    got = {(r.file_name, r.term): (r.tf, r.df, r.score) for r in C.tfidf_lowest_df_build(spark, data_dir).collect()}
+    got = {(r.file_name, r.term): (r.tf, r.df, r.score) for r in C.tfidf_lowest_df_build(spark, folder).collect()}
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k][:2] == v[:2] and math.isclose(got[k][2], v[2], rel_tol=1e-9, abs_tol=1e-9)
 
 
-def test_pairs_all_words(spark, data_dir, docs):
-    got = {(r.word, r.neighbor): r.n for r in C.cooccurrence_pairs_all_words(spark, data_dir).collect()}
+def test_pairs_all_words(spark, folder, docs):
+    got = {(r.word, r.neighbor): r.n for r in C.cooccurrence_pairs_all_words(spark, folder).collect()}
     assert got == dict(brute.forward_pairs(docs, 2))
 
 
-def test_stripes_all_words(spark, data_dir, docs):
-    got = {r.word: dict(r.stripe) for r in C.stripe_cooccurrence_build(spark, data_dir).collect()}
+def test_stripes_all_words(spark, folder, docs):
+    got = {r.word: dict(r.stripe) for r in C.stripe_cooccurrence_build(spark, folder).collect()}
     assert got == brute.stripes(docs, 2)
 
 
-def test_stripes_and_pairs_with_top_vocabulary(spark, data_dir, docs, stop):
+def test_stripes_and_pairs_with_top_vocabulary(spark, folder, docs, stop):
     want = brute.term_counts(brute.terms(docs, stop))
     vocab = {t for t, _ in sorted(want.items(), key=lambda kv: (-kv[1], kv[0]))[:50]}
-    got = {r.word: dict(r.stripe) for r in C.cooccurrence_stripes_vocabulary(spark, data_dir).collect()}
+    got = {r.word: dict(r.stripe) for r in C.cooccurrence_stripes_vocabulary(spark, folder).collect()}
     assert got == brute.stripes(docs, 2, vocab)
-    got = {(r.word, r.neighbor): r.n for r in C.pair_cooccurrence_build(spark, data_dir).collect()}
+    got = {(r.word, r.neighbor): r.n for r in C.pair_cooccurrence_build(spark, folder).collect()}
     assert got == dict(brute.forward_pairs(docs, 1, vocab))

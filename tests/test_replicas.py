@@ -11,13 +11,13 @@ from tessera.plans import replicas as P
 
 
 @pytest.fixture(scope="module")
-def roster_rows(data_dir):
-    return pq.read_table(os.path.join(data_dir, "roster.parquet")).to_pylist()
+def roster_rows(folder):
+    return pq.read_table(os.path.join(folder, "roster.parquet")).to_pylist()
 
 
 @pytest.fixture(scope="module")
-def log_rows(data_dir):
-    return pq.read_table(os.path.join(data_dir, "oplog_entries.parquet")).to_pylist()
+def log_rows(folder):
+    return pq.read_table(os.path.join(folder, "oplog_entries.parquet")).to_pylist()
 
 
 def store(rows, replica):
@@ -76,70 +76,70 @@ def test_struct_order_puts_null_grade_first(spark):
     assert first.grade is None
 
 
-# ------------------------------------------------------ whole sf0.01 tables
+# ------------------------------------------------------ whole tables (sf0.01 and odd)
 
-def test_apply_and_replay(spark, data_dir, roster_rows, log_rows):
+def test_apply_and_replay(spark, folder, roster_rows, log_rows):
     for replica, mode in (("mongo", "upsert"), ("hive", "insert_only")):
         want = M.apply(M.roster_dict(store(roster_rows, replica)), store(log_rows, replica), mode)
-        got = as_state(P.replica_command_replay(spark, data_dir, replica))
+        got = as_state(P.replica_command_replay(spark, folder, replica))
         assert got == want, replica
     want = M.apply(M.roster_dict(store(roster_rows, "mongo")), store(log_rows, "mongo"))
-    assert as_state(P.oplog_apply(spark, data_dir)) == want
+    assert as_state(P.oplog_apply(spark, folder)) == want
 
 
-def test_roster_as_of(spark, data_dir, log_rows):
+def test_roster_as_of(spark, folder, log_rows):
     cut = dt.datetime(2025, 4, 1)
     ops = [r for r in store(log_rows, "sql") if M.t(r["ts"]) <= cut]
-    assert as_state(P.roster_as_of(spark, data_dir)) == M.apply({}, ops)
+    assert as_state(P.roster_as_of(spark, folder)) == M.apply({}, ops)
 
 
-def test_reads(spark, data_dir, roster_rows, log_rows):
+def test_reads(spark, folder, roster_rows, log_rows):
     want = M.reads(M.roster_dict(store(roster_rows, "mongo")), store(log_rows, "mongo"))
-    got = [tuple(r) for r in P.oplog_reads(spark, data_dir).collect()]
+    got = [tuple(r) for r in P.oplog_reads(spark, folder).collect()]
     assert Counter(got) == Counter(want)
 
 
-def test_last_writer_wins_and_propagation(spark, data_dir, roster_rows, log_rows):
+def test_last_writer_wins_and_propagation(spark, folder, roster_rows, log_rows):
     table = M.roster_dict(store(roster_rows, "mongo"))
     state, applied = M.lww(table, store(log_rows, "sql"))
-    assert as_state(P.merge_last_writer_wins(spark, data_dir)) == state
+    assert as_state(P.merge_last_writer_wins(spark, folder)) == state
     base = max(r["op_id"] for r in store(log_rows, "mongo"))
     want = Counter()
     for key, rs in applied.items():
         for i, r in enumerate(rs, 1):
             want[("mongo", base + i, r["op"], key[0], key[1], r["grade"] if r["op"] == "SET" else None, r["ts"])] += 1
-    got = Counter(tuple(r) for r in P.merge_propagation(spark, data_dir).collect())
+    got = Counter(tuple(r) for r in P.merge_propagation(spark, folder).collect())
     assert got == want
 
 
-def test_tombstones(spark, data_dir, roster_rows, log_rows):
+def test_tombstones(spark, folder, roster_rows, log_rows):
     want = M.tombstones(M.roster_dict(store(roster_rows, "mongo")), store(log_rows, "sql"))
-    got = {(r.sid, r.course): (r.grade, r.ts, r.deleted) for r in P.merge_with_tombstones(spark, data_dir).collect()}
+    got = {(r.sid, r.course): (r.grade, r.ts, r.deleted) for r in P.merge_with_tombstones(spark, folder).collect()}
     assert got == want
 
 
-def test_source_wins(spark, data_dir, roster_rows, log_rows):
+def test_source_wins(spark, folder, roster_rows, log_rows):
     want = M.source_wins(M.roster_dict(store(roster_rows, "hive")), store(log_rows, "mongo"),
                          dt.datetime(2026, 1, 1))
-    assert as_state(P.merge_source_wins(spark, data_dir)) == want
-    assert as_state(P.hive_merge_job(spark, data_dir)) == want
+    assert as_state(P.merge_source_wins(spark, folder)) == want
+    assert as_state(P.hive_merge_job(spark, folder)) == want
 
 
-def test_keyed_batches(spark, data_dir, roster_rows, log_rows):
+def test_keyed_batches(spark, folder, roster_rows, log_rows):
     sets = lambda rep: [r for r in store(log_rows, rep) if r["op"] == "SET"]
-    assert as_state(P.keyed_upsert(spark, data_dir)) == M.apply(M.roster_dict(store(roster_rows, "mongo")), sets("mongo"))
-    assert as_state(P.keyed_insert_only(spark, data_dir)) == M.apply(
+    assert as_state(P.keyed_upsert(spark, folder)) == M.apply(M.roster_dict(store(roster_rows, "mongo")), sets("mongo"))
+    assert as_state(P.keyed_insert_only(spark, folder)) == M.apply(
         M.roster_dict(store(roster_rows, "hive")), sets("hive"), "insert_only")
     table = M.roster_dict(store(roster_rows, "sql"))
     upd = M.apply(table, sets("sql"))
-    assert as_state(P.keyed_update_only(spark, data_dir)) == {k: v for k, v in upd.items() if k in table}
+    assert as_state(P.keyed_update_only(spark, folder)) == {k: v for k, v in upd.items() if k in table}
     table = M.roster_dict(store(roster_rows, "mongo"))
     gone = {(r["sid"], r["course"]) for r in store(log_rows, "mongo") if r["op"] == "DELETE"}
-    assert as_state(P.keyed_delete(spark, data_dir)) == {k: v for k, v in table.items() if k not in gone}
+    assert as_state(P.keyed_delete(spark, folder)) == {k: v for k, v in table.items() if k not in gone}
 
 
-def test_mutation_numbering(spark, data_dir, log_rows):
-    got = Counter(tuple(r) for r in P.oplog_mutations(spark, data_dir).collect())
+def test_mutation_numbering(spark, folder, log_rows):
+    got = Counter(tuple(r) for r in P.oplog_mutations(spark, folder).collect())
     want = Counter()
     groups = {}
     for r in log_rows:
@@ -152,9 +152,9 @@ def test_mutation_numbering(spark, data_dir, log_rows):
     assert got == want
 
 
-def test_oplog_lines_round_trip(spark, data_dir, log_rows):
+def test_oplog_lines_round_trip(spark, folder, log_rows):
     from tessera.sources.oplog import format_oplog_lines, parse_oplog_lines
-    ops = P.entries(spark, data_dir)
+    ops = P.entries(spark, folder)
     good, bad = parse_oplog_lines(format_oplog_lines(ops))
     assert bad.count() == 0
     want = Counter((r["replica"], r["op_id"], r["op"], r["sid"], r["course"], r["grade"], r["ts"])
