@@ -42,6 +42,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     LongType,
     StringType,
     StructField,
@@ -309,52 +310,85 @@ def merge_source_wins(table: DataFrame, ops: DataFrame, merge_ts) -> DataFrame:
         F.when(~touched | untouched_row, F.col("ts")).otherwise(stamp).alias("ts"))
 
 
-_FOLD_INPUT = ["sid", "course", "_kind", "op_id", "_ots", "op", "grade", "ts"]
+# op_id of the stored row in a replay: it sorts before every operation.
+_STORED_OP_ID = -(2 ** 63)
+
+
+def _within_bucket() -> list:
+    """Replay order inside one (key, op_id) bucket; the raw time makes it total on distinct rows."""
+    return ["_ots", "op", F.asc_nulls_first("grade"), F.asc_nulls_first("ts")]
+
+
+def running_max_before(rows: DataFrame, value: Column, name: str, keys: Sequence[str] = KEY) -> DataFrame:
+    """Add ``name``: the max of ``value`` over the earlier rows of the same key.
+
+    "Earlier" is replay order.  The scan runs in two levels so no window holds
+    a key's whole history: a per-(key, op_id) maximum is carried across a
+    window of one row per op_id, and a window per (key, op_id) finishes inside
+    the bucket.  Rows need ``op_id``, ``_ots``, ``op`` and ``grade``.
+    """
+    rows = rows.withColumn("_v", value)
+    buckets = rows.groupBy(*keys, "op_id").agg(F.max("_v").alias("_b"))
+    across = Window.partitionBy(*keys).orderBy("op_id").rowsBetween(Window.unboundedPreceding, -1)
+    carry = buckets.select(*keys, "op_id", F.max("_b").over(across).alias("_carry"))
+    inside = (Window.partitionBy(*keys, "op_id").orderBy(*_within_bucket())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    out = rows.withColumn("_within", F.max("_v").over(inside)).join(carry, [*keys, "op_id"])
+    return out.withColumn(name, F.greatest("_carry", "_within")).drop("_v", "_carry", "_within")
+
+
+_FOLD_INPUT = ["sid", "course", "_seg", "_kind", "op_id", "_ots", "op", "grade", "ts"]
 FOLD_OUTPUT = StructType([
     StructField("_rec", StringType()), StructField("sid", StringType()), StructField("course", StringType()),
     StructField("op", StringType()), StructField("grade", StringType()), StructField("ts", TimestampNTZType()),
-    StructField("op_id", LongType()), StructField("seq", LongType()),
+    StructField("op_id", LongType()), StructField("present", BooleanType()),
+    StructField("last_op_id", LongType()), StructField("last_ots", TimestampNTZType()),
+    StructField("last_op", StringType()), StructField("last_grade", StringType()),
 ])
 
 
 def _lww_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay sorted operations key by key with constant state per key.
-
-    Rows arrive sorted by (sid, course, kind, replay order); kind 0 is the
-    stored row, kind 1 an operation.  A SET applies if the key is absent or
-    its stored time is strictly older; a DELETE applies if the key is present
-    with a strictly older stored time.  Emits the final row of every present
-    key (``_rec='row'``) and every applied operation (``_rec='applied'``).
+    """Replay sorted operations segment by segment with constant state.
+
+    Rows arrive sorted by (sid, course, segment, kind, replay order); kind 0
+    is the stored row, kind 1 an operation.  A SET applies if the key is
+    absent or its stored time is strictly older; a DELETE applies if the key
+    is present with a strictly older stored time.  Emits each segment's final
+    state (``_rec='row'``, with ``present`` and the replay position of the
+    segment's last row) and every applied operation (``_rec='applied'``).
     """
     cur = None
     present = False
     s_grade = s_ts = None
     s_ord = 0
-    seq = 0
+    last = (None, None, None, None)
     out: list[tuple] = []
 
     def flush():
-        if cur is not None and present:
-            out.append(("row", cur[0], cur[1], None, s_grade, s_ts, None, None))
+        if cur is not None:
+            out.append(("row", cur[0], cur[1], None, s_grade if present else None,
+                        s_ts if present else None, None, present) + last)
 
     for pdf in batches:
         sid = pdf["sid"].to_numpy(object)
         course = pdf["course"].to_numpy(object)
+        seg = pdf["_seg"].to_numpy(object)
         kind = pdf["_kind"].to_numpy()
         op_id = pdf["op_id"].to_numpy()
+        ots_raw = pdf["_ots"].to_numpy(object)
         ots = pdf["_ots"].to_numpy("datetime64[ns]").view("int64")
         op = pdf["op"].to_numpy(object)
         grade = pdf["grade"].to_numpy(object)
         ts = pdf["ts"].to_numpy(object)
         for i in range(len(pdf)):
-            key = (sid[i], course[i])
+            key = (sid[i], course[i], seg[i])
             if key != cur:
                 flush()
                 cur = key
                 present = False
                 s_grade = s_ts = None
                 s_ord = 0
-                seq = 0
+            last = (int(op_id[i]), ots_raw[i], op[i], grade[i])
             if kind[i] == 0:
                 present, s_grade, s_ts, s_ord = True, grade[i], ts[i], ots[i]
                 continue
@@ -365,8 +399,8 @@ def _lww_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 present, s_grade, s_ts = False, None, None
             else:
                 continue
-            seq += 1
-            out.append(("applied", key[0], key[1], o, grade[i], ts[i], int(op_id[i]), seq))
+            out.append(("applied", key[0], key[1], o, grade[i], ts[i], int(op_id[i]), None,
+                        None, None, None, None))
         if len(out) >= 10_000:
             yield _fold_frame(out)
             out = []
@@ -377,42 +411,82 @@ def _lww_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _fold_frame(rows: list[tuple]) -> pd.DataFrame:
     pdf = pd.DataFrame(rows, columns=[f.name for f in FOLD_OUTPUT.fields])
-    pdf["ts"] = pd.to_datetime(pdf["ts"])
-    for c in ("op_id", "seq"):
+    for c in ("ts", "last_ots"):
+        pdf[c] = pd.to_datetime(pdf[c])
+    for c in ("op_id", "last_op_id"):
         pdf[c] = pdf[c].astype("Int64")
+    pdf["present"] = pdf["present"].astype("boolean")
     return pdf
 
 
 def ordered_replay(table: DataFrame, ops: DataFrame) -> DataFrame:
-    """Last-writer-wins replay of ``ops`` over ``table``, key by key.
-
-    Rows are hash-partitioned by key and sorted by key and replay order with
-    Spark's external sort (which spills), then folded by a streaming scan
-    that keeps one key's state at a time.  Returns the fold records; see
-    :func:`merge_last_writer_wins` and :func:`merged_log`.
+    """Last-writer-wins replay of ``ops`` over ``table``.
+
+    The stored time only ever comes from the stored row or a SET.  So a
+    DELETE whose time beats the stored row and every earlier SET always
+    leaves the key absent, and such a SET always leaves it holding that SET,
+    whatever came before.  These record-time operations split a key's
+    history into segments that replay independently from absence (a DELETE
+    closes its segment, a SET opens the next), so a key with a long history
+    is spread over many tasks; in a log whose times rise with its order,
+    almost every operation is such a cut.  The test and the segment ids are
+    running maxima computed with :func:`running_max_before`.
+
+    Each segment is then replayed by a streaming scan over an external sort
+    (which spills) that keeps one segment's state at a time.  Returns the
+    fold records; see :func:`lww_final_rows` and :func:`lww_applied`.
     """
-    epoch = F.lit(EPOCH).cast("timestamp_ntz")
-    stored = table.select(*KEY, F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("op_id"),
+    stored = table.select(*KEY, F.lit(0).alias("_kind"), F.lit(_STORED_OP_ID).cast("bigint").alias("op_id"),
                           epoch_if_null(F.col("ts")).alias("_ots"), F.lit(None).cast("string").alias("op"),
                           "grade", "ts")
-    muts = mutations(ops).select(*KEY, F.lit(1).alias("_kind"), "op_id",
-                                 F.coalesce(F.col("ts"), epoch).alias("_ots"), "op", "grade", "ts")
-    rows = stored.unionByName(muts).select(*_FOLD_INPUT)
+    # A repeated row right after its twin never applies, so exact repeats are
+    # dropped; that makes the replay order total and the windows below stable.
+    muts = (mutations(ops).select(*KEY, "op_id", "op", "grade", "ts").distinct()
+            .select(*KEY, F.lit(1).alias("_kind"), "op_id", epoch_if_null(F.col("ts")).alias("_ots"),
+                    "op", "grade", "ts"))
+    rows = stored.unionByName(muts)
+    set_time = F.when((F.col("_kind") == 0) | (F.col("op") == "SET"), F.col("_ots"))
+    rows = running_max_before(rows, set_time, "_prev_set")
+    record = F.col("_prev_set").isNull() | (F.col("_ots") > F.col("_prev_set"))
+    position = F.struct("op_id", "_ots", "grade")
+    # A record-time DELETE ends a segment; a record-time SET starts one.
+    ends = F.when((F.col("op") == "DELETE") & record, position)
+    starts = F.when((F.col("_kind") == 1) & (F.col("op") == "SET") & record, position)
+    rows = rows.withColumn("_starts", starts)
+    rows = running_max_before(rows, F.coalesce(ends, F.col("_starts")), "_cut")
+    cut = F.coalesce(F.col("_starts"), F.col("_cut"))
+    seg = F.coalesce(F.concat_ws("|", cut["op_id"].cast("string"), cut["_ots"].cast("string"), cut["grade"]),
+                     F.lit(""))
+    rows = rows.withColumn("_seg", seg).select(*_FOLD_INPUT)
     parts = rows.sparkSession.sparkContext.defaultParallelism
     shuffle = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (rows.repartition(max(parts, shuffle), *KEY)
-               .sortWithinPartitions(*KEY, "_kind", "op_id", "_ots", "op", F.asc_nulls_first("grade")))
+    ordered = (rows.repartition(max(parts, shuffle), *KEY, "_seg")
+               .sortWithinPartitions(*KEY, "_seg", "_kind", "op_id", *_within_bucket()))
     return ordered.mapInPandas(_lww_fold, FOLD_OUTPUT)
 
 
+def lww_final_rows(fold: DataFrame) -> DataFrame:
+    """Every key's final row: the state of the segment holding its last operation."""
+    rows = fold.where(F.col("_rec") == "row")
+    last = F.struct("last_op_id", "last_ots", "last_op", F.col("last_grade"))
+    final = rows.groupBy(*KEY).agg(F.max_by(F.struct("present", "grade", "ts"), last).alias("f"))
+    return final.where("f.present").select(*KEY, "f.grade", "f.ts")
+
+
+def lww_applied(fold: DataFrame) -> DataFrame:
+    """Applied operations, numbered ``seq`` 1, 2, ... in replay order per key."""
+    applied = fold.where(F.col("_rec") == "applied").select(F.lit("").alias("replica"), "op_id", "op", *KEY,
+                                                          "grade", "ts")
+    return number_mutations(applied, ("replica",) + KEY).drop("replica")
+
+
 def merge_last_writer_wins(table: DataFrame, ops: DataFrame) -> DataFrame:
     """Merge another store's log into a roster; a write applies only if strictly newer.
 
     Without tombstones an older SET replayed after a DELETE brings the key
-    back, so the replay order matters and the fold is sequential per key.
+    back, so the replay order matters; see :func:`ordered_replay`.
     """
-    rec = ordered_replay(table, ops)
-    return rec.where(F.col("_rec") == "row").select(*ROSTER_COLUMNS)
+    return lww_final_rows(ordered_replay(table, ops))
 
 
 def merged_log(target_log: DataFrame, table: DataFrame, source_ops: DataFrame, target: str,
@@ -428,7 +502,7 @@ def merged_log(target_log: DataFrame, table: DataFrame, source_ops: DataFrame, t
     base = target_log.agg(F.max("op_id")).first()[0] or 0
     if relog == "applied":
         rec = fold if fold is not None else ordered_replay(table, source_ops)
-        recs = rec.where(F.col("_rec") == "applied").select(*KEY, "op", "grade", "ts", "seq")
+        recs = lww_applied(rec).select(*KEY, "op", "grade", "ts", "seq")
     elif relog == "all":
         recs = number_mutations(source_ops.withColumn("replica", F.lit(target)), ("replica",) + KEY)
         recs = recs.select(*KEY, "op", "grade", "ts", "seq")

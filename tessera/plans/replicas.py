@@ -171,7 +171,7 @@ def _lww_merge_job(spark, data_dir, target, source, relog):
     records = R.merged_log(log_of(spark, data_dir, target), table_, src, target, relog=relog, fold=fold)
     logio.append_oplog(records, os.path.join(out, "logs"))
     snapshot = os.path.join(out, "snapshot")
-    fold.where(F.col("_rec") == "row").select(*R.ROSTER_COLUMNS).write.parquet(snapshot)
+    R.lww_final_rows(fold).write.parquet(snapshot)
     return spark.read.parquet(snapshot)
 
 
@@ -239,7 +239,7 @@ def merge_into(tables: dict, logs: dict, target: str, source: str, merge_ts: str
         records = R.merged_log(logs[target], table_, src, target, relog="all")
     else:
         fold = R.ordered_replay(table_, src).checkpoint()
-        new_table = fold.where(F.col("_rec") == "row").select(*R.ROSTER_COLUMNS)
+        new_table = R.lww_final_rows(fold)
         records = R.merged_log(logs[target], table_, src, target, relog=relog, fold=fold)
     logs[target] = logs[target].unionByName(records.select(*R.LOG_COLUMNS)).checkpoint()
     tables[target] = new_table.checkpoint()
