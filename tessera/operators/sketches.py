@@ -1,8 +1,10 @@
 """Approximate corpus statistics with bounded memory.
 
-* Document frequency: a HyperLogLog++ sketch of documents per term
-  (``approx_count_distinct``), merged partially in every task, instead of
-  an exact distinct (term, document) shuffle.
+* Distinct counts (documents per term, students per group): a DataSketches
+  HLL sketch per key (``hll_sketch_agg``), merged partially in every task,
+  instead of an exact distinct shuffle.  The sketch keeps exact hash coupons
+  while a set is small, so small counts are exact; with ``lg_k=14`` the
+  relative standard error of large counts is about 0.8%.
 * Frequent terms: mergeable Misra-Gries summaries.  Every task folds its
   Arrow batches into a summary of at most ``m`` counters (memory bounded by
   ``m`` plus one batch); summaries are then summed per term.  Each estimate
@@ -18,9 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_document_frequency(term_rows: DataFrame, doc_col: str = "doc_id", rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct documents per term ``(term, df_est)``; ``rsd`` is the relative standard deviation."""
-    return term_rows.groupBy("term").agg(F.approx_count_distinct(doc_col, rsd).cast("double").alias("df_est"))
+def approx_distinct(df: DataFrame, keys, value: str, name: str, lg_k: int = 14) -> DataFrame:
+    """Estimated number of distinct ``value`` per group of ``keys``, as ``name`` (double)."""
+    sketch = F.hll_sketch_agg(value, lg_k)
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
+
+
+def approx_document_frequency(term_rows: DataFrame, doc_col: str = "doc_id", lg_k: int = 14) -> DataFrame:
+    """Estimated distinct documents per term ``(term, df_est)``."""
+    return approx_distinct(term_rows, ["term"], doc_col, "df_est", lg_k)
 
 
 def _reduce(counts: pd.Series, m: int) -> pd.Series:

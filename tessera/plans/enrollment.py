@@ -129,17 +129,16 @@ def student_details_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_report(spark, E.student_details(parsed), "student_details", "listing")
 
 
-def approx_distinct_students(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct students with attendance per (program, course).
 
-    HyperLogLog++ sketches merge partially, so a large course costs one
-    sketch per task in the shuffle.  ``rsd`` is the relative standard
-    deviation of the estimate.
+    A mergeable distinct-count sketch per group is combined in each task, so
+    a large course costs one sketch per task in the shuffle.
     """
+    from tessera.operators.sketches import approx_distinct
     rows = E.drop_header_rows(records(spark, data_dir))
     rows = rows.where(parse_float(F.col("avg_attendance_percent")).isNotNull())
-    return rows.groupBy("program", "course").agg(
-        F.approx_count_distinct("student_id", rsd).cast("double").alias("students_est"))
+    return approx_distinct(rows, ["program", "course"], "student_id", "students_est")
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

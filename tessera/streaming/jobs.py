@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
-from tessera.functions.parse import parse_float
 from tessera.functions.porter import stem
 from tessera.functions.text import analysis_tokens, stem_column
 from tessera.operators import replicas as R
@@ -36,11 +35,18 @@ STOP_LIST_MAX = 100_000
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``data_dir`` as they appear."""
+    """Stream table ``name`` of ``data_dir`` as its Parquet files appear.
+
+    The table is either one file ``<name>.parquet`` or a folder of that name
+    whose part files arrive over time.
+    """
     path = os.path.join(data_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(data_dir))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jvm_path).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def _batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
