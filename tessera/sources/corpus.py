@@ -3,7 +3,9 @@ tab-separated part files."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +18,38 @@ from tessera.operators.text import clean_word_list
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of text files, one document per file.
 
-    Returns ``(doc, file_name, text)``: ``text`` is the whole file, line
-    breaks and surrounding spaces included; ``doc`` is the file name up to
-    its first dot, so ``123.txt.bak`` and ``123.TXT`` both give ``123``.
+    Returns ``(doc, file_name, text)``: ``text`` is the whole file decoded as
+    UTF-8, line breaks and surrounding spaces included; ``doc`` is the file
+    name up to its first dot, so ``123.txt.bak`` and ``123.TXT`` both give
+    ``123``.  Files are read whole and packed into tasks by size.
+
+    Spark's file scans skip zero-length files, so empty files are found as
+    the files the folder listing holds but the scan did not return; each
+    gives a row with empty text.  The listing is the one Spark's file index
+    already keeps for planning.
     """
-    raw = spark.read.text(path, wholetext=True)
-    name = F.col("_metadata.file_name")
-    return raw.select(F.substring_index(name, ".", 1).alias("doc"), name.alias("file_name"),
-                      F.col("value").alias("text"))
+    raw = spark.read.format("binaryFile").load(path)
+    read = raw.select(_same_uri(F.col("_metadata.file_path")).alias("uri"),
+                      F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+                      F.decode(F.col("content"), "UTF-8").alias("text"))
+    listed = spark.createDataFrame(
+        [(_same_uri_text(u), unquote(u.rsplit("/", 1)[-1])) for u in raw.inputFiles()],
+        "uri string, file_name string")
+    empty = listed.join(read.select("uri"), "uri", "left_anti").withColumn("text", F.lit(""))
+    files = read.unionByName(empty)
+    return files.select(F.substring_index(F.col("file_name"), ".", 1).alias("doc"), "file_name", "text")
+
+
+_EMPTY_AUTHORITY = "^([A-Za-z][A-Za-z0-9+.-]*):///"
+
+
+def _same_uri(c):
+    """``scheme:///path`` and ``scheme:/path`` name the same file."""
+    return F.regexp_replace(c, _EMPTY_AUTHORITY, "$1:/")
+
+
+def _same_uri_text(u: str) -> str:
+    return re.sub(_EMPTY_AUTHORITY, r"\1:/", u)
 
 
 def corpus_from_table(files: DataFrame, name_col: str = "file_name",
