@@ -458,9 +458,8 @@ def ordered_replay(table: DataFrame, ops: DataFrame) -> DataFrame:
     seg = F.coalesce(F.concat_ws("|", cut["op_id"].cast("string"), cut["_ots"].cast("string"), cut["grade"]),
                      F.lit(""))
     rows = rows.withColumn("_seg", seg).select(*_FOLD_INPUT)
-    parts = rows.sparkSession.sparkContext.defaultParallelism
-    shuffle = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (rows.repartition(max(parts, shuffle), *KEY, "_seg")
+    # No partition count: adaptive execution sizes the exchange by its data.
+    ordered = (rows.repartition(*KEY, "_seg")
                .sortWithinPartitions(*KEY, "_seg", "_kind", "op_id", *_within_bucket()))
     return ordered.mapInPandas(_lww_fold, FOLD_OUTPUT)
 
