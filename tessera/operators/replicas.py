@@ -50,7 +50,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tessera.operators.common import EPOCH, epoch_if_null
+from tessera.operators.common import BROADCAST_MAX_ROWS, EPOCH, epoch_if_null
 
 KEY = ("sid", "course")
 ROSTER_COLUMNS = ["sid", "course", "grade", "ts"]
@@ -419,32 +419,12 @@ def _fold_frame(rows: list[tuple]) -> pd.DataFrame:
     return pdf
 
 
-def ordered_replay(table: DataFrame, ops: DataFrame) -> DataFrame:
-    """Last-writer-wins replay of ``ops`` over ``table``.
+# Keys with more mutations than this are split into replay segments.
+HOT_KEY_OPS = 1_000_000
 
-    The stored time only ever comes from the stored row or a SET.  So a
-    DELETE whose time beats the stored row and every earlier SET always
-    leaves the key absent, and such a SET always leaves it holding that SET,
-    whatever came before.  These record-time operations split a key's
-    history into segments that replay independently from absence (a DELETE
-    closes its segment, a SET opens the next), so a key with a long history
-    is spread over many tasks; in a log whose times rise with its order,
-    almost every operation is such a cut.  The test and the segment ids are
-    running maxima computed with :func:`running_max_before`.
-
-    Each segment is then replayed by a streaming scan over an external sort
-    (which spills) that keeps one segment's state at a time.  Returns the
-    fold records; see :func:`lww_final_rows` and :func:`lww_applied`.
-    """
-    stored = table.select(*KEY, F.lit(0).alias("_kind"), F.lit(_STORED_OP_ID).cast("bigint").alias("op_id"),
-                          epoch_if_null(F.col("ts")).alias("_ots"), F.lit(None).cast("string").alias("op"),
-                          "grade", "ts")
-    # A repeated row right after its twin never applies, so exact repeats are
-    # dropped; that makes the replay order total and the windows below stable.
-    muts = (mutations(ops).select(*KEY, "op_id", "op", "grade", "ts").distinct()
-            .select(*KEY, F.lit(1).alias("_kind"), "op_id", epoch_if_null(F.col("ts")).alias("_ots"),
-                    "op", "grade", "ts"))
-    rows = stored.unionByName(muts)
+
+def _segments(rows: DataFrame) -> DataFrame:
+    """Add ``_seg``, the replay segment of each row (see :func:`ordered_replay`)."""
     set_time = F.when((F.col("_kind") == 0) | (F.col("op") == "SET"), F.col("_ots"))
     rows = running_max_before(rows, set_time, "_prev_set")
     record = F.col("_prev_set").isNull() | (F.col("_ots") > F.col("_prev_set"))
@@ -457,9 +437,56 @@ def ordered_replay(table: DataFrame, ops: DataFrame) -> DataFrame:
     cut = F.coalesce(F.col("_starts"), F.col("_cut"))
     seg = F.coalesce(F.concat_ws("|", cut["op_id"].cast("string"), cut["_ots"].cast("string"), cut["grade"]),
                      F.lit(""))
-    rows = rows.withColumn("_seg", seg).select(*_FOLD_INPUT)
-    # No partition count: adaptive execution sizes the exchange by its data.
-    ordered = (rows.repartition(*KEY, "_seg")
+    return rows.withColumn("_seg", seg)
+
+
+def ordered_replay(table: DataFrame, ops: DataFrame, hot_key_ops: int = HOT_KEY_OPS) -> DataFrame:
+    """Last-writer-wins replay of ``ops`` over ``table``.
+
+    Each key's operations are replayed in order by a streaming scan over an
+    external sort (which spills) that keeps one key's state at a time.
+
+    Keys with more than ``hot_key_ops`` mutations are first split into
+    segments that replay independently.  The stored time only ever comes
+    from the stored row or a SET, so a DELETE whose time beats the stored row
+    and every earlier SET always leaves the key absent, and such a SET always
+    leaves it holding that SET, whatever came before.  These record-time
+    operations cut the key's history (a DELETE closes its segment, a SET
+    opens the next), and every later segment starts from absence; in a log
+    whose times rise with its order almost every operation is a cut.  The
+    test and the segment ids are running maxima computed with
+    :func:`running_max_before`.  Hot keys are found with one partial count
+    per key and broadcast after a size check.
+
+    Returns the fold records; see :func:`lww_final_rows` and :func:`lww_applied`.
+    """
+    stored = table.select(*KEY, F.lit(0).alias("_kind"), F.lit(_STORED_OP_ID).cast("bigint").alias("op_id"),
+                          epoch_if_null(F.col("ts")).alias("_ots"), F.lit(None).cast("string").alias("op"),
+                          "grade", "ts")
+    muts = mutations(ops).select(*KEY, F.lit(1).alias("_kind"), "op_id", epoch_if_null(F.col("ts")).alias("_ots"),
+                                 "op", "grade", "ts")
+    rows = stored.unionByName(muts)
+    # One partial count per key; the hot keys reach the driver only when
+    # there are at most BROADCAST_MAX_ROWS of them.
+    hot = mutations(ops).groupBy(*KEY).count().where(F.col("count") > hot_key_ops).select(*KEY)
+    n_hot = hot.count()
+    if n_hot == 0:
+        rows = rows.withColumn("_seg", F.lit(""))
+    else:
+        if n_hot <= BROADCAST_MAX_ROWS:
+            hot = F.broadcast(table.sparkSession.createDataFrame(hot.collect(), hot.schema))
+        tagged = rows.join(hot.withColumn("_hot", F.lit(True)), list(KEY), "left")
+        cold = tagged.where(F.col("_hot").isNull()).withColumn("_seg", F.lit(""))
+        # A repeated row right after its twin never applies, so exact repeats
+        # of hot keys are dropped: that makes the replay order total and the
+        # segment windows stable.
+        split = _segments(tagged.where(F.col("_hot")).select(*_FOLD_INPUT[:2], *_FOLD_INPUT[3:]).distinct())
+        rows = cold.select(*_FOLD_INPUT).unionByName(split.select(*_FOLD_INPUT))
+    # The replay is Python-bound, so it gets at least one partition per core
+    # (coalescing small partitions by bytes would serialize it).
+    spark = rows.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = (rows.select(*_FOLD_INPUT).repartition(parts, *KEY, "_seg")
                .sortWithinPartitions(*KEY, "_seg", "_kind", "op_id", *_within_bucket()))
     return ordered.mapInPandas(_lww_fold, FOLD_OUTPUT)
 

@@ -42,8 +42,9 @@ def random_case(seed: int, keys: int = 300):
     return roster, log
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_last_writer_wins_matches_model(spark, seed):
+@pytest.mark.parametrize("seed, hot_key_ops", [(1, 0), (2, 0), (3, 10), (6, R.HOT_KEY_OPS)])
+def test_last_writer_wins_matches_model(spark, seed, hot_key_ops):
+    """``hot_key_ops=0`` splits every key into segments; 10 splits the longer histories only."""
     roster, log = random_case(seed)
     table = spark.createDataFrame(roster, R.ROSTER_SCHEMA)
     ops = spark.createDataFrame(log, LOG_SCHEMA)
@@ -51,7 +52,7 @@ def test_last_writer_wins_matches_model(spark, seed):
     model_log = [dict(zip(names, r)) for r in log]
     state, applied = M.lww(M.roster_dict([dict(zip(["sid", "course", "grade", "ts"], r)) for r in roster]),
                            model_log)
-    fold = R.ordered_replay(table, ops).cache()
+    fold = R.ordered_replay(table, ops, hot_key_ops).cache()
     got = {(r.sid, r.course): (r.grade, r.ts) for r in R.lww_final_rows(fold).collect()}
     assert got == state
     want = Counter()
