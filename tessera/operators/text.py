@@ -197,21 +197,31 @@ def line_words(docs: DataFrame, lower: bool = True, doc_col: str = "doc_id",
     return lines.select(doc_col, "line_no", whitespace_words(F.col("line")).alias("words"))
 
 
-def _masked(words: Column, vocabulary: Sequence[str] | None) -> Column:
-    """The word array with words outside ``vocabulary`` replaced by null."""
-    if vocabulary is None:
-        return words
-    vocab = F.array(*[F.lit(v) for v in sorted(set(vocabulary))]) if vocabulary else F.array().cast("array<string>")
-    return F.transform(words, lambda w: F.when(F.array_contains(vocab, w), w))
+def _offset_pairs(words: Column, k: int, positions: bool = False, reverse: bool = False,
+                  mark: bool | None = None) -> Column:
+    """Array of (word at i, word at i + k) structs over a line's word array.
+
+    Built from ``slice`` and ``arrays_zip`` only (no lambda functions), so it
+    stays inside generated code.  ``positions`` adds ``pos`` (= i) and
+    ``offset`` (= k); ``reverse`` swaps the two words; ``mark`` adds a
+    constant boolean field ``mark``.
+    """
+    n = F.greatest(F.size(words) - F.lit(k), F.lit(0))
+    first, second = F.slice(words, 1, n), F.slice(words, k + 1, n)
+    if reverse:
+        first, second = second, first
+    fields = []
+    if positions:
+        pos = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+        fields += [pos.alias("pos"), F.array_repeat(F.lit(k), n).alias("offset")]
+    fields += [first.alias("word"), second.alias("neighbor")]
+    if mark is not None:
+        fields.append(F.array_repeat(F.lit(mark), n).alias("mark"))
+    return F.arrays_zip(*fields)
 
 
-def _pairs_at_offset(words: Column, k: int) -> Column:
-    """Array of (pos, offset, word, neighbor) for positions i and i + k."""
-    n = F.greatest(F.size(words) - F.lit(k), F.lit(0))
-    return F.transform(
-        F.slice(words, 1, n),
-        lambda w, i: F.struct(i.alias("pos"), F.lit(k).alias("offset"), w.alias("word"),
-                              words[i + F.lit(k)].alias("neighbor")))
+def _in_vocabulary(c: Column, vocabulary: Sequence[str]) -> Column:
+    return c.isin(sorted(set(vocabulary)))
 
 
 def neighbors(lines: DataFrame, window: int = 2, vocabulary: Sequence[str] | None = None,
@@ -224,19 +234,23 @@ def neighbors(lines: DataFrame, window: int = 2, vocabulary: Sequence[str] | Non
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    masked = lines.select(*keys, _masked(F.col("words"), vocabulary).alias("words"))
-    pairs = F.flatten(F.array(*[_pairs_at_offset(F.col("words"), k) for k in range(1, window + 1)]))
-    out = masked.select(*keys, F.inline(pairs))
+    pairs = F.concat(*[_offset_pairs(F.col("words"), k, positions=True) for k in range(1, window + 1)])
+    out = lines.select(*keys, F.inline(pairs))
     if vocabulary is not None:
-        out = out.where(F.col("word").isNotNull() & F.col("neighbor").isNotNull())
+        out = out.where(_in_vocabulary(F.col("word"), vocabulary) & _in_vocabulary(F.col("neighbor"), vocabulary))
     return out
 
 
 def cooccurrence_pairs(lines: DataFrame, window: int = 1,
                        vocabulary: Sequence[str] | None = None) -> DataFrame:
     """Counts of ordered forward pairs ``(word, neighbor, n)`` within ``window``."""
-    pairs = neighbors(lines, window, vocabulary)
-    return pairs.groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("n"))
+    if window < 1:
+        raise ValueError("window must be at least 1")
+    pairs = F.concat(*[_offset_pairs(F.col("words"), k) for k in range(1, window + 1)])
+    rows = lines.select(F.inline(pairs))
+    if vocabulary is not None:
+        rows = rows.where(_in_vocabulary(F.col("word"), vocabulary) & _in_vocabulary(F.col("neighbor"), vocabulary))
+    return rows.groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("n"))
 
 
 def cooccurrence_stripes(lines: DataFrame, window: int = 2,
@@ -244,20 +258,37 @@ def cooccurrence_stripes(lines: DataFrame, window: int = 2,
     """For each word, a map of symmetric neighbor counts within ``window``.
 
     A forward pair (a, b) adds one to a's count of b and one to b's count of
-    a.  Counting is done in long form with partial aggregation; maps are only
-    built at the end, sorted by neighbor.  Words (of the vocabulary, when one
-    is given) that occur but never have a neighbor get an empty map.
+    a; both directions come from one pass over the line arrays.  Words that
+    occur but never have a neighbor get an empty map: they are marked in the
+    same pass by a (word, null) row, from one-word lines when every word
+    counts, or from each line's distinct vocabulary words otherwise.
+    Counting is done in long form with partial aggregation; maps are built
+    last, sorted by neighbor.
     """
-    fwd = neighbors(lines, window, vocabulary).select("word", "neighbor")
-    both = fwd.unionByName(fwd.select(F.col("neighbor").alias("word"), F.col("word").alias("neighbor")))
-    counts = both.groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("n"))
-    stripes = counts.groupBy("word").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("neighbor", "n")))).alias("stripe"))
-    words = lines.select(F.explode(_masked(F.col("words"), vocabulary)).alias("word"))
-    words = words.where(F.col("word").isNotNull()).distinct()
-    empty = F.create_map().cast("map<string,bigint>")
-    return (words.join(stripes, "word", "left")
-            .select("word", F.coalesce(F.col("stripe"), empty).alias("stripe")))
+    if window < 1:
+        raise ValueError("window must be at least 1")
+    words = F.col("words")
+    parts = []
+    for k in range(1, window + 1):
+        parts.append(_offset_pairs(words, k, mark=False))
+        parts.append(_offset_pairs(words, k, reverse=True, mark=False))
+    if vocabulary is None:
+        present = F.when(F.size(words) == 1, words).otherwise(F.array().cast("array<string>"))
+    else:
+        vocab = F.array(*[F.lit(v) for v in sorted(set(vocabulary))]).cast("array<string>")
+        present = F.array_intersect(words, vocab)
+    n = F.size(present)
+    parts.append(F.arrays_zip(present.alias("word"),
+                              F.array_repeat(F.lit(None).cast("string"), n).alias("neighbor"),
+                              F.array_repeat(F.lit(True), n).alias("mark")))
+    rows = lines.select(F.inline(F.concat(*parts)))
+    if vocabulary is not None:
+        rows = rows.where(F.col("mark") | (_in_vocabulary(F.col("word"), vocabulary)
+                                           & _in_vocabulary(F.col("neighbor"), vocabulary)))
+    counts = rows.groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("n"))
+    kept = F.when(F.col("neighbor").isNotNull(), F.struct("neighbor", "n"))
+    return counts.groupBy("word").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(kept))).cast("map<string,bigint>").alias("stripe"))
 
 
 def keep_vocabulary(pairs: DataFrame, vocabulary: DataFrame, cols: Sequence[str] = ("word", "neighbor"),
