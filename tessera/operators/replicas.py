@@ -37,7 +37,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,7 +49,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tessera.operators.common import BROADCAST_MAX_ROWS, EPOCH, epoch_if_null
+from tessera.operators.common import BROADCAST_MAX_ROWS, epoch_if_null
 
 KEY = ("sid", "course")
 ROSTER_COLUMNS = ["sid", "course", "grade", "ts"]
@@ -100,14 +99,6 @@ def last_mutation(ops: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
                     F.col("m.o_grade").alias("grade"), F.col("m.raw_ts").alias("ts")))
 
 
-def _null_safe_key_join(left: DataFrame, right: DataFrame, how: str, keys: Sequence[str] = KEY):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, how)
-
-
 # ------------------------------------------------------ keyed batch ops
 
 def keyed_get(table: DataFrame, requests: DataFrame) -> DataFrame:

@@ -52,13 +52,6 @@ def _same_uri_text(u: str) -> str:
     return re.sub(_EMPTY_AUTHORITY, r"\1:/", u)
 
 
-def corpus_from_table(files: DataFrame, name_col: str = "file_name",
-                      text_col: str = "text") -> DataFrame:
-    """The same shape as :func:`read_corpus` from a table of (file name, content)."""
-    return files.select(F.substring_index(F.col(name_col), ".", 1).alias("doc"),
-                        F.col(name_col).alias("file_name"), F.col(text_col).alias("text"))
-
-
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     """A one-word-per-line file as a set of trimmed words ``(word)``.
 

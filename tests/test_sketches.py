@@ -1,8 +1,5 @@
 """Approximate jobs against exact counts, within their stated error."""
 
-import pytest
-
-from tessera.operators import text as T
 from tessera.plans import corpus, enrollment
 
 
