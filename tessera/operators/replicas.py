@@ -316,16 +316,54 @@ def running_max_before(rows: DataFrame, value: Column, name: str, keys: Sequence
     "Earlier" is replay order.  The scan runs in two levels so no window holds
     a key's whole history: a per-(key, op_id) maximum is carried across a
     window of one row per op_id, and a window per (key, op_id) finishes inside
-    the bucket.  Rows need ``op_id``, ``_ots``, ``op`` and ``grade``.
+    the bucket.  Rows need ``op_id``, ``_ots``, ``op``, ``grade`` and ``ts``.
     """
-    rows = rows.withColumn("_v", value)
-    buckets = rows.groupBy(*keys, "op_id").agg(F.max("_v").alias("_b"))
+    return running_maxima_before(rows, {name: value}, keys)
+
+
+def running_maxima_before(rows: DataFrame, values: dict, keys: Sequence[str] = KEY) -> DataFrame:
+    """:func:`running_max_before` for several ``{name: value}`` columns in one pass."""
+    names = list(values)
+    rows = rows.select("*", *[values[n].alias(f"_v_{n}") for n in names])
+    buckets = rows.groupBy(*keys, "op_id").agg(*[F.max(f"_v_{n}").alias(f"_b_{n}") for n in names])
     across = Window.partitionBy(*keys).orderBy("op_id").rowsBetween(Window.unboundedPreceding, -1)
-    carry = buckets.select(*keys, "op_id", F.max("_b").over(across).alias("_carry"))
+    carry = buckets.select(*keys, "op_id", *[F.max(f"_b_{n}").over(across).alias(f"_c_{n}") for n in names])
     inside = (Window.partitionBy(*keys, "op_id").orderBy(*_within_bucket())
               .rowsBetween(Window.unboundedPreceding, -1))
-    out = rows.withColumn("_within", F.max("_v").over(inside)).join(carry, [*keys, "op_id"])
-    return out.withColumn(name, F.greatest("_carry", "_within")).drop("_v", "_carry", "_within")
+    out = rows.select("*", *[F.max(f"_v_{n}").over(inside).alias(f"_w_{n}") for n in names])
+    out = out.join(carry, [*keys, "op_id"])
+    out = out.select("*", *[F.greatest(f"_c_{n}", f"_w_{n}").alias(n) for n in names])
+    return out.drop(*[f"_{x}_{n}" for n in names for x in ("v", "c", "w")])
+
+
+def answer_reads_insert_only(table: DataFrame, ops: DataFrame) -> DataFrame:
+    """Answer each GET of a store whose SETs never overwrite a present key.
+
+    Before a GET, the key holds: after the last preceding DELETE, the grade
+    of the first SET that follows it (null if none yet); with no preceding
+    DELETE, the stored row's grade, or else the first SET's.  Both the last
+    DELETE and the latest "opening" SET (the first SET after a DELETE, or
+    the first SET at all) are running maxima.  Returns one row per GET:
+    ``(sid, course, op_id, ts, grade)``.
+    """
+    rows = (ops.where(is_mutation() | (F.col("op") == "GET"))
+            .select(*KEY, "op_id", "op", "grade", "ts", epoch_if_null(F.col("ts")).alias("_ots")))
+    position = F.struct("op_id", "_ots", "op", "grade")
+    rows = running_maxima_before(rows, {
+        "_last_delete": F.when(F.col("op") == "DELETE", position),
+        "_last_set": F.when(F.col("op") == "SET", position)})
+    opening = (F.col("op") == "SET") & (F.col("_last_set").isNull() | (
+        F.col("_last_delete").isNotNull() & (F.col("_last_set") < F.col("_last_delete"))))
+    rows = running_max_before(rows, F.when(opening, F.struct(position.alias("at"), F.col("grade").alias("g"))),
+                              "_opening")
+    gets = rows.where(F.col("op") == "GET")
+    t = table.select(*KEY, F.col("grade").alias("t_grade"), F.lit(True).alias("_present"))
+    gets = gets.join(t, list(KEY), "left")
+    after_delete = F.col("_opening").isNotNull() & (F.col("_opening.at") > F.col("_last_delete"))
+    grade = (F.when(F.col("_last_delete").isNotNull(), F.when(after_delete, F.col("_opening.g")))
+             .when(F.col("_present").isNotNull(), F.col("t_grade"))
+             .otherwise(F.col("_opening.g")))
+    return gets.select(*KEY, "op_id", "ts", grade.alias("grade"))
 
 
 _FOLD_INPUT = ["sid", "course", "_seg", "_kind", "op_id", "_ots", "op", "grade", "ts"]

@@ -117,6 +117,11 @@ def oplog_reads(spark: SparkSession, data_dir: str, replica: str = "mongo") -> D
     return R.answer_reads(roster_of(spark, data_dir, replica), log_of(spark, data_dir, replica))
 
 
+def oplog_reads_insert_only(spark: SparkSession, data_dir: str, replica: str = "hive") -> DataFrame:
+    """GET answers of the warehouse store, whose SETs never overwrite a present key."""
+    return R.answer_reads_insert_only(roster_of(spark, data_dir, replica), log_of(spark, data_dir, replica))
+
+
 def roster_as_of(spark: SparkSession, data_dir: str, replica: str = "sql", as_of: str = AS_OF) -> DataFrame:
     return R.roster_as_of(log_of(spark, data_dir, replica), as_of)
 
@@ -132,8 +137,8 @@ def replica_command_replay(spark: SparkSession, data_dir: str, replica: str = "m
     log = log_of(spark, data_dir, replica)
     mode = "insert_only" if replica == "hive" else "upsert"
     out = new_output_dir(spark, f"replay_{replica}")
-    if mode == "upsert":
-        R.answer_reads(table_, log).write.parquet(os.path.join(out, "get_answers"))
+    answers = R.answer_reads(table_, log) if mode == "upsert" else R.answer_reads_insert_only(table_, log)
+    answers.write.parquet(os.path.join(out, "get_answers"))
     R.apply_ops(table_, log, mode).write.parquet(os.path.join(out, "snapshot"))
     return spark.read.parquet(os.path.join(out, "snapshot"))
 

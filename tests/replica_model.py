@@ -47,7 +47,7 @@ def apply(roster, ops, mode="upsert"):
     return state
 
 
-def reads(roster, ops):
+def reads(roster, ops, mode="upsert"):
     out = []
     for key, rs in by_key([r for r in ops if is_mutation(r) or r["op"] == "GET"]).items():
         cur = roster.get(key)
@@ -55,6 +55,8 @@ def reads(roster, ops):
             if r["op"] == "GET":
                 out.append((key[0], key[1], r["op_id"], r["ts"], cur[0] if cur else None))
             elif r["op"] == "SET":
+                if mode == "insert_only" and cur is not None:
+                    continue
                 cur = (r["grade"], r["ts"])
             else:
                 cur = None

@@ -76,3 +76,5 @@ def test_source_wins_and_reads_match_model(spark, seed):
     assert got == M.source_wins(stored, model_log, merge_ts)
     got = Counter(tuple(r) for r in R.answer_reads(table, ops).collect())
     assert got == Counter(M.reads(stored, model_log))
+    got = Counter(tuple(r) for r in R.answer_reads_insert_only(table, ops).collect())
+    assert got == Counter(M.reads(stored, model_log, "insert_only"))

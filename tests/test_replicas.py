@@ -97,6 +97,10 @@ def test_reads(spark, folder, roster_rows, log_rows):
     want = M.reads(M.roster_dict(store(roster_rows, "mongo")), store(log_rows, "mongo"))
     got = [tuple(r) for r in P.oplog_reads(spark, folder).collect()]
     assert Counter(got) == Counter(want)
+    want = M.reads(M.roster_dict(store(roster_rows, "hive")), store(log_rows, "hive"), "insert_only")
+    got = [tuple(r) for r in R.answer_reads_insert_only(P.roster_of(spark, folder, "hive"),
+                                                        P.log_of(spark, folder, "hive")).collect()]
+    assert Counter(got) == Counter(want)
 
 
 def test_last_writer_wins_and_propagation(spark, folder, roster_rows, log_rows):
