@@ -196,8 +196,13 @@ def spark_empty_roster(like: DataFrame) -> DataFrame:
 
 
 def compact_log(log: DataFrame) -> DataFrame:
-    """The last mutation per (replica, key): the smallest log that rebuilds each table."""
-    return last_mutation(log, ("replica",) + KEY).select("replica", *KEY, "op_id", "op", "grade", "ts")
+    """The last mutation per (replica, key): the smallest log that rebuilds each table.
+
+    A DELETE keeps no grade.
+    """
+    last = last_mutation(log, ("replica",) + KEY)
+    return last.select("replica", *KEY, "op_id", "op", F.when(F.col("op") == "SET", F.col("grade")).alias("grade"),
+                       "ts")
 
 
 def number_mutations(log: DataFrame, keys: Sequence[str] = ("replica",) + KEY) -> DataFrame:

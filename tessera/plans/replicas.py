@@ -346,7 +346,7 @@ FROM oplog_entries WHERE {_MUTATION}
 """
 
 LAST_MUTATION_PER_KEY_SQL = f"""
-SELECT replica, sid, course, op_id, op, grade, ts FROM (
+SELECT replica, sid, course, op_id, op, CASE WHEN op = 'SET' THEN grade END AS grade, ts FROM (
   SELECT *, row_number() OVER (PARTITION BY replica, sid, course ORDER BY {_LATEST_FIRST}) AS r
   FROM oplog_entries WHERE {_MUTATION}) WHERE r = 1
 """
