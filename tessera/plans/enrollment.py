@@ -35,12 +35,25 @@ def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "enrollment_csv")
 
 
+def _report_order(kind: str) -> list:
+    """The order each report is stored in."""
+    return {
+        "attendance": [F.desc("avg_attendance"), "program", "course"],
+        "faculty": [F.desc("pass_rate"), "faculty_name", "course"],
+        "listing": ["course", "student_id", "faculty_name", "program", "batch"],
+    }[kind]
+
+
 def _write_report(spark: SparkSession, report: DataFrame, name: str, kind: str) -> DataFrame:
-    """Write a sorted report as headerless CSV; return it read back from a typed copy."""
+    """Write a report as headerless CSV in its order; return it read back from a typed copy.
+
+    Reading Parquet back packs file splits by size, so the lines are sorted
+    again before they are written.
+    """
     out = new_output_dir(spark, name)
     report.write.parquet(os.path.join(out, "table"))
     written = spark.read.parquet(os.path.join(out, "table"))
-    io.write_delimited(written, os.path.join(out, "report"), REPORT_COLUMNS[kind])
+    io.write_delimited(written.orderBy(*_report_order(kind)), os.path.join(out, "report"), REPORT_COLUMNS[kind])
     return written
 
 

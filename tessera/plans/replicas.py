@@ -52,6 +52,21 @@ def oplog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return good
 
 
+def oplog_scan_folder(spark: SparkSession, logs_dir: str, stores=("hive", "mongo", "sql")) -> DataFrame:
+    """Typed operations from each store's log files under ``<logs_dir>/<store>``.
+
+    A store without a log folder has an empty log.  Skipped lines are written
+    to a quarantine folder.
+    """
+    good = bad = None
+    for store in stores:
+        g, b = logio.read_oplog(spark, os.path.join(logs_dir, store), store)
+        good = g if good is None else good.unionByName(g)
+        bad = b if bad is None else bad.unionByName(b)
+    bad.write.parquet(new_output_dir(spark, "oplog_skipped"))
+    return good
+
+
 def oplog_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logs without lines that were written twice (all seven columns equal)."""
     return entries(spark, data_dir).select(*R.LOG_COLUMNS).distinct()
