@@ -297,7 +297,10 @@ def replica_convergence(spark: SparkSession, data_dir: str, max_rounds: int = 8)
 
     A round merges every store from every other store.  Stops at a round
     that changes nothing, or after ``max_rounds`` rounds.  Returns the
-    rosters with ``round`` (the rounds run) and ``converged``.
+    rosters with ``round`` (the rounds run) and ``converged``.  A fixed point
+    need not mean agreement: merges replay the source's log, so rows that
+    were only ever in a starting roster never reach the other stores; use
+    :func:`replica_divergence` to list the keys still in dispute.
     """
     tables, logs = _start(spark, data_dir)
     converged = False

@@ -19,7 +19,11 @@ def spread(df: DataFrame) -> DataFrame:
     jobs on it would run on one core.  Large inputs already have many
     partitions and are returned as they are, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access plan the scan as it is
+    if parts < cores:
         return df.repartition(cores)
     return df
