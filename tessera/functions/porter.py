@@ -1,5 +1,5 @@
 """Porter's suffix-stripping stemmer (Porter, 1980, "An algorithm for suffix
-stripping"), in the form of Porter's own published reference program.
+stripping"), in the form of Porter's own published program.
 
 That program differs from the paper in three small ways, all kept here:
 words of one or two characters are returned unchanged, step 2 rewrites
@@ -21,7 +21,7 @@ _VOWELS = frozenset("aeiou")
 
 
 class _Word:
-    """Mutable buffer with the cursor variables of the reference program.
+    """Mutable buffer with the cursor variables of Porter's program.
 
     ``k`` is the index of the last character of the current word and ``j``
     the end of the stem left after the most recent successful suffix test.
@@ -141,7 +141,7 @@ def _step1c(w: _Word) -> None:
         w.b[w.k] = "i"
 
 
-# Step 2 suffix rewrites, grouped by the penultimate letter the reference
+# Step 2 suffix rewrites, grouped by the penultimate letter Porter's
 # program switches on, in its order of testing.
 _STEP2 = {
     "a": (("ational", "ate"), ("tional", "tion")),

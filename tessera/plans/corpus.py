@@ -291,7 +291,7 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 50) -> DataFra
     return estimate(analysed_terms(spark, data_dir), k)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ result SQL (DuckDB)
 # Each statement states a job's result over the tables registered as views
 # under their own names; the tests compare the job with it.
 

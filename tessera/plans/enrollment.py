@@ -154,7 +154,7 @@ def approx_distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct(rows, ["program", "course"], "student_id", "students_est")
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ result SQL (DuckDB)
 # Each statement states a job's result over the tables registered as views
 # under their own names; the tests compare the job with it.
 

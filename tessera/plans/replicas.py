@@ -345,7 +345,7 @@ def document_roster_roundtrip(spark: SparkSession, data_dir: str, replica: str =
     return read_documents(spark, out)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ result SQL (DuckDB)
 # Each statement states a job's result over the tables registered as views
 # under their own names; the tests compare the job with it.
 

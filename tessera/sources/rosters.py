@@ -35,14 +35,16 @@ class PartitionedTable:
     emptied, so unchanged partitions are never rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, by: str, schema: StructType, owned: bool = False):
         self.spark, self.path, self.by, self.schema = spark, path, by, schema
+        # Only a folder this object wrote itself may have partitions removed.
+        self._owned = owned
 
     @classmethod
     def create(cls, df: DataFrame, parent: str, name: str = "table", by: str = "course",
                schema: StructType = ROSTER_SCHEMA) -> "PartitionedTable":
         path = os.path.join(parent, name)
-        table = cls(df.sparkSession, path, by, schema)
+        table = cls(df.sparkSession, path, by, schema, owned=True)
         _tsv_options(df.select(*schema.fieldNames()).write.mode("errorifexists").partitionBy(by)).csv(path)
         return table
 
@@ -57,6 +59,8 @@ class PartitionedTable:
         writer = (changed_rows.select(*self.schema.fieldNames()).write.mode("overwrite")
                   .option("partitionOverwriteMode", "dynamic").partitionBy(self.by))
         _tsv_options(writer).csv(self.path)
+        if emptied and not self._owned:
+            raise ValueError("partitions are only removed from a table this object created")
         jvm = self.spark._jvm
         fs = jvm.org.apache.hadoop.fs.Path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
         for value in emptied:

@@ -63,7 +63,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_job_matches_reference_sql(spark, folder, job, sql):
+def test_job_matches_result_sql(spark, folder, job, sql):
     df = job(spark, folder)
     want = rows(duck(folder).execute(sql).fetchall())
     got = rows(df.collect())
