@@ -10,9 +10,9 @@ Only the letters ``a`` to ``z`` are vowels or the special ``y``; every other
 character counts as a consonant, so accented and non-Latin words pass
 through the same rules.  The input is expected to be lower-cased already.
 
-This module is a small per-word helper.  The corpus jobs call it once per
-*distinct* token through an Arrow-batched pandas UDF
-(:func:`tessera.functions.stemming.stem_column`), never once per occurrence.
+This module is a small per-word helper.  The corpus jobs call it through an
+Arrow-batched pandas UDF (:func:`tessera.functions.text.stem_column`) that
+memoizes per worker, so each distinct word is stemmed once per worker.
 """
 
 from __future__ import annotations
