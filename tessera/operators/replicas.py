@@ -19,11 +19,12 @@ compaction, point-in-time reads, the order-free merge with tombstones and
 the source-wins merge (whose outcome depends only on the last mutation,
 whether any DELETE occurs and the spread of the SETs' times and grades).
 
-Answering GETs is an as-of lookup.  It runs in two levels so no window holds
-a hot key's whole history: the last mutation of each (key, op_id) bucket is
-reduced first, a window over those bucket summaries (one row per distinct
-op_id of the key) carries the state in, and a window per (key, op_id) finishes
-inside the bucket.  Numbering mutations per key uses the same two levels.
+Answering GETs is an as-of lookup: a running maximum over the key's earlier
+operations.  Running aggregates (:func:`running_before`) work in three
+levels so no window holds a hot key's history: totals per (key, op_id), then
+per (key, op_id, hour), are carried across small windows of bucket
+summaries, and a window per (key, op_id, hour) finishes inside the bucket.
+Numbering mutations per key is a running count of the same kind.
 
 The strict last-writer-wins merge is genuinely sequential: whether a DELETE
 applies depends on the stored time, which depends on every earlier
@@ -208,16 +209,13 @@ def compact_log(log: DataFrame) -> DataFrame:
 def number_mutations(log: DataFrame, keys: Sequence[str] = ("replica",) + KEY) -> DataFrame:
     """Mutations with ``seq`` = 1, 2, ... in replay order within each key.
 
-    Two levels keep windows small: counts per (key, op_id) are summed over a
-    window of one row per op_id, then rows are numbered within their bucket.
+    ``seq`` is one plus a running count of the key's earlier mutations,
+    computed in levels by :func:`running_before`; repeated rows get
+    consecutive numbers.
     """
     muts = mutations(log).withColumn("_ots", epoch_if_null(F.col("ts")))
-    per_bucket = muts.groupBy(*keys, "op_id").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy("op_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*keys, "op_id", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_base"))
-    inner = Window.partitionBy(*keys, "op_id").orderBy("_ots", "op", F.asc_nulls_first("grade"))
-    numbered = muts.withColumn("_r", F.row_number().over(inner)).join(offsets, list(keys) + ["op_id"])
-    return numbered.select(*LOG_COLUMNS, (F.col("_base") + F.col("_r")).cast("bigint").alias("seq"))
+    counted = running_before(muts, {"_before": (F.lit(1).cast("bigint"), "sum")}, keys)
+    return counted.select(*LOG_COLUMNS, (F.col("_before") + F.lit(1)).cast("bigint").alias("seq"))
 
 
 def answer_reads(table: DataFrame, ops: DataFrame) -> DataFrame:
@@ -225,30 +223,19 @@ def answer_reads(table: DataFrame, ops: DataFrame) -> DataFrame:
 
     The state before a GET is the last mutation preceding it in replay order
     (a SET gives its grade, a DELETE null), or the roster row when none
-    does.  Returns one row per GET: ``(sid, course, op_id, ts, grade)``.
+    does: a running maximum computed in levels by :func:`running_before`.
+    Returns one row per GET: ``(sid, course, op_id, ts, grade)``.
     """
-    muts = mutations(ops).select(*KEY, "op_id", "op", "grade", "ts")
-    gets = ops.where(F.col("op") == "GET").select(*KEY, "op_id", "op", "grade", "ts")
-    # Level 1: last mutation of each (key, op_id) bucket, carried to later buckets.
-    bucket_last = muts.groupBy(*KEY, "op_id").agg(F.max(replay_order()).alias("b"))
-    buckets = gets.select(*KEY, "op_id").distinct().join(bucket_last, list(KEY) + ["op_id"], "full")
-    w = Window.partitionBy(*KEY).orderBy("op_id").rowsBetween(Window.unboundedPreceding, -1)
-    carried = buckets.select(*KEY, "op_id", F.max("b").over(w).alias("carry"))
-    # Level 2: inside a bucket, the last mutation before each GET.
-    both = (muts.withColumn("_get", F.lit(False))
-            .unionByName(gets.withColumn("_get", F.lit(True))))
-    inner = (Window.partitionBy(*KEY, "op_id")
-             .orderBy(epoch_if_null(F.col("ts")), "op", F.asc_nulls_first("grade"), "_get")
-             .rowsBetween(Window.unboundedPreceding, 0))
-    mut_state = F.when(~F.col("_get"), replay_order())
-    within = both.withColumn("inb", F.max(mut_state).over(inner)).where("_get")
-    answered = within.join(carried, list(KEY) + ["op_id"], "left")
-    prior = F.coalesce(F.col("inb"), F.col("carry"))
+    rows = (ops.where(is_mutation() | (F.col("op") == "GET"))
+            .select(*KEY, "op_id", "op", "grade", "ts", epoch_if_null(F.col("ts")).alias("_ots")))
+    last = F.when(F.col("op") != "GET", F.struct("op_id", "_ots", "op", "grade"))
+    rows = running_max_before(rows, last, "_prior")
+    gets = rows.where(F.col("op") == "GET")
     t = table.select(*KEY, F.col("grade").alias("t_grade"))
-    answered = answered.join(t, list(KEY), "left")
-    grade = (F.when(prior.isNull(), F.col("t_grade"))
-             .when(prior["o_op"] == "SET", prior["o_grade"]))
-    return answered.select(*KEY, "op_id", "ts", grade.alias("grade"))
+    gets = gets.join(t, list(KEY), "left")
+    grade = (F.when(F.col("_prior").isNull(), F.col("t_grade"))
+             .when(F.col("_prior.op") == "SET", F.col("_prior.grade")))
+    return gets.select(*KEY, "op_id", "ts", grade.alias("grade"))
 
 
 # ------------------------------------------------------------- merges
@@ -315,30 +302,61 @@ def _within_bucket() -> list:
     return ["_ots", "op", F.asc_nulls_first("grade"), F.asc_nulls_first("ts")]
 
 
-def running_max_before(rows: DataFrame, value: Column, name: str, keys: Sequence[str] = KEY) -> DataFrame:
-    """Add ``name``: the max of ``value`` over the earlier rows of the same key.
+def running_before(rows: DataFrame, values: dict, keys: Sequence[str] = KEY) -> DataFrame:
+    """Add running aggregates over the earlier rows of the same key.
+
+    ``values`` maps a new column name to ``(expression, "max" | "sum")``; the
+    new column holds that aggregate over the rows of the same key strictly
+    before the row in replay order.  Rows need ``op_id``, ``_ots``, ``op``,
+    ``grade`` and ``ts``.
 
-    "Earlier" is replay order.  The scan runs in two levels so no window holds
-    a key's whole history: a per-(key, op_id) maximum is carried across a
-    window of one row per op_id, and a window per (key, op_id) finishes inside
-    the bucket.  Rows need ``op_id``, ``_ots``, ``op``, ``grade`` and ``ts``.
+    The scan runs in three levels, so no window holds a hot key's history:
+    per-(key, op_id) totals are carried across a window of one row per op_id;
+    per-(key, op_id, hour) totals across a window of one row per hour of that
+    op_id; and a window per (key, op_id, hour) finishes inside the bucket.
+    Hours are monotone in the time, the second field of the replay order.
     """
-    return running_maxima_before(rows, {name: value}, keys)
+    names = list(values)
+    agg = {n: values[n][1] for n in names}
+
+    def combine(n, col):
+        return F.max(col) if agg[n] == "max" else F.sum(col)
+
+    rows = rows.select("*", F.date_format("_ots", "yyyyMMddHH").alias("_hour"),
+                       *[values[n][0].alias(f"_v_{n}") for n in names])
+    by_id = rows.groupBy(*keys, "op_id").agg(*[combine(n, f"_v_{n}").alias(f"_b_{n}") for n in names])
+    across_ids = Window.partitionBy(*keys).orderBy("op_id").rowsBetween(Window.unboundedPreceding, -1)
+    by_id = by_id.select(*keys, "op_id", *[combine(n, f"_b_{n}").over(across_ids).alias(f"_c1_{n}") for n in names])
+    by_hour = rows.groupBy(*keys, "op_id", "_hour").agg(*[combine(n, f"_v_{n}").alias(f"_b_{n}") for n in names])
+    across_hours = (Window.partitionBy(*keys, "op_id").orderBy("_hour")
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    by_hour = by_hour.select(*keys, "op_id", "_hour",
+                             *[combine(n, f"_b_{n}").over(across_hours).alias(f"_c2_{n}") for n in names])
+    carried = by_hour.join(by_id, [*keys, "op_id"])
+    inside = (Window.partitionBy(*keys, "op_id", "_hour").orderBy(*_within_bucket())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    out = rows.select("*", *[combine(n, f"_v_{n}").over(inside).alias(f"_w_{n}") for n in names])
+    out = out.join(carried, [*keys, "op_id", "_hour"])
+    result = []
+    for n in names:
+        parts = [f"_c1_{n}", f"_c2_{n}", f"_w_{n}"]
+        if agg[n] == "max":
+            result.append(F.greatest(*parts).alias(n))
+        else:
+            result.append(sum((F.coalesce(F.col(p), F.lit(0)) for p in parts[1:]),
+                              F.coalesce(F.col(parts[0]), F.lit(0))).alias(n))
+    out = out.select("*", *result)
+    return out.drop("_hour", *[f"_{x}_{n}" for n in names for x in ("v", "c1", "c2", "w")])
+
+
+def running_max_before(rows: DataFrame, value: Column, name: str, keys: Sequence[str] = KEY) -> DataFrame:
+    """Add ``name``: the max of ``value`` over the earlier rows of the same key (see :func:`running_before`)."""
+    return running_before(rows, {name: (value, "max")}, keys)
 
 
 def running_maxima_before(rows: DataFrame, values: dict, keys: Sequence[str] = KEY) -> DataFrame:
     """:func:`running_max_before` for several ``{name: value}`` columns in one pass."""
-    names = list(values)
-    rows = rows.select("*", *[values[n].alias(f"_v_{n}") for n in names])
-    buckets = rows.groupBy(*keys, "op_id").agg(*[F.max(f"_v_{n}").alias(f"_b_{n}") for n in names])
-    across = Window.partitionBy(*keys).orderBy("op_id").rowsBetween(Window.unboundedPreceding, -1)
-    carry = buckets.select(*keys, "op_id", *[F.max(f"_b_{n}").over(across).alias(f"_c_{n}") for n in names])
-    inside = (Window.partitionBy(*keys, "op_id").orderBy(*_within_bucket())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    out = rows.select("*", *[F.max(f"_v_{n}").over(inside).alias(f"_w_{n}") for n in names])
-    out = out.join(carry, [*keys, "op_id"])
-    out = out.select("*", *[F.greatest(f"_c_{n}", f"_w_{n}").alias(n) for n in names])
-    return out.drop(*[f"_{x}_{n}" for n in names for x in ("v", "c", "w")])
+    return running_before(rows, {n: (v, "max") for n, v in values.items()}, keys)
 
 
 def answer_reads_insert_only(table: DataFrame, ops: DataFrame) -> DataFrame:
