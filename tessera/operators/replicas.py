@@ -324,10 +324,11 @@ def running_before(rows: DataFrame, values: dict, keys: Sequence[str] = KEY) ->
 
     rows = rows.select("*", F.date_format("_ots", "yyyyMMddHH").alias("_hour"),
                        *[values[n][0].alias(f"_v_{n}") for n in names])
-    by_id = rows.groupBy(*keys, "op_id").agg(*[combine(n, f"_v_{n}").alias(f"_b_{n}") for n in names])
+    by_hour = rows.groupBy(*keys, "op_id", "_hour").agg(*[combine(n, f"_v_{n}").alias(f"_b_{n}") for n in names])
+    # Totals per op_id come from the hour totals, not from another pass over the rows.
+    by_id = by_hour.groupBy(*keys, "op_id").agg(*[combine(n, f"_b_{n}").alias(f"_b_{n}") for n in names])
     across_ids = Window.partitionBy(*keys).orderBy("op_id").rowsBetween(Window.unboundedPreceding, -1)
     by_id = by_id.select(*keys, "op_id", *[combine(n, f"_b_{n}").over(across_ids).alias(f"_c1_{n}") for n in names])
-    by_hour = rows.groupBy(*keys, "op_id", "_hour").agg(*[combine(n, f"_v_{n}").alias(f"_b_{n}") for n in names])
     across_hours = (Window.partitionBy(*keys, "op_id").orderBy("_hour")
                     .rowsBetween(Window.unboundedPreceding, -1))
     by_hour = by_hour.select(*keys, "op_id", "_hour",
