@@ -85,10 +85,12 @@ def replay_order(*payload: Column) -> Column:
 
 
 def for_replica(df: DataFrame, replica: str) -> DataFrame:
+    """Rows of one store, without the ``replica`` column."""
     return df.where(F.col("replica") == F.lit(replica)).drop("replica")
 
 
 def roster_of(roster: DataFrame, replica: str) -> DataFrame:
+    """One store's roster ``(sid, course, grade, ts)``."""
     return for_replica(roster, replica).select(*ROSTER_COLUMNS)
 
 

@@ -28,6 +28,7 @@ POSTING_SCHEMA = StructType([
 
 
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus table, spread over the cores when it is a single small file."""
     return spread(table(spark, data_dir, "articles"))
 
 
@@ -38,6 +39,7 @@ def stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysed_terms(spark: SparkSession, data_dir: str, doc_col: str = "doc_id",
                    fold_case_first: bool = False) -> DataFrame:
+    """Analysed terms ``(doc, tok, term)`` of the corpus, documents keyed by ``doc_col``."""
     return T.terms(articles(spark, data_dir), stopwords(spark, data_dir),
                    fold_case_first=fold_case_first, doc_col=doc_col)
 
@@ -115,34 +117,42 @@ def word_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------- analysis chain
 
 def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, number and punctuation tokens of every document ``(doc_id, tok, token)``."""
     return T.tokenize(articles(spark, data_dir))
 
 
 def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct token with its lower-cased Porter stem ``(token, term)``."""
     return T.stem_vocabulary(T.tokenize(articles(spark, data_dir)))
 
 
 def stopword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens that are not stop words (exact, case-sensitive) ``(doc_id, tok, token)``."""
     return T.remove_stopwords(T.tokenize(articles(spark, data_dir)), stopwords(spark, data_dir))
 
 
 def corpus_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis chain: tokens without stop words, lower-cased and stemmed ``(doc_id, tok, term)``."""
     return analysed_terms(spark, data_dir)
 
 
 def corpus_terms_fold_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis chain lower-casing before stop-word removal ``(doc_id, tok, term)``."""
     return analysed_terms(spark, data_dir, fold_case_first=True)
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every analysed term over the corpus ``(term, n)``."""
     return T.term_counts(analysed_terms(spark, data_dir))
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every analysed term in each document ``(doc_id, term, tf)``."""
     return T.term_frequency(analysed_terms(spark, data_dir))
 
 
 def top_terms(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The ``k`` most frequent analysed terms, ties by term ``(term, n)``."""
     return T.top_terms(T.term_counts(analysed_terms(spark, data_dir)), k)
 
 
@@ -156,6 +166,7 @@ def top_terms_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_terms_collapse_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 50 counts keeping only the smallest term of each count ``(term, n)``."""
     return T.top_terms(T.term_counts(analysed_terms(spark, data_dir)), 50, collapse_ties=True)
 
 
@@ -174,10 +185,12 @@ def document_frequency_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def terms_by_df(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 terms in the fewest files, ties by term: the terms TF-IDF scores ``(term, df)``."""
     return T.terms_by_df(file_document_frequency(spark, data_dir), 100, ascending=True)
 
 
 def terms_by_df_descending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 terms in the most files, ties by term ``(term, df)``."""
     return T.terms_by_df(file_document_frequency(spark, data_dir), 100, ascending=False)
 
 
@@ -223,20 +236,24 @@ def tfidf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_full_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF of every term in every file ``(file_name, term, tf, df, score)``."""
     return tfidf_scores(spark, data_dir)
 
 
 def top_tfidf_terms_per_document(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` best TF-IDF terms of every file, as keywords ``(file_name, rank, term, score)``."""
     return T.top_per_document(tfidf_scores(spark, data_dir), k, doc_col="file_name")
 
 
 # ----------------------------------------------------------- co-occurrence
 
 def lower_line_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased whitespace words of every line ``(doc_id, line_no, words)``."""
     return T.line_words(articles(spark, data_dir).select("doc_id", "text"), lower=True)
 
 
 def window_neighbors(spark: SparkSession, data_dir: str, window: int = 2) -> DataFrame:
+    """Every forward word pair within ``window`` on a line, with positions."""
     return T.neighbors(lower_line_words(spark, data_dir), window)
 
 
@@ -248,6 +265,7 @@ def vocabulary_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cooccurrence_pairs_all_words(spark: SparkSession, data_dir: str, window: int = 2) -> DataFrame:
+    """Counts of ordered forward word pairs within ``window`` ``(word, neighbor, n)``."""
     return T.cooccurrence_pairs(lower_line_words(spark, data_dir), window)
 
 
@@ -269,10 +287,12 @@ def pair_cooccurrence_build(spark: SparkSession, data_dir: str, window: int = 1)
 
 
 def stripe_cooccurrence_build(spark: SparkSession, data_dir: str, window: int = 2) -> DataFrame:
+    """Each word's map of symmetric neighbor counts within ``window`` ``(word, stripe)``."""
     return T.cooccurrence_stripes(lower_line_words(spark, data_dir), window)
 
 
 def cooccurrence_stripes_vocabulary(spark: SparkSession, data_dir: str, window: int = 2) -> DataFrame:
+    """Symmetric neighbor stripes among the top-50 terms ``(word, stripe)``."""
     vocab = top_vocabulary(spark, data_dir)
     return T.cooccurrence_stripes(lower_line_words(spark, data_dir), window, vocabulary=vocab)
 

@@ -28,10 +28,12 @@ REPORT_COLUMNS = {
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded enrollment rows."""
     return table(spark, data_dir, "enrollment_records")
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of the enrollment files."""
     return table(spark, data_dir, "enrollment_csv")
 
 
@@ -82,18 +84,22 @@ def enrollment_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- cleaning
 
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment rows without stray header rows or null student ids."""
     return E.drop_header_rows(records(spark, data_dir))
 
 
 def safe_cast_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment rows with attendance read as a number (junk becomes null)."""
     return E.safe_cast(records(spark, data_dir), "avg_attendance_percent")
 
 
 def require_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment rows that have a course, a student id and a program."""
     return E.require_fields(records(spark, data_dir), ("course", "student_id", "program"))
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing columns with defaults for missing values, one row per input row."""
     return E.fill_defaults(records(spark, data_dir))
 
 
@@ -125,19 +131,23 @@ def attendance_report_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def faculty_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass count, total and pass rate per (faculty_name, course)."""
     return E.pass_rate(records(spark, data_dir))
 
 
 def faculty_report_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw CSV: the pass-rate report, also written as headerless CSV."""
     parsed = io.parse_delimited(csv_lines(spark, data_dir), quoted=True)
     return _write_report(spark, E.pass_rate(parsed), "faculty_report", "faculty")
 
 
 def student_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-row cleaned listing of course, student, faculty, program and batch."""
     return E.student_details(records(spark, data_dir))
 
 
 def student_details_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw CSV: the ten-row listing, also written as headerless CSV."""
     parsed = io.parse_delimited(csv_lines(spark, data_dir), quoted=True)
     return _write_report(spark, E.student_details(parsed), "student_details", "listing")
 

@@ -28,18 +28,22 @@ AS_OF = "2025-04-01 00:00:00"
 
 
 def rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store's roster, with its ``replica``."""
     return table(spark, data_dir, "roster")
 
 
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store's parsed operation log."""
     return table(spark, data_dir, "oplog_entries")
 
 
 def roster_of(spark: SparkSession, data_dir: str, replica: str) -> DataFrame:
+    """One store's roster."""
     return R.roster_of(rosters(spark, data_dir), replica)
 
 
 def log_of(spark: SparkSession, data_dir: str, replica: str) -> DataFrame:
+    """One store's operation log."""
     return entries(spark, data_dir).where(F.col("replica") == replica)
 
 
@@ -97,6 +101,7 @@ def oplog_append(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------- keyed ops
 
 def keyed_get(spark: SparkSession, data_dir: str, replica: str = "sql") -> DataFrame:
+    """Answers to a store's GET keys against its roster ``(sid, course, grade, found)``."""
     gets = log_of(spark, data_dir, replica).where(F.col("op") == "GET")
     return R.keyed_get(roster_of(spark, data_dir, replica), gets)
 
@@ -106,18 +111,22 @@ def _upsert(spark, data_dir, replica, mode):
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str, replica: str = "mongo") -> DataFrame:
+    """A store's roster after its SETs as inserts-or-overwrites, the last SET per key winning."""
     return _upsert(spark, data_dir, replica, "upsert")
 
 
 def keyed_insert_only(spark: SparkSession, data_dir: str, replica: str = "hive") -> DataFrame:
+    """A store's roster after its SETs as inserts only, existing keys untouched."""
     return _upsert(spark, data_dir, replica, "insert_only")
 
 
 def keyed_update_only(spark: SparkSession, data_dir: str, replica: str = "sql") -> DataFrame:
+    """A store's roster after its SETs as updates only, absent keys ignored."""
     return _upsert(spark, data_dir, replica, "update_only")
 
 
 def keyed_delete(spark: SparkSession, data_dir: str, replica: str = "mongo") -> DataFrame:
+    """A store's roster without the keys its DELETEs name."""
     deletes = log_of(spark, data_dir, replica).where(F.col("op") == "DELETE")
     return R.delete(roster_of(spark, data_dir, replica), deletes)
 
@@ -125,10 +134,12 @@ def keyed_delete(spark: SparkSession, data_dir: str, replica: str = "mongo") ->
 # ------------------------------------------------------------- replay
 
 def oplog_apply(spark: SparkSession, data_dir: str, replica: str = "mongo") -> DataFrame:
+    """A store's roster after its own SETs and DELETEs in replay order, with no time test."""
     return R.apply_ops(roster_of(spark, data_dir, replica), log_of(spark, data_dir, replica), "upsert")
 
 
 def oplog_reads(spark: SparkSession, data_dir: str, replica: str = "mongo") -> DataFrame:
+    """Each GET of a store answered with the grade at that point of its replay."""
     return R.answer_reads(roster_of(spark, data_dir, replica), log_of(spark, data_dir, replica))
 
 
@@ -138,6 +149,7 @@ def oplog_reads_insert_only(spark: SparkSession, data_dir: str, replica: str = "
 
 
 def roster_as_of(spark: SparkSession, data_dir: str, replica: str = "sql", as_of: str = AS_OF) -> DataFrame:
+    """A store's table rebuilt from its own log up to ``as_of``."""
     return R.roster_as_of(log_of(spark, data_dir, replica), as_of)
 
 
@@ -162,21 +174,25 @@ def replica_command_replay(spark: SparkSession, data_dir: str, replica: str = "m
 
 def merge_last_writer_wins(spark: SparkSession, data_dir: str, target: str = "mongo",
                            source: str = "sql") -> DataFrame:
+    """``target``'s roster after merging ``source``'s log; writes apply only if strictly newer."""
     return R.merge_last_writer_wins(roster_of(spark, data_dir, target), log_of(spark, data_dir, source))
 
 
 def merge_with_tombstones(spark: SparkSession, data_dir: str, target: str = "mongo",
                           source: str = "sql") -> DataFrame:
+    """Order-free last-writer-wins merge that keeps deleted keys as tombstones."""
     return R.merge_tombstones(roster_of(spark, data_dir, target), log_of(spark, data_dir, source))
 
 
 def merge_source_wins(spark: SparkSession, data_dir: str, target: str = "hive", source: str = "mongo",
                       merge_ts: str = MERGE_TS) -> DataFrame:
+    """``target``'s roster after a merge where ``source``'s last mutation wins."""
     return R.merge_source_wins(roster_of(spark, data_dir, target), log_of(spark, data_dir, source), merge_ts)
 
 
 def merge_propagation(spark: SparkSession, data_dir: str, target: str = "mongo",
                       source: str = "sql") -> DataFrame:
+    """The records a last-writer-wins merge appends to ``target``'s log."""
     return R.merged_log(log_of(spark, data_dir, target), roster_of(spark, data_dir, target),
                         log_of(spark, data_dir, source), target, relog="applied")
 
@@ -229,6 +245,7 @@ def hive_merge_job(spark: SparkSession, data_dir: str, target: str = "hive", sou
 
 
 def replica_divergence(spark: SparkSession, data_dir: str, a: str = "mongo", b: str = "hive") -> DataFrame:
+    """Keys on which two stores' rosters disagree by presence or grade."""
     return R.divergence(roster_of(spark, data_dir, a), roster_of(spark, data_dir, b))
 
 

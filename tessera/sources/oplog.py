@@ -31,6 +31,7 @@ LINE_SCHEMA = StructType([
 
 
 def py_strip(c: Column) -> Column:
+    """Remove surrounding whitespace as Python's ``str.strip()`` does."""
     return F.regexp_replace(c, _PY_EDGES, "")
 
 
