@@ -3,9 +3,7 @@ tab-separated part files."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +13,28 @@ from tessera.functions.parse import DECIMAL_INTEGER
 from tessera.operators.text import clean_word_list
 
 
+def _empty_files(batches):
+    """List the zero-length, non-hidden files under each folder (runs on an executor)."""
+    import pandas as pd
+    import pyarrow.fs as pafs
+
+    for pdf in batches:
+        names = []
+        for folder in pdf["folder"]:
+            if folder.startswith("file:"):
+                fs, root = pafs.LocalFileSystem(), "/" + folder[len("file:"):].lstrip("/")
+            elif "://" in folder:
+                fs, root = pafs.FileSystem.from_uri(folder)
+            else:
+                fs, root = pafs.LocalFileSystem(), folder
+            for info in fs.get_file_info(pafs.FileSelector(root, recursive=True)):
+                parts = info.path[len(root):].strip("/").split("/")
+                hidden = any(part.startswith(("_", ".")) for part in parts)
+                if info.type == pafs.FileType.File and info.size == 0 and not hidden:
+                    names.append(info.base_name)
+        yield pd.DataFrame({"file_name": pd.Series(names, dtype=object), "text": ""})
+
+
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of text files, one document per file.
 
@@ -23,35 +43,19 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     name up to its first dot, so ``123.txt.bak`` and ``123.TXT`` both give
     ``123``.  Files are read whole and packed into tasks by size.
 
-    Spark's file scans skip zero-length files, so empty files are found as
-    the files the folder listing holds but the scan did not return; each
-    gives a row with empty text.  The listing is the one Spark's file index
-    already keeps for planning.
+    Spark's file scans skip zero-length files, so an executor task lists the
+    folder for them (no listing passes through the driver); each gives a
+    row with empty text.
     """
     raw = spark.read.format("binaryFile").load(path)
-    read = raw.select(_same_uri(F.col("_metadata.file_path")).alias("uri"),
-                      F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+    read = raw.select(F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
                       F.decode(F.col("content"), "UTF-8").alias("text"))
-    listed = spark.createDataFrame(
-        [(_same_uri_text(u), unquote(u.rsplit("/", 1)[-1])) for u in raw.inputFiles()],
-        "uri string, file_name string")
-    empty = listed.join(read.select("uri"), "uri", "left_anti").withColumn("text", F.lit(""))
+    empty = spark.createDataFrame([(path,)], "folder string").mapInPandas(
+        _empty_files, "file_name string, text string")
     files = read.unionByName(empty)
     return files.select(F.substring_index(F.col("file_name"), ".", 1).alias("doc"), "file_name", "text")
 
 
-_EMPTY_AUTHORITY = "^([A-Za-z][A-Za-z0-9+.-]*):///"
-
-
-def _same_uri(c):
-    """``scheme:///path`` and ``scheme:/path`` name the same file."""
-    return F.regexp_replace(c, _EMPTY_AUTHORITY, "$1:/")
-
-
-def _same_uri_text(u: str) -> str:
-    return re.sub(_EMPTY_AUTHORITY, r"\1:/", u)
-
-
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     """A one-word-per-line file as a set of trimmed words ``(word)``.
 
