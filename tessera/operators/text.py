@@ -8,7 +8,7 @@ jobs can key documents by a numeric id or by file name.
 Scale notes
 -----------
 * Tokenizing, stop-word removal, lower-casing and stemming are narrow: no
-  shuffle.  The stop list is broadcast after its size is checked.  Stemming
+  shuffle.  The planner broadcasts the stop list by its size.  Stemming
   runs in an Arrow-batched pandas UDF that memoizes per worker.
 * Counts aggregate partially before the shuffle, so a term that holds a large
   share of all tokens costs one row per task in the exchange.
@@ -29,7 +29,6 @@ from tessera.functions.text import (
     stem_column,
     whitespace_words,
 )
-from tessera.operators.common import broadcast_if_small
 
 
 # ---------------------------------------------------------------- positions
@@ -87,8 +86,13 @@ def clean_word_list(lines: DataFrame, line_col: str = "line", word_col: str = "w
 
 def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, token_col: str = "token",
                      stop_col: str = "word") -> DataFrame:
-    """Drop tokens exactly equal (case-sensitive) to a stop word."""
-    stop = broadcast_if_small(stopwords.select(F.col(stop_col).alias("_stop")).distinct())
+    """Drop tokens exactly equal (case-sensitive) to a stop word.
+
+    The stop list is left to the planner, which broadcasts it when its
+    estimated size (and, with adaptive execution, its measured size) is under
+    the broadcast threshold; no separate counting job is run.
+    """
+    stop = stopwords.select(F.col(stop_col).alias("_stop")).distinct()
     return tokens.join(stop, tokens[token_col] == stop["_stop"], "left_anti")
 
 
@@ -293,8 +297,12 @@ def cooccurrence_stripes(lines: DataFrame, window: int = 2,
 
 def keep_vocabulary(pairs: DataFrame, vocabulary: DataFrame, cols: Sequence[str] = ("word", "neighbor"),
                     vocab_col: str = "word") -> DataFrame:
-    """Keep rows whose every column in ``cols`` is a vocabulary word (semi joins)."""
-    vocab = broadcast_if_small(vocabulary.select(F.col(vocab_col).alias("_v")).distinct())
+    """Keep rows whose every column in ``cols`` is a vocabulary word (semi joins).
+
+    The planner broadcasts the vocabulary when its size is under the
+    broadcast threshold.
+    """
+    vocab = vocabulary.select(F.col(vocab_col).alias("_v")).distinct()
     out = pairs
     for c in cols:
         out = out.join(vocab, out[c] == vocab["_v"], "left_semi")
