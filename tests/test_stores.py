@@ -59,3 +59,15 @@ def test_range_predicates_cover_every_row_once(spark, folder):
     parts = [rows.where(p) for p in preds]
     total = sum(p.count() for p in parts)
     assert total == rows.count()
+
+
+def test_tsv_round_trip_keeps_awkward_words(spark):
+    from tessera.plans.corpus import POSTING_SCHEMA
+    from tessera.sources.corpus import read_tsv, write_tsv
+    # Made-up words with characters a CSV reader might treat specially.
+    words = ['"quoted"', "#hash", "back\\slash", "a,b", "it's", "nbsp word", "😀", "\\N", "''", '"']
+    rows = [(1, 0, i, w) for i, w in enumerate(words)]
+    df = spark.createDataFrame(rows, POSTING_SCHEMA)
+    path = new_output_dir(spark, "tsv-test")
+    write_tsv(df, path)
+    assert sorted(tuple(r) for r in read_tsv(spark, path, POSTING_SCHEMA).collect()) == sorted(rows)
