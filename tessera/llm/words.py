@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U64 = np.uint64
 BYTE_BASE = 0x9E3779B97F4A7C15
@@ -89,13 +90,29 @@ def hash_words(texts: pa.Array | pa.ChunkedArray, fold: bool = False) -> Words:
     return Words(mix(hashes), begin, end, np.searchsorted(begin, offsets), data)
 
 
-def hash_windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first words of all windows of ``width`` words inside one text."""
+def hash_windows(words: Words, width: int, short: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first words of all windows of ``width`` words inside one text.
+
+    With ``short``, all words of a text that has fewer are one window.
+    """
     n = len(words.hash)
-    last = np.repeat(words.first[1:], np.diff(words.first)) - width
-    starts = np.flatnonzero(np.arange(n) <= last)
+    size = np.minimum(np.diff(words.first), width) if short else width
+    room = np.repeat(words.first[1:] - size, np.diff(words.first))
+    starts = np.flatnonzero(np.arange(n) <= room)
     if not len(starts):
         return np.zeros(0, dtype=U64), starts
+    ends = starts + (np.repeat(size, np.diff(words.first))[starts] if short else width)
     sums = range_sums(words.hash * powers(WORD_BASE, n))
     inverse = powers(pow(WORD_BASE, -1, 1 << 64), n)
-    return mix((sums[starts + width] - sums[starts]) * inverse[starts]), starts
+    return mix((sums[ends] - sums[starts]) * inverse[starts]), starts
+
+
+def slices(table: pa.Table | pa.RecordBatch, column: str, limit: int = 8 << 20):
+    """Cut a table into runs of rows of about ``limit`` bytes in ``column``; a longer text is a run of its own."""
+    size = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(table[column]), 0)))
+    row = 0
+    while row < len(size):
+        done = size[row - 1] if row else 0
+        end = max(row + 1, int(np.searchsorted(size, done + limit, "right")))
+        yield table.slice(row, end - row)
+        row = end
