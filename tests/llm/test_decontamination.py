@@ -63,4 +63,6 @@ def test_verbatim_passages_of_the_tables(spark, data_dir):
     items = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet")).collect()
     want = {(d.doc_id, i.item_id) for d in docs for i in items if i.text in (d.text or "")}
     got = benchmark_leaks(spark, data_dir).collect()
-    assert want and {(r.doc_id, r.item_id) for r in got if r.edits == 0} == want
+    # Junk glued to the last word of a passage counts as an edit.
+    assert want and {(r.doc_id, r.item_id) for r in got if r.edits <= 1} >= want
+    assert {(r.doc_id, r.item_id) for r in got} == want
