@@ -32,9 +32,9 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     return (rows.withColumn(words, F.when(trimmed != "", F.split(trimmed, "[ \\x09-\\x0D]+")).otherwise(F.array().cast("array<string>")))
             .withColumn(hashes, F.when(F.size(words) > 0, F.transform(
                 F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0))), shingle)).otherwise(F.array().cast("array<bigint>")))
-            .withColumn(name, F.array_sort(F.array_distinct(F.filter(
-                F.concat(F.col(hashes), F.array_compact(F.array(F.array_min(hashes)))),
-                lambda h: (h < limit) | (h == F.array_min(hashes))))))
+            .withColumn(name, F.filter(hashes, lambda h: h < limit))
+            .withColumn(name, F.when(F.size(name) > 0, F.array_sort(F.array_distinct(name)))
+                        .otherwise(F.array_compact(F.array(F.array_min(hashes)))))
             .drop(words, hashes))
 
 
