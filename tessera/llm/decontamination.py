@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tessera.llm.words import hash_words, mix, slices
 from tessera.plans.tables import table
@@ -127,6 +128,16 @@ class Index:
         return [(row, self.ids[i], *map(int, m)) for (row, i), m in sorted(best.items())]
 
 
+def item_blocks(benchmark: DataFrame):
+    """Broadcast the items with a text in blocks of about ``BLOCK_BYTES``, one after the other."""
+    items = benchmark.select("item_id", "text").where("text is not null")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield items.sparkSession.sparkContext.broadcast(([r.item_id for r in rows], [r.text for r in rows]))
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, min_words: int = 8) -> DataFrame:
     """Benchmark items that occur in documents with at most ``max_edits`` word edits per item word.
 
@@ -137,17 +148,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: fl
     neither do items of fewer than ``min_words`` words, which are ordinary
     phrases.  Repeated rows give repeated matches.
     """
-    items = benchmark.select("item_id", "text").where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    types = [f.dataType.simpleString() for f in (docs.schema["doc_id"], items.schema["item_id"])]
-    out_schema = f"doc_id {types[0]}, item_id {types[1]}, edits long, first_word long, end_word long"
-    names = ["doc_id", "item_id", "edits", "first_word", "end_word"]
-
-    def search(block: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        held = docs.sparkSession.sparkContext.broadcast(([r.item_id for r in rows], [r.text for r in rows]))
+    types = [df.schema[c].dataType for df, c in ((docs, "doc_id"), (benchmark, "item_id"))]
+    schema = "doc_id {}, item_id {}, edits long, first_word long, end_word long".format(*(t.simpleString() for t in types))
+    item_type = to_arrow_type(types[1])
 
+    def search(held) -> DataFrame:
         def run(batches):
             index = Index(*held.value, min_words)
             for batch in batches:
@@ -155,13 +160,28 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: fl
                     found = index.matches(part["text"], max_edits)
                     row, item, *rest = zip(*found) if found else [()] * 5
                     yield pa.RecordBatch.from_arrays(
-                        [part["doc_id"].take(pa.array(row, pa.int64())), pa.array(item, item_type), *(pa.array(x, pa.int64()) for x in rest)], names=names)
+                        [part["doc_id"].take(pa.array(row, pa.int64())), pa.array(item, item_type), *(pa.array(x, pa.int64()) for x in rest)],
+                        names=["doc_id", "item_id", "edits", "first_word", "end_word"])
+
+        return docs.select("doc_id", "text").mapInArrow(run, schema)
+
+    return reduce(DataFrame.unionAll, map(search, item_blocks(benchmark)))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, min_words: int = 8) -> DataFrame:
+    """``docs`` without the rows in which ``find_benchmark_passages`` finds an item, without a shuffle."""
+    def keep(rows: DataFrame, held) -> DataFrame:
+        def run(batches):
+            index = Index(*held.value, min_words)
+            for batch in batches:
+                for part in slices(batch, "text"):
+                    clean = np.ones(len(part), dtype=bool)
+                    clean[[m[0] for m in index.matches(part["text"], max_edits)]] = False
+                    yield part.filter(pa.array(clean))
 
-        return docs.select("doc_id", "text").mapInArrow(run, out_schema)
+        return rows.mapInArrow(run, rows.schema)
 
-    from pyspark.sql.pandas.types import to_arrow_type
-    item_type = to_arrow_type(items.schema["item_id"].dataType)
-    return reduce(DataFrame.unionAll, map(search, range(blocks)))
+    return reduce(keep, item_blocks(benchmark), docs)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

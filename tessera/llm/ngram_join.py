@@ -26,12 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.shared_items import ITEM_SCHEMA, count_groups, deal, pack_items, unpack_replies
+from tessera.llm.shared_items import ITEM_SCHEMA, count_groups, deal, pack_items, shorten, unpack_replies
 from tessera.llm.store import stored
 from tessera.llm.words import hash_windows, hash_words, mix, slices
 from tessera.plans.tables import table
 
 
+# Bytes of an n-gram's hash that take part in counting how common it is; sets keep whole hashes.
+COUNTED_BYTES = 4
+
+
 def shingle_sets(texts, width: int) -> list[np.ndarray]:
     """The sorted distinct n-gram hashes of each text."""
     words = hash_words(texts, fold=True)
@@ -63,11 +67,12 @@ def prefixes(docs: DataFrame, chosen: DataFrame, bits: int, width: int, percent:
     documents with such an n-gram in their prefix; the others link with nothing.
     """
     def items(group: pa.Table) -> pa.Table:
-        return pack_items(group["part"][0].as_py(), np.unique(np.concatenate(shingle_sets(group["text"], width))), bits)
+        hashes = np.concatenate(shingle_sets(group["text"], width))
+        return pack_items(group["part"][0].as_py(), np.unique(shorten(hashes, bits, COUNTED_BYTES)), bits, COUNTED_BYTES)
 
     def order(group: pa.Table, answers: pa.Table) -> pa.Table:
         sets = shingle_sets(group["text"], width)
-        known, here = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
+        known, here = np.unique(shorten(np.concatenate([np.zeros(0, np.uint64), *sets]), bits, COUNTED_BYTES), return_counts=True)
         replies = answers.filter(answers["range"].is_valid())
         seen = unpack_replies(replies)
         # Zero marks n-grams of one document only.
@@ -78,7 +83,7 @@ def prefixes(docs: DataFrame, chosen: DataFrame, bits: int, width: int, percent:
             if doc_id not in wanted or not len(own):
                 continue
             wanted.discard(doc_id)
-            rare = rarity[np.searchsorted(known, own)]
+            rare = rarity[np.searchsorted(known, shorten(own, bits, COUNTED_BYTES))]
             length = len(own) - math.ceil(percent * len(own) / 100) + 1
             first = np.lexsort((own, rare))[:length]
             skip = int((rare[first] == 0).sum())
@@ -93,7 +98,7 @@ def prefixes(docs: DataFrame, chosen: DataFrame, bits: int, width: int, percent:
                          pa.array(out["items"], pa.binary())], names=list(out))
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    replies = count_groups(docs.groupBy("part").applyInArrow(items, ITEM_SCHEMA), bits)
+    replies = count_groups(docs.groupBy("part").applyInArrow(items, ITEM_SCHEMA), bits, COUNTED_BYTES)
     answers = replies.unionByName(chosen.select("part", "doc_id"), allowMissingColumns=True)
     return docs.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
         order, f"id {doc_type}, size long, prefix array<struct<token: long, place: long>>, items binary")

@@ -36,16 +36,26 @@ def deal(docs: DataFrame, *keys: str) -> tuple[DataFrame, int]:
     return docs.withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(parts))), bits
 
 
-def pack_items(part: int, items: np.ndarray, bits: int) -> pa.Table:
+def shorten(hashes: np.ndarray, bits: int, width: int) -> np.ndarray:
+    """Clear what follows the range and the next ``width`` bytes of each hash.
+
+    Enough for estimates: hashes of one range collide equally rarely whatever
+    the size of the corpus.
+    """
+    return hashes >> np.uint64(64 - bits - 8 * width) << np.uint64(64 - bits - 8 * width)
+
+
+def pack_items(part: int, items: np.ndarray, bits: int, width: int | None = None) -> pa.Table:
     """One row per hash range; ``items`` are sorted and distinct.
 
     The range holds the leading bits of its hashes, so only the other bytes
-    are written, one byte place after the other, which compresses better.
+    are written (all, or ``width`` of hashes shortened to that), one byte
+    place after the other, which compresses better.
     """
-    width = math.ceil((64 - bits) / 8)
+    width = width or math.ceil((64 - bits) / 8)
     ranges = (items >> np.uint64(64 - bits)).astype(np.int64)
     cuts = np.flatnonzero(np.diff(ranges, prepend=-1))
-    places = items.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+    places = (items << np.uint64(bits) >> np.uint64(64 - 8 * width)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
     blobs = [places[a:b].T.tobytes() for a, b in zip(cuts, [*cuts[1:], len(items)])]
     return pa.table([pa.array([part] * len(cuts), pa.int64()), pa.array(ranges[cuts], pa.int32()),
                      pa.array(blobs, pa.binary())], names=["part", "range", "items"])
@@ -59,9 +69,9 @@ def _places(blob: bytes, width: int) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def count_groups(items: DataFrame, bits: int) -> DataFrame:
+def count_groups(items: DataFrame, bits: int, width: int | None = None) -> DataFrame:
     """Answer every row of packed ``items`` with the number of groups that hold each hash."""
-    width = math.ceil((64 - bits) / 8)
+    width = width or math.ceil((64 - bits) / 8)
 
     def answer(table: pa.Table) -> pa.Table:
         held = [_places(x.as_py(), width) for x in table["items"]]

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import types
 import sys
+import types
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,13 @@ def filesystem(path: str):
     return fs.FileSystem.from_uri(path)
 
 
+def output_stream(path: str):
+    """Open a new file for writing, with the folders above it."""
+    store, inner = filesystem(path)
+    store.create_dir(inner.rpartition("/")[0], recursive=True)
+    return store.open_output_stream(inner)
+
+
 def worker_cache(name: str) -> dict:
     """A dictionary that lives as long as the Python worker.
 

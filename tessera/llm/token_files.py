@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.store import filesystem, new_folder
+from tessera.llm.store import filesystem, new_folder, output_stream
 from tessera.llm.tokens import Encoder, tokenizer_file
 from tessera.llm.words import slices
 from tessera.plans.tables import table
@@ -150,7 +150,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str) -> None:
 
     def encode(batches):
         """A file for each run of rows of one range; retried tasks write new files, and the index names the right ones."""
-        store = out = part = None
+        out = part = None
         ids, docs_, size = [], [], 0
 
         def flush():
@@ -175,8 +175,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str) -> None:
                         out.close()
                     part, block, at = own, 0, 0
                     path = f"{folder}/docs-{own:06d}-{doc_id + (1 << 63):020d}-{uuid.uuid4().hex}.ids"
-                    store, inner = filesystem(path)
-                    out = store.open_output_stream(inner)
+                    out = output_stream(path)
                 ids.append(values(blob))
                 docs_.append(doc_id)
                 size += len(ids[-1])

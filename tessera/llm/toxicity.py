@@ -147,18 +147,20 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_class: int, max_char
     return [r.text for r in rows], [r.toxic for r in rows]
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1000, max_chars: int = 20_000) -> DataFrame:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1000, max_chars: int = 20_000) -> Model:
+    """Learn from a bounded sample (see ``training_sample``); without both classes every score stays below 0.5."""
+    texts, classes = training_sample(docs, labels, per_class, max_chars)
+    return train(texts, classes) if len(set(classes)) == 2 else Model(np.zeros(BUCKETS, np.float32), -1.0)
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from ``labels (doc_id, toxic)`` and score every row of ``docs (doc_id, text)``.
 
-    Only texts are inputs of a score.  Training uses a bounded sample (see
-    ``training_sample``); scoring covers all rows and whole texts.  Returns
+    Only texts are inputs of a score, and whole texts are scored.  Returns
     ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5
-    on) per input row.  Texts without words score 0; without a labelled
-    example of both classes every score stays below 0.5.
+    on) per input row.  Texts without words score 0.
     """
-    texts, classes = training_sample(docs, labels, per_class, max_chars)
-    model = train(texts, classes) if len(set(classes)) == 2 else Model(np.zeros(BUCKETS, np.float32), -1.0)
-    held = docs.sparkSession.sparkContext.broadcast((model.weights, model.offset))
+    held = docs.sparkSession.sparkContext.broadcast(tuple(fit(docs, labels)))
     doc_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
@@ -172,6 +174,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1000, ma
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``score_toxicity`` predicts to be toxic, in one pass and without a shuffle."""
+    held = docs.sparkSession.sparkContext.broadcast(tuple(fit(docs, labels)))
+
+    def run(batches):
+        fitted = Model(*held.value)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(scores(fitted, part["text"]) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and decision for every document, learnt from the labels of the folder."""
     return score_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
