@@ -22,9 +22,9 @@ KEEPS_SPACE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 DROPS_SPACE = re.compile(f"[^{SPACE}]+")
 END = 2
 # Pieces remembered by a worker; beyond that it starts afresh, which costs time but changes nothing.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 # New pieces tokenized as one text; the tokenizer slows down on longer ones.
-RUN = 300
+RUN = 100
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -59,50 +59,55 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Tokenize new pieces, in runs joined by a mark with an id of its own, and remember their ids."""
+    def _tokenize(self, pieces: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The pieces in the order of their ids, all ids in a row, and the number of ids of each piece.
+
+        Pieces go through the tokenizer in runs, joined by a mark with an id of its own.
+        """
         mark = self.mark.strip(" ")
         plain = [p for p in pieces if mark not in p and not p.isspace()]
+        odd = [p for p in pieces if mark in p or p.isspace()]
         end = self._ids(mark)
         runs = [self.mark.join(plain[i:i + RUN]) for i in range(0, len(plain), RUN)]
         found = self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(chain(x.ids, end) for x in found), np.uint32)
         cuts = np.flatnonzero(ids == end[0])
-        parts = [np.delete(ids, cuts)]
-        sizes = [np.diff(cuts, prepend=-1) - 1]
-        odd = [p for p in pieces if mark in p or p.isspace()]
-        for piece in odd:
-            own = self._ids(piece)
-            parts.append(np.array(own, dtype=np.uint32))
-            sizes.append([len(own)])
-        known, first = self.held["known"], len(self.held["known"])
-        known.update(zip(chain(plain, odd), range(first, first + len(pieces))))
-        self.held["flat"].append(np.concatenate(parts))
-        self.held["sizes"].append(np.concatenate(sizes).astype(np.int64))
+        rest = [self._ids(p) for p in odd]
+        return (plain + odd, np.concatenate((np.delete(ids, cuts), np.fromiter(chain.from_iterable(rest), np.uint32))),
+                np.concatenate((np.diff(cuts, prepend=-1) - 1, np.fromiter(map(len, rest), np.int64))))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the ends of the texts in them, from 0."""
+        held = self.held
+        if len(held.get("known", ())) > REMEMBERED or "known" not in held:
+            held.update(known={}, flat=np.zeros(0, np.uint32), sizes=np.zeros(0, np.int64))
+        known, flat, sizes = held["known"], held["flat"], held["sizes"]
         texts = [t or "" for t in texts]
         whole = [self.pattern is None or any(s in t for s in self.special) for t in texts]
-        if len(self.held.get("known", ())) > REMEMBERED or "known" not in self.held:
-            self.held.update(known={}, flat=[np.zeros(0, np.uint32)], sizes=[np.zeros(0, np.int64)])
         pieces = [[] if w else self.pattern.findall(t) for t, w in zip(texts, whole)]
-        known = self.held["known"]
-        number = [len(p) for p in pieces]
+        number = np.cumsum([0, *map(len, pieces)])
         every = list(chain.from_iterable(pieces))
         codes = np.fromiter(map(known.get, every, repeat(-1)), np.int64, len(every))
         missing = np.flatnonzero(codes < 0)
         if len(missing):
             unknown = [every[i] for i in missing.tolist()]
-            self._learn(list(dict.fromkeys(unknown)))
-            codes[missing] = np.fromiter(map(known.__getitem__, unknown), np.int64, len(unknown))
-            for k in ("flat", "sizes"):
-                self.held[k] = [np.concatenate(self.held[k])]
-        flat, sizes = self.held["flat"][0], self.held["sizes"][0]
-        begin = (np.cumsum(sizes) - sizes)[codes]
-        size = sizes[codes]
-        cuts = np.concatenate(([0], np.cumsum(size)))
-        ids = flat[np.repeat(begin - cuts[:-1], size) + np.arange(cuts[-1])]
-        ends = cuts[np.concatenate(([0], np.cumsum(number)))]
+            fresh, ids, lengths = self._tokenize(list(dict.fromkeys(unknown)))
+            place = dict(zip(fresh, range(len(fresh))))
+            own = np.fromiter(map(place.__getitem__, unknown), np.int64, len(unknown))
+            codes[missing] = len(sizes) + own
+            # Most new pieces never come again; those that already did are worth remembering.
+            again = np.flatnonzero(np.bincount(own, minlength=len(fresh)) > 1)
+            known.update(zip((fresh[i] for i in again.tolist()), range(len(sizes), len(sizes) + len(again))))
+            held["flat"] = np.concatenate((flat, _gather(ids, lengths, again)))
+            held["sizes"] = np.concatenate((sizes, lengths[again]))
+            flat, sizes = np.concatenate((flat, ids)), np.concatenate((sizes, lengths))
+        ids = _gather(flat, sizes, codes)
+        ends = np.concatenate(([0], np.cumsum(sizes[codes])))[number]
         parts = [np.append(self._ids(t) if w else ids[a:b], END).astype(np.uint32) for t, w, a, b in zip(texts, whole, ends, ends[1:])]
         return np.concatenate([np.zeros(0, np.uint32), *parts]), np.cumsum([0, *map(len, parts)])
+
+
+def _gather(flat: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The ids of the pieces with these codes, in a row."""
+    begin, size = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+    return flat[np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())]
