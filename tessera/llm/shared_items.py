@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 RANGE_ITEMS = 1 << 20
 ITEM_SCHEMA = "part long, range int, items binary"
 REPLY_SCHEMA = "part long, range int, seen binary"

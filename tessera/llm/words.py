@@ -107,7 +107,7 @@ def hash_windows(words: Words, width: int, short: bool = False) -> tuple[np.ndar
     return mix((sums[ends] - sums[starts]) * inverse[starts]), starts
 
 
-def slices(table: pa.Table | pa.RecordBatch, column: str, limit: int = 8 << 20):
+def slices(table: pa.Table | pa.RecordBatch, column: str, limit: int = 2 << 20):
     """Cut a table into runs of rows of about ``limit`` bytes in ``column``; a longer text is a run of its own."""
     size = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(table[column]), 0)))
     row = 0
