@@ -22,7 +22,7 @@ KEEPS_SPACE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 DROPS_SPACE = re.compile(f"[^{SPACE}]+")
 END = 2
 # Pieces remembered by a worker; beyond that it starts afresh, which costs time but changes nothing.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 # New pieces tokenized as one text; the tokenizer slows down on longer ones.
 RUN = 100
 

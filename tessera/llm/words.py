@@ -116,3 +116,4 @@ def slices(table: pa.Table | pa.RecordBatch, column: str, limit: int = 2 << 20):
         end = max(row + 1, int(np.searchsorted(size, done + limit, "right")))
         yield table.slice(row, end - row)
         row = end
+    pa.default_memory_pool().release_unused()
