@@ -50,7 +50,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tessera.operators.common import BROADCAST_MAX_ROWS, epoch_if_null
+from tessera.operators.common import BROADCAST_MAX_ROWS, EPOCH, epoch_if_null
+from tessera.session import written
 
 KEY = ("sid", "course")
 ROSTER_COLUMNS = ["sid", "course", "grade", "ts"]
@@ -167,8 +168,8 @@ def apply_ops(table: DataFrame, ops: DataFrame, set_mode: str = "upsert") -> Dat
     if set_mode != "insert_only":
         raise ValueError(f"unknown set_mode {set_mode!r}")
     muts = mutations(ops).select(*KEY, "op_id", "op", "grade", "ts")
-    last_del = (muts.where(F.col("op") == "DELETE").groupBy(*KEY)
-                .agg(F.max(replay_order()).alias("d")))
+    # Written first, so that a key with very many SETs joins in several tasks.
+    last_del = written(muts.where(F.col("op") == "DELETE").groupBy(*KEY).agg(F.max(replay_order()).alias("d")), "last_deletes")
     sets = muts.where(F.col("op") == "SET").join(last_del, list(KEY), "left")
     sets = sets.where(F.col("d").isNull() | (replay_order() > F.col("d")))
     first_set = (sets.groupBy(*KEY).agg(F.min(replay_order(F.col("ts").alias("raw_ts"))).alias("s"))
@@ -395,9 +396,9 @@ def answer_reads_insert_only(table: DataFrame, ops: DataFrame) -> DataFrame:
 _FOLD_INPUT = ["sid", "course", "_seg", "_kind", "op_id", "_ots", "op", "grade", "ts"]
 FOLD_OUTPUT = StructType([
     StructField("_rec", StringType()), StructField("sid", StringType()), StructField("course", StringType()),
-    StructField("op", StringType()), StructField("grade", StringType()), StructField("ts", TimestampNTZType()),
+    StructField("op", StringType()), StructField("grade", StringType()), StructField("ts", LongType()),
     StructField("op_id", LongType()), StructField("present", BooleanType()),
-    StructField("last_op_id", LongType()), StructField("last_ots", TimestampNTZType()),
+    StructField("last_op_id", LongType()), StructField("last_ots", LongType()),
     StructField("last_op", StringType()), StructField("last_grade", StringType()),
 ])
 
@@ -430,11 +431,10 @@ def _lww_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seg = pdf["_seg"].to_numpy(object)
         kind = pdf["_kind"].to_numpy()
         op_id = pdf["op_id"].to_numpy()
-        ots_raw = pdf["_ots"].to_numpy(object)
-        ots = pdf["_ots"].to_numpy("datetime64[ns]").view("int64")
+        ots = pdf["_ots"].to_numpy()
         op = pdf["op"].to_numpy(object)
         grade = pdf["grade"].to_numpy(object)
-        ts = pdf["ts"].to_numpy(object)
+        ts = pdf["ts"].astype("Int64").to_numpy(object, na_value=None)
         for i in range(len(pdf)):
             key = (sid[i], course[i], seg[i])
             if key != cur:
@@ -443,7 +443,7 @@ def _lww_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 present = False
                 s_grade = s_ts = None
                 s_ord = 0
-            last = (int(op_id[i]), ots_raw[i], op[i], grade[i])
+            last = (int(op_id[i]), int(ots[i]), op[i], grade[i])
             if kind[i] == 0:
                 present, s_grade, s_ts, s_ord = True, grade[i], ts[i], ots[i]
                 continue
@@ -466,9 +466,7 @@ def _lww_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _fold_frame(rows: list[tuple]) -> pd.DataFrame:
     pdf = pd.DataFrame(rows, columns=[f.name for f in FOLD_OUTPUT.fields])
-    for c in ("ts", "last_ots"):
-        pdf[c] = pd.to_datetime(pdf[c])
-    for c in ("op_id", "last_op_id"):
+    for c in ("op_id", "last_op_id", "ts", "last_ots"):
         pdf[c] = pdf[c].astype("Int64")
     pdf["present"] = pdf["present"].astype("boolean")
     return pdf
@@ -543,7 +541,11 @@ def ordered_replay(table: DataFrame, ops: DataFrame, hot_key_ops: int = HOT_KEY_
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = (rows.select(*_FOLD_INPUT).repartition(parts, *KEY, "_seg")
                .sortWithinPartitions(*KEY, "_seg", "_kind", "op_id", *_within_bucket()))
-    return ordered.mapInPandas(_lww_fold, FOLD_OUTPUT)
+    # Times travel as microseconds: pandas cannot hold dates as far as 9999-12-31.
+    epoch = F.lit(EPOCH).cast("timestamp_ntz")
+    numbers = {c: F.timestamp_diff("MICROSECOND", epoch, F.col(c)) for c in ("ts", "_ots")}
+    fold = ordered.withColumns(numbers).mapInPandas(_lww_fold, FOLD_OUTPUT)
+    return fold.withColumns({c: F.timestamp_add("MICROSECOND", F.col(c), epoch) for c in ("ts", "last_ots")})
 
 
 def lww_final_rows(fold: DataFrame) -> DataFrame:

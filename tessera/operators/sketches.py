@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 def approx_distinct(df: DataFrame, keys, value: str, name: str, lg_k: int = 14) -> DataFrame:
     """Estimated number of distinct ``value`` per group of ``keys``, as ``name`` (double)."""
-    sketch = F.hll_sketch_agg(value, lg_k)
+    # Sketches skip empty strings, so they take a hash of the value.
+    sketch = F.hll_sketch_agg(F.when(F.col(value).isNotNull(), F.xxhash64(value)), lg_k)
     return df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tessera.operators import text as T
 from tessera.plans.tables import spread, table
-from tessera.session import new_output_dir
+from tessera.session import new_output_dir, written
 from tessera.sources import corpus as io
 
 POSTING_SCHEMA = StructType([
@@ -49,10 +49,12 @@ def analysed_terms(spark: SparkSession, data_dir: str, doc_col: str = "doc_id",
 def positional_index_from_folder(spark: SparkSession, corpus_dir: str, out_dir: str) -> DataFrame:
     """Index a folder of text files and write ``pos<TAB>(doc_id, word)`` lines.
 
-    The document id is the numeric file name up to its first dot.  Returns
+    The document id is the numeric file name up to its first dot; files with
+    other names are skipped.  Returns
     ``(doc_id, line_no, pos, word)``, read back from the table it wrote.
     """
-    docs = io.read_corpus(spark, corpus_dir).select(F.col("doc").cast("bigint").alias("doc_id"), "text")
+    docs = io.read_corpus(spark, corpus_dir).select(F.col("doc").try_cast("bigint").alias("doc_id"), "text")
+    docs = docs.where(F.col("doc_id").isNotNull())
     postings = T.positional_index(docs, scope="line")
     table_dir = os.path.join(out_dir, "postings_table")
     postings.write.parquet(table_dir)
@@ -86,14 +88,14 @@ def postings_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_word_from_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest word per position from earlier index output; writes ``pos<TAB>(doc_id, word)``.
 
-    Ties within the newest document go to the smallest word.  The written
-    lines are read back, so the result is computed once.
+    Ties within the newest document go to the smallest word.  The result is
+    read from a table written beside the lines, so it is computed once and
+    keeps words that hold a line break.
     """
     postings = io.parse_postings(table(spark, data_dir, "posting_lines"))
-    latest = T.latest_word_by_position(postings, tie_cols=())
-    out = new_output_dir(spark, "latest_word")
-    io.write_lines(io.format_postings(latest), out)
-    return io.read_postings(spark, out).select("pos", "doc_id", "word")
+    latest = written(T.latest_word_by_position(postings, tie_cols=()), "latest_word_table")
+    io.write_lines(io.format_postings(latest), new_output_dir(spark, "latest_word"))
+    return latest.select("pos", "doc_id", "word")
 
 
 def tsv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,17 +223,14 @@ def tfidf_lowest_df_build(spark: SparkSession, data_dir: str, k: int = 100,
 def tfidf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF of every term in every file, N counted from the corpus.
 
-    Document frequency is derived from the term-frequency table (one row per
-    file and term), so the corpus is tokenized and stemmed once and both
-    sides of the join reuse the same shuffle.
+    Term frequencies are written first, so the corpus is tokenized and
+    stemmed once, and document frequencies are derived from them and written
+    too.  A term that is in every file then joins in many tasks.
     """
     docs = articles(spark, data_dir)
     n_docs = docs.count()
-    tf = T.term_frequency(analysed_terms(spark, data_dir, doc_col="file_name"), "file_name")
-    # Every row has tf >= 1, so this counts files.  Reading tf keeps the tf
-    # aggregation identical on both sides of the join, so its shuffle is
-    # reused instead of tokenizing the corpus a second time.
-    df = tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"))
+    tf = written(T.term_frequency(analysed_terms(spark, data_dir, doc_col="file_name"), "file_name"), "term_frequency")
+    df = written(tf.groupBy("term").agg(F.count("*").alias("df")), "document_frequency")
     return T.tf_idf(tf, df, n_docs).select("file_name", "term", "tf", "df", "score")
 
 

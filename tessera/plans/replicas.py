@@ -13,6 +13,8 @@ return the snapshot read back, so it is computed once.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -263,9 +265,13 @@ MERGE_SCRIPT = [("mongo", "sql"), ("sql", "hive"), ("hive", "mongo"),
                 ("sql", "mongo"), ("mongo", "hive"), ("hive", "sql")]
 
 
-def merge_into(tables: dict, logs: dict, target: str, source: str, merge_ts: str = MERGE_TS) -> None:
+def merge_into(tables: dict, logs: dict, target: str, source: str, merge_ts: str = MERGE_TS,
+               only_new: bool = False) -> None:
     """One pairwise merge with log propagation; updates ``tables`` and ``logs`` in place.
 
+    With ``only_new``, mutations that the target's log already holds are not
+    logged again, so repeated merges stop adding to it.
+
     The new roster and the extended log are checkpointed to the shared
     folder, which cuts the lineage that chained merges would otherwise grow.
     """
@@ -278,7 +284,13 @@ def merge_into(tables: dict, logs: dict, target: str, source: str, merge_ts: str
         fold = R.ordered_replay(table_, src).checkpoint()
         new_table = R.lww_final_rows(fold)
         records = R.merged_log(logs[target], table_, src, target, relog=relog, fold=fold)
-    logs[target] = logs[target].unionByName(records.select(*R.LOG_COLUMNS)).checkpoint()
+    records = records.select(*R.LOG_COLUMNS)
+    if only_new:
+        known, same = logs[target].alias("known"), ("op", *R.KEY, "grade", "ts")
+        records = records.alias("new").join(
+            known, reduce(and_, (F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in same)), "left_anti")
+        records = records.dropDuplicates(list(same))
+    logs[target] = logs[target].unionByName(records).checkpoint()
     tables[target] = new_table.checkpoint()
 
 
@@ -309,25 +321,32 @@ def replica_merge_sequence(spark: SparkSession, data_dir: str, script=tuple(MERG
     return _all_rosters(tables)
 
 
-def replica_convergence(spark: SparkSession, data_dir: str, max_rounds: int = 8) -> DataFrame:
-    """Repeat rounds of pairwise merges until no store's roster changes.
+def replica_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat rounds of pairwise merges until no store's roster or log changes.
 
-    A round merges every store from every other store.  Stops at a round
-    that changes nothing, or after ``max_rounds`` rounds.  Returns the
-    rosters with ``round`` (the rounds run) and ``converged``.  A fixed point
+    A round merges every store from every other store.  Logs take only
+    mutations they do not hold, so they stop growing; should the rosters then
+    return to an earlier round's without settling, the run ends unconverged.
+    Returns the rosters with ``round`` (the rounds run) and ``converged``.  A fixed point
     need not mean agreement: merges replay the source's log, so rows that
     were only ever in a starting roster never reach the other stores; use
     :func:`replica_divergence` to list the keys still in dispute.
     """
     tables, logs = _start(spark, data_dir)
-    converged = False
-    rounds = 0
-    while rounds < max_rounds and not converged:
-        before = dict(tables)
+    seen, rounds = [tables.copy()], 0
+    size = None
+    while True:
         for target, source in MERGE_SCRIPT:
-            merge_into(tables, logs, target, source)
+            merge_into(tables, logs, target, source, only_new=True)
         rounds += 1
-        converged = all(_same(before[s], tables[s]) for s in tables)
+        grown, size = size, {s: log.count() for s, log in logs.items()}
+        if grown != size:
+            seen = []  # with other logs, earlier rosters say nothing about what follows
+        again = [all(_same(old[s], tables[s]) for s in tables) for old in seen]
+        if any(again):
+            converged = again[-1]
+            break
+        seen.append(tables.copy())
     out = _all_rosters(tables)
     return out.withColumn("round", F.lit(rounds)).withColumn("converged", F.lit(converged))
 
@@ -340,14 +359,15 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
 
 # --------------------------------------------------------- store formats
 
-def partitioned_roster_write(spark: SparkSession, data_dir: str, replica: str = "hive") -> DataFrame:
+def partitioned_roster_write(spark: SparkSession, data_dir: str, replica: str = "hive",
+                             previous: str = "mongo") -> DataFrame:
     """Keep a roster as course-partitioned tab-separated text and read it back.
 
-    The store is written, then rewritten once with the same rows: the rewrite
-    finds no changed partition, replaces nothing and drops nothing.
+    The store first holds the roster of ``previous`` and is then brought to
+    that of ``replica``: changed courses are replaced, emptied ones dropped.
     """
     rows = roster_of(spark, data_dir, replica)
-    stored = PartitionedTable.create(rows, new_output_dir(spark, "partitioned_roster"), "roster")
+    stored = PartitionedTable.create(roster_of(spark, data_dir, previous), new_output_dir(spark, "partitioned_roster"), "roster")
     back = stored.read()
     changed, emptied = changed_partitions(back, rows)
     stored.rewrite(changed, [r["course"] for r in emptied.collect()])

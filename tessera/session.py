@@ -54,6 +54,17 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
 
 
+def written(df, name: str):
+    """Write ``df`` as Parquet to the shared folder and read it back.
+
+    A join of tables read from storage is one whose skewed keys adaptive
+    execution can split; a side that ends in an aggregation is not.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write to the shared folder and return it."""
     root = shared_dir(spark)

@@ -39,7 +39,7 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of text files, one document per file.
 
     Returns ``(doc, file_name, text)``: ``text`` is the whole file decoded as
-    UTF-8, line breaks and surrounding spaces included; ``doc`` is the file
+    UTF-8 (invalid bytes become U+FFFD), line breaks and surrounding spaces included; ``doc`` is the file
     name up to its first dot, so ``123.txt.bak`` and ``123.TXT`` both give
     ``123``.  Files are read whole and packed into tasks by size.
 
@@ -49,7 +49,7 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spark.read.format("binaryFile").load(path)
     read = raw.select(F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-                      F.decode(F.col("content"), "UTF-8").alias("text"))
+                      F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
     empty = spark.createDataFrame([(path,)], "folder string").mapInPandas(
         _empty_files, "file_name string, text string")
     files = read.unionByName(empty)

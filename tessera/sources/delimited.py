@@ -50,7 +50,7 @@ def parse_delimited(lines: DataFrame, schema: StructType = ENROLLMENT_SCHEMA, qu
     """
     line = F.regexp_replace(F.col(line_col), "\r$", "")
     keep = [c for c in lines.columns if c != line_col]
-    cleaned = lines.select(*keep, line.alias("_line")).where(F.trim(F.col("_line")) != "")
+    cleaned = lines.select(*keep, line.alias("_line")).where(F.col("_line").rlike(r"\S"))
     n = len(schema.fields)
     fields = (_fields_quoted if quoted else _fields_unquoted)(F.col("_line"), n)
     cols = []

@@ -86,17 +86,23 @@ def read_oplog(spark: SparkSession, path: str, replica: str) -> tuple[DataFrame,
     if not fs.exists(jvm_path):
         return parse_oplog_lines(spark.createDataFrame([], LINE_SCHEMA))
     raw = spark.read.text(path, wholetext=True)
-    lines = raw.select(F.lit(replica).alias("replica"),
-                       F.posexplode(F.split(F.col("value"), "\n", -1)).alias("line_no", "line"))
+    # What follows the last line break is no line; other blank lines are reported as skipped.
+    text = F.regexp_replace("value", r"\n\z", "")
+    lines = raw.where("value != ''").select(F.lit(replica).alias("replica"),
+                                            F.posexplode(F.split(text, "\n", -1)).alias("line_no", "line"))
     lines = lines.select("replica", (F.col("line_no") + 1).cast("bigint").alias("line_no"), "line")
-    return parse_oplog_lines(lines.where(F.col("line") != ""))
+    return parse_oplog_lines(lines)
 
 
 def _time_text(ts: Column) -> Column:
-    """ISO time with a six-digit fraction only when the microseconds are not zero."""
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(ts, "SSSSSS")
-    return F.when(ts.isNull(), F.lit("None")).when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
+    """ISO time with a six-digit fraction only when the microseconds are not zero.
+
+    The cast to text involves no time zone, so hours that a zone skips stay as they are.
+    """
+    text = F.translate(ts.cast("string"), " ", "T")
+    frac = F.rpad(F.substring_index(text, ".", -1), 6, "0")
+    return (F.when(ts.isNull(), F.lit("None")).when(~F.contains(text, F.lit(".")), text)
+            .otherwise(F.concat(F.substring_index(text, ".", 1), F.lit("."), frac)))
 
 
 def format_oplog_lines(ops: DataFrame) -> DataFrame:

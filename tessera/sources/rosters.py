@@ -17,11 +17,14 @@ from tessera.operators.replicas import ROSTER_SCHEMA
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # Marker for a null value in tab-separated text.
 NULL_TEXT = "\\N"
+# Marker for an empty value, which the reader would take for a null.
+EMPTY_TEXT = "\\E"
 
 
 def _tsv_options(writer_or_reader):
     return (writer_or_reader.option("sep", "\t").option("quote", "").option("escape", "")
-            .option("nullValue", NULL_TEXT).option("timestampNTZFormat", TIME_FORMAT)
+            .option("nullValue", NULL_TEXT).option("emptyValue", EMPTY_TEXT)
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("timestampNTZFormat", TIME_FORMAT)
             .option("header", "false"))
 
 
@@ -52,7 +55,9 @@ class PartitionedTable:
         data_fields = [f for f in self.schema.fields if f.name != self.by]
         file_schema = StructType(data_fields + [StructField(self.by, StringType())])
         df = _tsv_options(self.spark.read.schema(file_schema)).csv(self.path)
-        return df.select(*self.schema.fieldNames())
+        text = {f.name for f in data_fields if isinstance(f.dataType, StringType)}
+        return df.select(*(F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if c in text else c
+                           for c in self.schema.fieldNames()))
 
     def rewrite(self, changed_rows: DataFrame, emptied: Sequence[str] = ()) -> None:
         """Replace the partitions present in ``changed_rows``; drop ``emptied`` ones."""
@@ -63,8 +68,10 @@ class PartitionedTable:
             raise ValueError("partitions are only removed from a table this object created")
         jvm = self.spark._jvm
         fs = jvm.org.apache.hadoop.fs.Path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        # Folder names escape characters such as / and : in the value.
+        names = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
         for value in emptied:
-            part = jvm.org.apache.hadoop.fs.Path(self.path, f"{self.by}={value}")
+            part = jvm.org.apache.hadoop.fs.Path(self.path, names.getPartitionPathString(self.by, value))
             if fs.exists(part):
                 fs.delete(part, True)
 
@@ -74,7 +81,8 @@ class PartitionedTable:
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
         prefix = f"{self.by}="
-        return sorted(s.getPath().getName()[len(prefix):] for s in fs.listStatus(root)
+        names = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return sorted(names.unescapePathName(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(root)
                       if s.isDirectory() and s.getPath().getName().startswith(prefix))
 
 
@@ -109,7 +117,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return docs.select("sid", "course", "grade", epoch_if_null(F.col("timestamp")).alias("ts"))
 
 
-JDBC_COLUMN_TYPES = "sid VARCHAR(32), course VARCHAR(32), grade VARCHAR(8), ts TIMESTAMP"
+JDBC_COLUMN_TYPES = "sid TEXT, course TEXT, grade TEXT, ts TIMESTAMP"
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:

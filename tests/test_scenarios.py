@@ -1,91 +1,71 @@
-"""Three-store scenarios: each store runs its own commands, then pairwise
-merges with log propagation run in script order."""
+"""Three stores run random commands of their own and then merge in random
+pairs with log propagation; a sequential model runs the same script."""
 
 import datetime as dt
-import re
+import random
 
 import pytest
 
+import replica_model as model
 from tessera.operators import replicas as R
-from tessera.plans.replicas import merge_into
+from tessera.plans.replicas import MERGE_TS, STORE_POLICY, merge_into
+from tessera.session import ensure_checkpoint_dir
 
-LOG_SCHEMA = ("replica string, op_id long, op string, sid string, course string, grade string, "
-              "ts timestamp_ntz")
-COMMAND = re.compile(r"(\d+), (\w+)\.(SET|GET|DELETE)\(([^,]+), ([^,)]+)(?:, ([^)]+))?\)")
-MERGE = re.compile(r"(\w+)\.MERGE\((\w+)\)")
+STORES = ["hive", "mongo", "sql"]
+LOG_SCHEMA = "replica string, op_id long, op string, sid string, course string, grade string, ts timestamp_ntz"
 
-# Made-up command scripts: each store's own commands, then merges.
-CONFLICTING = """
-1, MONGO.SET(SID7001, CSE210, D)
-1, HIVE.SET(SID7002, CSE105, C)
-2, HIVE.GET(SID7002, CSE105)
-1, SQL.GET(SID7002, CSE105)
-2, MONGO.GET(SID7009, CSE210)
-2, SQL.GET(SID7050, CSE300)
-3, MONGO.SET(SID7001, CSE210, E)
-3, SQL.SET(SID7002, CSE105, E)
-HIVE.MERGE(SQL)
-SQL.MERGE(HIVE)
-SQL.MERGE(MONGO)
-MONGO.MERGE(HIVE)
-HIVE.MERGE(SQL)
-"""
 
-DISJOINT = """
-1, SQL.GET(SID7100, CSE101)
-1, HIVE.SET(SID7100, CSE101, B)
-2, HIVE.SET(SID7101, CSE102, F)
-1, MONGO.SET(SID7200, CSE201, A)
-2, MONGO.SET(SID7201, CSE202, D)
-3, MONGO.SET(SID7202, CSE203, C)
-2, SQL.SET(SID7300, CSE301, A)
-3, SQL.SET(SID7301, CSE302, E)
-HIVE.MERGE(SQL)
-SQL.MERGE(MONGO)
-MONGO.MERGE(HIVE)
-"""
+def random_script(seed):
+    """Made-up commands on a few keys, so that stores conflict, and pairs to merge."""
+    rnd = random.Random(seed)
+    ops, ids = [], dict.fromkeys(STORES, 0)
+    for second in range(45):
+        store = rnd.choice(STORES)
+        ids[store] += 1
+        op = rnd.choice(["SET", "SET", "SET", "DELETE", "GET"])
+        ops.append({"replica": store, "op_id": ids[store], "op": op, "sid": f"s{rnd.randrange(3)}", "course": f"c{rnd.randrange(2)}",
+                    "grade": rnd.choice("ABCDEF") if op == "SET" else None, "ts": dt.datetime(2025, 3, 1) + dt.timedelta(seconds=second)})
+    return ops, [rnd.sample(STORES, 2) for _ in range(4)]
 
 
-def run(spark, script):
-    base = dt.datetime(2025, 3, 1)
-    own, merges = [], []
-    for i, line in enumerate(l.strip() for l in script.strip().splitlines()):
-        m = COMMAND.fullmatch(line)
-        if m:
-            op_id, store, op, sid, course, grade = m.groups()
-            own.append((store.lower(), int(op_id), op, sid, course, grade, base + dt.timedelta(seconds=i)))
-        else:
-            target, source = MERGE.fullmatch(line).groups()
-            merges.append((target.lower(), source.lower()))
-    log = spark.createDataFrame(own, LOG_SCHEMA)
-    empty = spark.createDataFrame([], R.ROSTER_SCHEMA)
-    tables, logs, reads = {}, {}, {}
-    for store in ("hive", "mongo", "sql"):
-        ops = log.where(log.replica == store)
-        mode = "insert_only" if store == "hive" else "upsert"
-        tables[store] = R.apply_ops(empty, ops, mode)
-        logs[store] = ops.select(*R.LOG_COLUMNS)
-        answer = R.answer_reads_insert_only if store == "hive" else R.answer_reads
-        reads[store] = [r.grade for r in answer(empty, ops).orderBy("op_id").collect()]
+def expected(ops, merges):
+    logs = {s: [r for r in ops if r["replica"] == s] for s in STORES}
+    tables = {s: model.apply({}, logs[s], "insert_only" if s == "hive" else "upsert") for s in STORES}
     for target, source in merges:
-        merge_into(tables, logs, target, source)
-    final = {s: {(r.sid, r.course): r.grade for r in t.collect()} for s, t in tables.items()}
-    return final, reads
+        policy, relog = STORE_POLICY[target]
+        records = model.by_key([r for r in logs[source] if model.is_mutation(r)])
+        if policy == "source_wins":
+            tables[target] = model.source_wins(tables[target], logs[source], dt.datetime.fromisoformat(MERGE_TS))
+        else:
+            tables[target], applied = model.lww(tables[target], logs[source])
+            records = applied if relog == "applied" else records
+        base = max((r["op_id"] for r in logs[target]), default=0)
+        logs[target] = logs[target] + [{**r, "op_id": base + i} for rows in records.values() for i, r in enumerate(rows, 1)]
+    return tables
 
 
-@pytest.fixture(scope="module", autouse=True)
-def checkpoints(spark):
-    from tessera.session import ensure_checkpoint_dir
+@pytest.mark.parametrize("seed", [1, 2])
+def test_merges_follow_the_model(spark, seed):
     ensure_checkpoint_dir(spark)
+    ops, merges = random_script(seed)
+    log = spark.createDataFrame([tuple(r.values()) for r in ops], LOG_SCHEMA)
+    logs = {s: log.where(log.replica == s).select(*R.LOG_COLUMNS) for s in STORES}
+    tables = {s: R.apply_ops(spark.createDataFrame([], R.ROSTER_SCHEMA), logs[s], "insert_only" if s == "hive" else "upsert") for s in STORES}
+    for target, source in merges:
+        merge_into(tables, logs, target, source)
+    got = {s: {(r.sid, r.course): (r.grade, r.ts) for r in t.collect()} for s, t in tables.items()}
+    assert got == expected(ops, merges)
 
 
-def test_conflicting_writes_converge_on_the_newest(spark):
-    final, reads = run(spark, CONFLICTING)
-    want = {("SID7002", "CSE105"): "E", ("SID7001", "CSE210"): "E"}
-    assert final == {"hive": want, "sql": want, "mongo": want}
-    assert reads == {"hive": ["C"], "sql": [None, None], "mongo": [None]}
-
-
-def test_disjoint_writes_after_three_merges_are_not_converged(spark):
-    final, _ = run(spark, DISJOINT)
-    assert {s: len(k) for s, k in final.items()} == {"hive": 4, "sql": 5, "mongo": 7}
+def test_repeated_merges_stop_growing_the_logs(spark):
+    ensure_checkpoint_dir(spark)
+    ops, _ = random_script(3)
+    log = spark.createDataFrame([tuple(r.values()) for r in ops], LOG_SCHEMA)
+    logs = {s: log.where(log.replica == s).select(*R.LOG_COLUMNS) for s in STORES}
+    tables = {s: R.apply_ops(spark.createDataFrame([], R.ROSTER_SCHEMA), logs[s]) for s in STORES}
+    sizes = [None]
+    while len(sizes) < 8 and sizes[-1] not in sizes[:-1]:
+        for target, source in [("mongo", "sql"), ("sql", "hive"), ("hive", "sql")]:
+            merge_into(tables, logs, target, source, only_new=True)
+        sizes.append([logs[s].count() for s in STORES])
+    assert sizes[-1] == sizes[-2]
