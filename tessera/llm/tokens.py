@@ -1,8 +1,10 @@
-"""Token ids of whole texts, tokenizing each distinct piece once per worker.
+"""Token ids of whole texts, tokenizing each distinct word once per worker.
 
-Both families of tokenizers used here never let a token cross white space
-followed by a word, so a text is cut into such pieces, known pieces are looked
-up, and only new ones go through the tokenizer.
+Both families of tokenizers used here cut a text into words before they merge
+letters into tokens.  Words of ASCII, Latin and Cyrillic letters, digits and
+signs are cut here and go straight to the tokenizer's model; anything beside
+another character stays in one piece, up to the next white space, and goes
+through the whole tokenizer.  Known pieces are looked up.
 """
 
 from __future__ import annotations
@@ -13,14 +15,31 @@ import re
 from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
 
 from tessera.llm.store import worker_cache
 
 SPACE = "\t-\r \x85\xa0  -     　"
+# Letters with one lower-case form each, whatever stands beside them.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſЀ-ҁ"
+OTHER = f"[^{SPACE}!-~{LETTERS}]"
+SIGNS = r"[!-/:-@\[-`{-~]"
 # With byte-level tokens a word owns the space before it; other white space stands alone.
-KEEPS_SPACE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
-DROPS_SPACE = re.compile(f"[^{SPACE}]+")
+KEEPS_SPACE = re.compile(
+    f"'(?:[stmd]|re|ve|ll)(?!{OTHER})"
+    f"| ?(?:[{LETTERS}]++|[0-9]++|(?!'[a-z]{{1,2}}{OTHER}){SIGNS}++)(?!{OTHER})"
+    f"| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+# The words of a lower-casing tokenizer, which drops white space and takes digits one by one.
+LOWER_CASE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+DROPS_SPACE = re.compile(
+    f"'(?:[stmdSTMD]|[rR][eE]|[vV][eE]|[lL][lL])(?!{OTHER})"
+    f"|(?:[{LETTERS}]++|[0-9]|(?!'[A-Za-z]{{1,2}}{OTHER}){SIGNS}++)(?!{OTHER})"
+    f"|[^{SPACE}]+")
 END = 2
+WORD = re.compile(f" ?[!-~{LETTERS}]+")
+# Byte-level tokens spell a printable byte as its Latin-1 character, and the others from U+0100 on.
+# Line feeds stay: they part the words.
+BYTES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173]) if b != ord("\n")}
 # Pieces remembered by a worker; beyond that it starts afresh, which costs time but changes nothing.
 REMEMBERED = 150_000
 # New pieces tokenized as one text; the tokenizer slows down on longer ones.
@@ -45,9 +64,10 @@ class Encoder:
             told = json.loads(definition)
             steps = told["pre_tokenizer"] or {}
             first = (steps.get("pretokenizers") or [steps])[0]
+            lowers = "Lowercase" in [n["type"] for n in (told["normalizer"] or {}).get("normalizers", [])]
             if first.get("type") == "ByteLevel" and first.get("use_regex") and not told["normalizer"]:
                 pattern, mark = KEEPS_SPACE, "\n"
-            elif first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert"):
+            elif first.get("pattern") == {"Regex": LOWER_CASE_WORDS} and first["behavior"] == "Removed" and lowers:
                 pattern, mark = DROPS_SPACE, " \x01 "
             else:
                 pattern, mark = None, ""
@@ -62,19 +82,28 @@ class Encoder:
     def _tokenize(self, pieces: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The pieces in the order of their ids, all ids in a row, and the number of ids of each piece.
 
-        Pieces go through the tokenizer in runs, joined by a mark with an id of its own.
+        Words go to the model.  Other pieces go through the tokenizer in runs, joined by a mark with an id of its own.
         """
+        words, others = [], []
+        for piece in pieces:
+            (words if WORD.fullmatch(piece) else others).append(piece)
+        spelled = "\n".join(words)
+        spelled = (spelled.lower() if self.pattern is DROPS_SPACE else spelled).encode().decode("latin-1").translate(BYTES)
+        tokens = list(map(self.tokenizer.model.tokenize, spelled.split("\n") if words else []))
         mark = self.mark.strip(" ")
-        plain = [p for p in pieces if mark not in p and not p.isspace()]
-        odd = [p for p in pieces if mark in p or p.isspace()]
+        plain = [p for p in others if mark not in p and not p.isspace()]
+        odd = [p for p in others if mark in p or p.isspace()]
         end = self._ids(mark)
         runs = [self.mark.join(plain[i:i + RUN]) for i in range(0, len(plain), RUN)]
         found = self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(chain(x.ids, end) for x in found), np.uint32)
         cuts = np.flatnonzero(ids == end[0])
         rest = [self._ids(p) for p in odd]
-        return (plain + odd, np.concatenate((np.delete(ids, cuts), np.fromiter(chain.from_iterable(rest), np.uint32))),
-                np.concatenate((np.diff(cuts, prepend=-1) - 1, np.fromiter(map(len, rest), np.int64))))
+        return (words + plain + odd,
+                np.concatenate((np.fromiter((t.id for word in tokens for t in word), np.uint32), np.delete(ids, cuts),
+                                np.fromiter(chain.from_iterable(rest), np.uint32))),
+                np.concatenate((np.fromiter(map(len, tokens), np.int64), np.diff(cuts, prepend=-1) - 1,
+                                np.fromiter(map(len, rest), np.int64))))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the ends of the texts in them, from 0."""
@@ -86,21 +115,21 @@ class Encoder:
         whole = [self.pattern is None or any(s in t for s in self.special) for t in texts]
         pieces = [[] if w else self.pattern.findall(t) for t, w in zip(texts, whole)]
         number = np.cumsum([0, *map(len, pieces)])
-        every = list(chain.from_iterable(pieces))
-        codes = np.fromiter(map(known.get, every, repeat(-1)), np.int64, len(every))
-        missing = np.flatnonzero(codes < 0)
+        every = pa.array(chain.from_iterable(pieces), pa.string()).dictionary_encode()
+        distinct, own = every.dictionary.to_pylist(), every.indices.to_numpy()
+        code = np.fromiter(map(known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        missing = np.flatnonzero(code < 0)
         if len(missing):
-            unknown = [every[i] for i in missing.tolist()]
-            fresh, ids, lengths = self._tokenize(list(dict.fromkeys(unknown)))
+            fresh, ids, lengths = self._tokenize([distinct[i] for i in missing.tolist()])
             place = dict(zip(fresh, range(len(fresh))))
-            own = np.fromiter(map(place.__getitem__, unknown), np.int64, len(unknown))
-            codes[missing] = len(sizes) + own
+            code[missing] = [len(sizes) + place[distinct[i]] for i in missing.tolist()]
             # Most new pieces never come again; those that already did are worth remembering.
-            again = np.flatnonzero(np.bincount(own, minlength=len(fresh)) > 1)
-            known.update(zip((fresh[i] for i in again.tolist()), range(len(sizes), len(sizes) + len(again))))
-            held["flat"] = np.concatenate((flat, _gather(ids, lengths, again)))
-            held["sizes"] = np.concatenate((sizes, lengths[again]))
+            again = missing[np.bincount(own, minlength=len(distinct))[missing] > 1]
+            known.update(zip((distinct[i] for i in again.tolist()), range(len(sizes), len(sizes) + len(again))))
+            held["flat"] = np.concatenate((flat, _gather(ids, lengths, code[again] - len(sizes))))
+            held["sizes"] = np.concatenate((sizes, lengths[code[again] - len(sizes)]))
             flat, sizes = np.concatenate((flat, ids)), np.concatenate((sizes, lengths))
+        codes = code[own]
         ids = _gather(flat, sizes, codes)
         ends = np.concatenate(([0], np.cumsum(sizes[codes])))[number]
         parts = [np.append(self._ids(t) if w else ids[a:b], END).astype(np.uint32) for t, w, a, b in zip(texts, whole, ends, ends[1:])]
