@@ -26,12 +26,12 @@ per (key, op_id, hour), are carried across small windows of bucket
 summaries, and a window per (key, op_id, hour) finishes inside the bucket.
 Numbering mutations per key is a running count of the same kind.
 
-The strict last-writer-wins merge is genuinely sequential: whether a DELETE
-applies depends on the stored time, which depends on every earlier
-operation of the key.  It is replayed by :func:`ordered_replay`, a streaming
-scan over partitions sorted by key and replay order with constant state per
-key, so a hot key never has to fit in memory; it does run in one task.  The
-tombstone merge gives an order-free alternative that parallelizes fully.
+The rows that the strict last-writer-wins merge leaves follow from a running
+maximum over each key's later operations.  Which operations applied on the
+way is sequential: it depends on the stored time, which depends on every
+earlier operation of the key.  :func:`ordered_replay` finds them, where a
+store logs only those, by a streaming scan over partitions sorted by key and
+replay order, with constant state per key.
 """
 
 from __future__ import annotations
@@ -300,18 +300,19 @@ def merge_source_wins(table: DataFrame, ops: DataFrame, merge_ts) -> DataFrame:
 _STORED_OP_ID = -(2 ** 63)
 
 
-def _within_bucket() -> list:
+def _within_bucket(backwards: bool = False) -> list:
     """Replay order inside one (key, op_id) bucket; the raw time makes it total on distinct rows."""
-    return ["_ots", "op", F.asc_nulls_first("grade"), F.asc_nulls_first("ts")]
+    order = F.desc_nulls_last if backwards else F.asc_nulls_first
+    return [order(c) for c in ("_ots", "op", "grade", "ts")]
 
 
-def running_before(rows: DataFrame, values: dict, keys: Sequence[str] = KEY) -> DataFrame:
+def running_before(rows: DataFrame, values: dict, keys: Sequence[str] = KEY, backwards: bool = False) -> DataFrame:
     """Add running aggregates over the earlier rows of the same key.
 
     ``values`` maps a new column name to ``(expression, "max" | "sum")``; the
     new column holds that aggregate over the rows of the same key strictly
-    before the row in replay order.  Rows need ``op_id``, ``_ots``, ``op``,
-    ``grade`` and ``ts``.
+    before the row in replay order, or strictly after it if ``backwards``.
+    Rows need ``op_id``, ``_ots``, ``op``, ``grade`` and ``ts``.
 
     The scan runs in three levels, so no window holds a hot key's history:
     per-(key, op_id) totals are carried across a window of one row per op_id;
@@ -330,14 +331,15 @@ def running_before(rows: DataFrame, values: dict, keys: Sequence[str] = KEY) ->
     by_hour = rows.groupBy(*keys, "op_id", "_hour").agg(*[combine(n, f"_v_{n}").alias(f"_b_{n}") for n in names])
     # Totals per op_id come from the hour totals, not from another pass over the rows.
     by_id = by_hour.groupBy(*keys, "op_id").agg(*[combine(n, f"_b_{n}").alias(f"_b_{n}") for n in names])
-    across_ids = Window.partitionBy(*keys).orderBy("op_id").rowsBetween(Window.unboundedPreceding, -1)
+    order = F.desc if backwards else F.asc
+    across_ids = Window.partitionBy(*keys).orderBy(order("op_id")).rowsBetween(Window.unboundedPreceding, -1)
     by_id = by_id.select(*keys, "op_id", *[combine(n, f"_b_{n}").over(across_ids).alias(f"_c1_{n}") for n in names])
-    across_hours = (Window.partitionBy(*keys, "op_id").orderBy("_hour")
+    across_hours = (Window.partitionBy(*keys, "op_id").orderBy(order("_hour"))
                     .rowsBetween(Window.unboundedPreceding, -1))
     by_hour = by_hour.select(*keys, "op_id", "_hour",
                              *[combine(n, f"_b_{n}").over(across_hours).alias(f"_c2_{n}") for n in names])
     carried = by_hour.join(by_id, [*keys, "op_id"])
-    inside = (Window.partitionBy(*keys, "op_id", "_hour").orderBy(*_within_bucket())
+    inside = (Window.partitionBy(*keys, "op_id", "_hour").orderBy(*_within_bucket(backwards))
               .rowsBetween(Window.unboundedPreceding, -1))
     out = rows.select("*", *[combine(n, f"_v_{n}").over(inside).alias(f"_w_{n}") for n in names])
     out = out.join(carried, [*keys, "op_id", "_hour"])
@@ -512,6 +514,8 @@ def ordered_replay(table: DataFrame, ops: DataFrame, hot_key_ops: int = HOT_KEY_
     per key and broadcast after a size check.
 
     Returns the fold records; see :func:`lww_final_rows` and :func:`lww_applied`.
+    Where only the final rows are wanted, :func:`merge_last_writer_wins` finds
+    them without a replay.
     """
     stored = table.select(*KEY, F.lit(0).alias("_kind"), F.lit(_STORED_OP_ID).cast("bigint").alias("op_id"),
                           epoch_if_null(F.col("ts")).alias("_ots"), F.lit(None).cast("string").alias("op"),
@@ -567,9 +571,22 @@ def merge_last_writer_wins(table: DataFrame, ops: DataFrame) -> DataFrame:
     """Merge another store's log into a roster; a write applies only if strictly newer.
 
     Without tombstones an older SET replayed after a DELETE brings the key
-    back, so the replay order matters; see :func:`ordered_replay`.
+    back, so the replay order matters.  Yet no replay is needed: with the
+    stored row as a SET before all others, a key ends with the first SET
+    whose time no later mutation exceeds, and is absent if there is none.
+    An earlier SET cannot outlast the mutation that exceeds it, and from that
+    first SET on nothing is strictly newer.
     """
-    return lww_final_rows(ordered_replay(table, ops))
+    stored = table.select(*KEY, F.lit(_STORED_OP_ID).cast("bigint").alias("op_id"), F.lit("SET").alias("op"), "grade",
+                          "ts", epoch_if_null(F.col("ts")).alias("_ots"), F.lit(True).alias("_stored"))
+    muts = mutations(ops).select(*KEY, "op_id", "op", "grade", "ts", epoch_if_null(F.col("ts")).alias("_ots"),
+                                 F.lit(False).alias("_stored"))
+    rows = running_before(stored.unionByName(muts), {"_later": (F.col("_ots"), "max")}, backwards=True)
+    lasting = rows.where((F.col("op") == "SET") & (F.col("_later").isNull() | (F.col("_ots") >= F.col("_later"))))
+    # Of a roster's repeated rows with one time, the last in order counts.
+    row = F.struct("op_id", "_ots", "grade", "ts")
+    final = lasting.groupBy(*KEY).agg(F.coalesce(F.max(F.when(F.col("_stored"), row)), F.min(row)).alias("f"))
+    return final.select(*KEY, "f.grade", "f.ts")
 
 
 def merged_log(target_log: DataFrame, table: DataFrame, source_ops: DataFrame, target: str,

@@ -203,13 +203,17 @@ def _lww_merge_job(spark, data_dir, target, source, relog):
     table_ = roster_of(spark, data_dir, target)
     src = log_of(spark, data_dir, source)
     out = new_output_dir(spark, f"merge_{source}_into_{target}")
-    fold_dir = os.path.join(out, "fold")
-    R.ordered_replay(table_, src).write.parquet(fold_dir)
-    fold = spark.read.parquet(fold_dir)
+    if relog == "applied":
+        fold_dir = os.path.join(out, "fold")
+        R.ordered_replay(table_, src).write.parquet(fold_dir)
+        fold = spark.read.parquet(fold_dir)
+        merged = R.lww_final_rows(fold)
+    else:
+        fold, merged = None, R.merge_last_writer_wins(table_, src)
     records = R.merged_log(log_of(spark, data_dir, target), table_, src, target, relog=relog, fold=fold)
     logio.append_oplog(records, os.path.join(out, "logs"))
     snapshot = os.path.join(out, "snapshot")
-    R.lww_final_rows(fold).write.parquet(snapshot)
+    merged.write.parquet(snapshot)
     return spark.read.parquet(snapshot)
 
 
@@ -280,6 +284,9 @@ def merge_into(tables: dict, logs: dict, target: str, source: str, merge_ts: str
     if policy == "source_wins":
         new_table = R.merge_source_wins(table_, src, merge_ts)
         records = R.merged_log(logs[target], table_, src, target, relog="all")
+    elif relog == "all":
+        new_table = R.merge_last_writer_wins(table_, src)
+        records = R.merged_log(logs[target], table_, src, target, relog="all")
     else:
         fold = R.ordered_replay(table_, src).checkpoint()
         new_table = R.lww_final_rows(fold)

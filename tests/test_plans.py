@@ -11,8 +11,7 @@ PYTHON_ALLOWED = {
     "term_frequency", "top_terms_build", "top_terms_collapse_ties", "document_frequency_build",
     "terms_by_df", "terms_by_df_descending", "tfidf_lowest_df_build", "tfidf_full_corpus",
     "top_tfidf_terms_per_document", "approx_document_frequency", "approx_top_terms",
-    "pair_cooccurrence_build", "cooccurrence_stripes_vocabulary", "merge_last_writer_wins",
-    "merge_propagation",
+    "pair_cooccurrence_build", "cooccurrence_stripes_vocabulary", "merge_propagation",
 }
 
 JOBS = {

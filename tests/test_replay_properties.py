@@ -52,6 +52,7 @@ def test_last_writer_wins_matches_model(spark, seed, hot_key_ops):
     model_log = [dict(zip(names, r)) for r in log]
     state, applied = M.lww(M.roster_dict([dict(zip(["sid", "course", "grade", "ts"], r)) for r in roster]),
                            model_log)
+    assert {(r.sid, r.course): (r.grade, r.ts) for r in R.merge_last_writer_wins(table, ops).collect()} == state
     fold = R.ordered_replay(table, ops, hot_key_ops).cache()
     got = {(r.sid, r.course): (r.grade, r.ts) for r in R.lww_final_rows(fold).collect()}
     assert got == state
