@@ -1,16 +1,10 @@
 """Passages of a benchmark inside documents, allowing for edits.
 
-A random walk embeds a run of words so that few edits become few differing
-places: at each step the walk writes the word it stands on and, by a random
-bit of that word's hash, stays or moves on.  After an edit two walks soon
-fall into step again.  A key made of a few sampled places then equals the key
-of the unedited passage with good probability, and several walks and windows
-per passage bring the recall close to one.
-
-Benchmark items are indexed from every word to their end; documents are
-probed at every ``STRIDE``-th word, so each passage is probed several times.
-Matching keys are verified by the exact edit distance, in words, between the
-item and the best run of words in the document.
+An edit of one word changes at most three of an item's runs of three words, so
+a passage within the allowed edits still holds a known number of these runs,
+close together.  Wherever a document holds that many, the exact edit distance
+in words decides between the item and the best run of words there.  No passage
+within the allowed edits is missed, whatever the length of its item.
 """
 
 from __future__ import annotations
@@ -23,34 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tessera.llm.words import hash_words, mix, slices
+from tessera.llm.words import Words, hash_windows, hash_words, slices
 from tessera.plans.tables import table
 
 U64 = np.uint64
-STRIDE = 4
-WALKS = 4
-STEPS = 16
-SAMPLED = 6
-# Each walk takes its moves from bits of its own, STEPS of a word's 64.
-PLACES = [np.sort(np.random.default_rng(walk).choice(STEPS, SAMPLED, replace=False)).tolist() for walk in range(WALKS)]
+# Words of a run; items of which edits may leave no such run are found by shorter ones.
+RUN_WORDS = 3
 # Benchmark text held by a task at a time; larger benchmarks take several passes.
 BLOCK_BYTES = 4 << 20
 FILTER_BITS = 22
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the sampled places of a walk from each start, and the last word each key saw."""
-    at, key = starts.copy(), np.zeros(len(starts), dtype=U64)
-    for step in range(PLACES[walk][-1] + 1):
-        word = words[at]
-        if step in PLACES[walk]:
-            key = (key ^ word) * U64(0x9FB21C651E98DF25)
-            key ^= key >> U64(29)
-            seen = at
-        at = at + ((word >> U64(walk * STEPS + step)) & U64(1)).astype(np.int64)
-    return mix(key), seen
-
-
 def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """Fewest word edits between ``item`` and a run of ``text``, and that run."""
     def last_row(a, b, free):
@@ -68,64 +45,78 @@ def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 
 class Index:
-    """Walk keys of a block of benchmark items."""
+    """Runs of words of a block of benchmark items."""
 
-    def __init__(self, ids: list, texts: list, min_words: int):
+    def __init__(self, ids: list, texts: list, max_edits: float, min_words: int):
         words = hash_words(pa.array(texts, pa.string()), fold=True)
-        cuts = list(zip(words.first, words.first[1:]))
-        chosen = [i for i, (a, b) in enumerate(cuts) if b - a >= min_words]
-        self.ids = [ids[i] for i in chosen]
-        self.words = [words.hash[slice(*cuts[i])] for i in chosen]
-        self.walks = []
-        for walk in range(WALKS):
-            keys, owner, offset = [np.zeros(0, U64)], [np.zeros(0, int)], [np.zeros(0, int)]
-            for i, own in enumerate(self.words):
-                key, seen = walk_keys(np.concatenate((own, np.zeros(STEPS + 1, U64))), np.arange(len(own)), walk)
-                inside = np.flatnonzero(seen < len(own))
-                keys.append(key[inside])
-                owner.append(np.full(len(inside), i))
-                offset.append(inside)
-            keys, owner, offset = map(np.concatenate, (keys, owner, offset))
-            order = np.argsort(keys, kind="stable")
+        size = np.diff(words.first)
+        self.ids = ids
+        self.items = [words.hash[a:b] for a, b in zip(words.first, words.first[1:])]
+        self.allowed = (max_edits * size).astype(np.int64)
+        # Each edit changes at most as many runs as a run has words; the others stay.
+        left = lambda width: size - width + 1 - width * self.allowed
+        self.width = np.ones(len(size), dtype=np.int64)
+        for width in range(2, RUN_WORDS + 1):
+            self.width[left(width) > 0] = width
+        self.needed = np.maximum(left(self.width), 1)
+        self.longest = size + self.allowed
+        self.runs = []
+        for width in np.unique(self.width[size >= min_words]).tolist():
+            keys, starts = hash_windows(words, width)
+            owner = np.searchsorted(words.first, starts, "right") - 1
+            own = (self.width[owner] == width) & (size[owner] >= min_words)
+            keys, owner = keys[own], owner[own]
+            order = np.lexsort((owner, keys))
+            keys, owner = keys[order], owner[order]
+            new = np.ones(len(keys), dtype=bool)
+            new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
             marks = np.zeros(1 << FILTER_BITS, dtype=bool)
             marks[keys & U64(len(marks) - 1)] = True
-            self.walks.append((keys[order], owner[order], offset[order], marks))
-
-    def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Distinct ``(item, first word)`` at which an item may begin."""
-        padded = np.concatenate((words, np.zeros(STEPS + 1, U64)))
-        starts = np.arange(0, len(words), STRIDE)
-        found = [np.zeros((0, 2), dtype=np.int64)]
-        for walk, (keys, owner, offset, marks) in enumerate(self.walks):
-            probes, _ = walk_keys(padded, starts, walk)
+            self.runs.append((width, keys[new], owner[new], marks))
+
+    def shared_runs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Items and the first words of runs that texts share with them, in this order."""
+        items, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for width, keys, owner, marks in self.runs:
+            probes, starts = hash_windows(words, width)
             likely = np.flatnonzero(marks[probes & U64(len(marks) - 1)])
             low, high = (np.searchsorted(keys, probes[likely], side) for side in ("left", "right"))
             many = high - low
-            at = np.repeat(low - np.concatenate(([0], np.cumsum(many)[:-1])), many) + np.arange(many.sum())
-            found.append(np.stack([owner[at], np.repeat(starts[likely], many) - offset[at]], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
-
-    def matches(self, texts, max_edits: float):
+            items.append(owner[np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())])
+            places.append(np.repeat(starts[likely], many))
+        items, places = np.concatenate(items), np.concatenate(places)
+        order = np.lexsort((places, items))
+        return items[order], places[order]
+
+    def candidates(self, words: Words) -> np.ndarray:
+        """``(row, item, first word, end word)`` of the parts of texts that hold enough runs of an item."""
+        item, place = self.shared_runs(words)
+        row = np.searchsorted(words.first, place, "right") - 1
+        last = np.arange(len(item)) + self.needed[item] - 1
+        begin = np.flatnonzero(last < len(item))
+        last = last[begin]
+        spread = place[last] + self.width[item[begin]] - place[begin]
+        close = (item[last] == item[begin]) & (row[last] == row[begin]) & (spread <= self.longest[item[begin]])
+        begin, last = begin[close], last[close]
+        item, row, reach = item[begin], row[begin], self.longest[item[begin]]
+        low = np.maximum(place[last] + self.width[item] - reach, words.first[row])
+        high = np.minimum(place[begin] + reach, words.first[row + 1])
+        new = np.ones(len(item), dtype=bool)
+        new[1:] = (item[1:] != item[:-1]) | (row[1:] != row[:-1]) | (low[1:] > high[:-1])
+        ends = np.roll(new, -1)
+        return np.stack([row[new], item[new], low[new], high[ends]], axis=1)
+
+    def matches(self, texts):
         """``(row, item, edits, first word, end word)`` of the best match of each item in each text."""
         words = hash_words(texts, fold=True)
         best = {}
-        for i, begin in self.candidates(words.hash).tolist():
-            item = self.words[i]
-            # The middle of the passage tells the text: a run of words can begin just before it.
-            row = int(np.searchsorted(words.first, min(max(begin + len(item) // 2, 0), len(words.hash) - 1), "right")) - 1
-            low, high = words.first[row], words.first[row + 1]
-            allowed = int(max_edits * len(item))
-            if begin >= low and np.array_equal(words.hash[begin:min(begin + len(item), high)], item):
-                match = (0, begin - low, begin - low + len(item))
-            elif best.get((row, i), (1,))[0] == 0:
-                continue
-            else:
-                a = max(low, begin - allowed)
-                edits, first, end = best_match(item, words.hash[a:min(high, begin + len(item) + allowed)])
-                match = (edits, a - low + first, a - low + end)
-            if match[0] <= allowed:
+        for row, i, low, high in self.candidates(words).tolist():
+            edits, first, end = best_match(self.items[i], words.hash[low:high])
+            if edits <= self.allowed[i]:
+                skipped = low - int(words.first[row])
+                match = (edits, skipped + first, skipped + end)
                 best[row, i] = min(best.get((row, i), match), match)
-        return [(row, self.ids[i], *map(int, m)) for (row, i), m in sorted(best.items())]
+        return [(row, self.ids[i], *match) for (row, i), match in sorted(best.items())]
 
 
 def item_blocks(benchmark: DataFrame):
@@ -146,7 +137,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: fl
     item: ``doc_id``, ``item_id``, ``edits``, and ``first_word`` and
     ``end_word`` of the best match.  Null and empty texts match nothing, and
     neither do items of fewer than ``min_words`` words, which are ordinary
-    phrases.  Repeated rows give repeated matches.
+    phrases; with ``min_words=1`` they are searched too.  ``max_edits`` is
+    below 1.  Repeated rows give repeated matches.
     """
     types = [df.schema[c].dataType for df, c in ((docs, "doc_id"), (benchmark, "item_id"))]
     schema = "doc_id {}, item_id {}, edits long, first_word long, end_word long".format(*(t.simpleString() for t in types))
@@ -154,10 +146,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: fl
 
     def search(held) -> DataFrame:
         def run(batches):
-            index = Index(*held.value, min_words)
+            index = Index(*held.value, max_edits, min_words)
             for batch in batches:
                 for part in slices(batch, "text"):
-                    found = index.matches(part["text"], max_edits)
+                    found = index.matches(part["text"])
                     row, item, *rest = zip(*found) if found else [()] * 5
                     yield pa.RecordBatch.from_arrays(
                         [part["doc_id"].take(pa.array(row, pa.int64())), pa.array(item, item_type), *(pa.array(x, pa.int64()) for x in rest)],
@@ -172,11 +164,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float =
     """``docs`` without the rows in which ``find_benchmark_passages`` finds an item, without a shuffle."""
     def keep(rows: DataFrame, held) -> DataFrame:
         def run(batches):
-            index = Index(*held.value, min_words)
+            index = Index(*held.value, max_edits, min_words)
             for batch in batches:
                 for part in slices(batch, "text"):
                     clean = np.ones(len(part), dtype=bool)
-                    clean[[m[0] for m in index.matches(part["text"], max_edits)]] = False
+                    clean[[m[0] for m in index.matches(part["text"])]] = False
                     yield part.filter(pa.array(clean))
 
         return rows.mapInArrow(run, rows.schema)

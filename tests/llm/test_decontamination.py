@@ -51,6 +51,28 @@ def test_edited_passages_and_odd_rows(spark):
     assert got <= want and len(got) >= 0.98 * len(want)
 
 
+def test_every_passage_within_the_edits_is_found(spark):
+    # Items of every length and their edited passages are made up for the test.
+    rnd = random.Random(5)
+    word = lambda: "".join(rnd.choice("abcdefghij") for _ in range(3))
+    items = [[word() for _ in range(1 + i % 40)] for i in range(200)]
+    docs = []
+    for item in items:
+        for edits in {0, len(item) // 5, len(item) // 5 + 1}:
+            passage = list(item)
+            for _ in range(edits):
+                at = rnd.randrange(len(passage) + 1)
+                passage[at:at + rnd.randint(0, 1)] = [word()] * rnd.randint(0, 1)
+            docs.append([word() for _ in range(rnd.randint(0, 9))] + passage + [word() for _ in range(rnd.randint(0, 9))])
+    frame = lambda rows, name: spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], f"{name} long, text string")
+    for least in (1, 8):
+        want = {(d, i, edits) for d, text in enumerate(docs) for i, item in enumerate(items)
+                if len(item) >= least and set(item) & set(text) and (edits := edits_within(item, text)) <= len(item) // 5}
+        found = find_benchmark_passages(frame(docs, "doc_id"), frame(items, "item_id"), min_words=least).collect()
+        assert {(r.doc_id, r.item_id, r.edits) for r in found} == want and len(found) == len(want) > 300
+        assert all(edits_within(items[r.item_id], docs[r.doc_id][r.first_word:r.end_word]) == r.edits for r in found)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h i j")], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")
