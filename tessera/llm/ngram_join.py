@@ -44,6 +44,11 @@ def shingle_sets(texts, width: int) -> list[np.ndarray]:
     return [np.unique(hashes[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def set_digest(own: np.ndarray) -> bytes:
+    """128 bits that name a set of hashes."""
+    return np.array([own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)], dtype="<u8").tobytes()
+
+
 def set_digests(docs: DataFrame, width: int) -> DataFrame:
     """``(doc_id, part, n_shingles, digest)``: equal sets have equal 128-bit digests."""
     doc_type = docs.schema["doc_id"].dataType.simpleString()
@@ -52,19 +57,18 @@ def set_digests(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for rows in slices(batch, "text"):
                 sets = shingle_sets(rows["text"], width)
-                sums = np.array([(s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)) for s in sets], dtype="<u8")
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"], rows["part"], pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([x.tobytes() for x in sums], pa.binary())], names=["doc_id", "part", "n_shingles", "digest"])
+                     pa.array(map(set_digest, sets), pa.binary())], names=["doc_id", "part", "n_shingles", "digest"])
 
     return docs.mapInArrow(digest, f"doc_id {doc_type}, part long, n_shingles long, digest binary")
 
 
 def prefixes(docs: DataFrame, chosen: DataFrame, bits: int, width: int, percent: int) -> DataFrame:
-    """Prefix and set of every chosen document, without n-grams that no other document has.
+    """Prefix and set of every set in ``chosen (part, digest, vertex)``, without n-grams that no other document has.
 
-    Returns ``(id, size, prefix array<struct<token, place>>, items)``, only for
-    documents with such an n-gram in their prefix; the others link with nothing.
+    Returns ``(id, size, prefix array<struct<token, place>>, items)``, where ``id`` is the
+    vertex, only for sets with such an n-gram in their prefix; the others link with nothing.
     """
     def items(group: pa.Table) -> pa.Table:
         hashes = np.concatenate(shingle_sets(group["text"], width))
@@ -77,31 +81,30 @@ def prefixes(docs: DataFrame, chosen: DataFrame, bits: int, width: int, percent:
         seen = unpack_replies(replies)
         # Zero marks n-grams of one document only.
         rarity = np.where((seen == 1) & (here == 1), 0, seen)
-        wanted = set(answers["doc_id"].to_pylist()) - {None}
+        wanted = dict(zip(answers["digest"].to_pylist(), answers["vertex"].to_pylist()))
         out = {k: [] for k in ("id", "size", "prefix", "items")}
-        for doc_id, own in zip(group["doc_id"].to_pylist(), sets):
-            if doc_id not in wanted or not len(own):
+        for own in sets:
+            vertex = wanted.pop(set_digest(own), None)
+            if vertex is None:
                 continue
-            wanted.discard(doc_id)
             rare = rarity[np.searchsorted(known, shorten(own, bits, COUNTED_BYTES))]
             length = len(own) - math.ceil(percent * len(own) / 100) + 1
             first = np.lexsort((own, rare))[:length]
             skip = int((rare[first] == 0).sum())
             if skip < length:
                 tokens = own[first[skip:]].view(np.int64).tolist()
-                out["id"].append(doc_id)
+                out["id"].append(vertex)
                 out["size"].append(len(own))
                 out["prefix"].append([{"token": t, "place": skip + i} for i, t in enumerate(tokens)])
                 out["items"].append(own[rare > 0].tobytes())
-        return pa.table([pa.array(out["id"], group.schema.field("doc_id").type), pa.array(out["size"], pa.int64()),
+        return pa.table([pa.array(out["id"], pa.int64()), pa.array(out["size"], pa.int64()),
                          pa.array(out["prefix"], pa.list_(pa.struct([("token", pa.int64()), ("place", pa.int64())]))),
                          pa.array(out["items"], pa.binary())], names=list(out))
 
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
     replies = count_groups(docs.groupBy("part").applyInArrow(items, ITEM_SCHEMA), bits, COUNTED_BYTES)
-    answers = replies.unionByName(chosen.select("part", "doc_id"), allowMissingColumns=True)
+    answers = replies.unionByName(chosen.select("part", "digest", "vertex"), allowMissingColumns=True)
     return docs.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
-        order, f"id {doc_type}, size long, prefix array<struct<token: long, place: long>>, items binary")
+        order, "id long, size long, prefix array<struct<token: long, place: long>>, items binary")
 
 
 def may_link(percent: int, size_a, place_a, size_b, place_b):
@@ -130,8 +133,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda c: sets.select(F.col("id").alias(c), F.col("size").alias(f"size_{c}"), F.col("items").alias(f"items_{c}"))
-    kind = sets.schema["id"].dataType.simpleString()
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(check, f"a {kind}, b {kind}")
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(check, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -148,7 +150,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     rows, bits = deal(docs.select("doc_id", "text"), "doc_id")
     digests = stored(set_digests(rows, width), "digests")
     classes = stored(digests.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
-                     .agg(F.min(F.struct("doc_id", "part")).alias("of")).select("digest", "of.*"), "classes")
+                     .agg(F.min(F.struct("doc_id", "part")).alias("of")).select("digest", "of.*", F.monotonically_increasing_id().alias("vertex")), "classes")
     sets = stored(prefixes(rows.where("doc_id is not null"), classes, bits, width, percent), "sets")
     tokens = sets.select("id", "size", F.inline("prefix"))
 
@@ -171,8 +173,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     more = verified(_ordered(rest, "id", "id_o"), sets, percent)
     roots = connected_components(links.unionByName(more))
 
-    named = stored(classes.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                   .select("digest", F.coalesce("root", "doc_id").alias("component_id")), "named")
+    members = stored(classes.join(roots.withColumnRenamed("id", "vertex"), "vertex", "left")
+                     .select("digest", "doc_id", F.coalesce("root", "vertex").alias("root")), "members")
+    named = stored(members.join(members.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root")
+                   .select("digest", "component_id"), "named")
     linked = digests.join(named, "digest", "left")
     return linked.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 

@@ -57,6 +57,14 @@ def test_rows_without_or_with_repeated_ids(spark):
     assert got == Counter([(None, 2, None), (1, 2, 1), (1, 2, 1), (2, 2, 2)])
 
 
+def test_texts_that_share_an_id_keep_their_own_links(spark):
+    words = [[f"{c}{i}" for i in range(40)] for c in "pq"]
+    near = lambda k: " ".join(words[k][:-1])
+    rows = [(5, " ".join(words[0])), (5, " ".join(words[1])), (3, near(0)), (4, near(1)), (6, "r s t u v w")]
+    got = result(similar_groups(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got == Counter([(5, 36, 3), (5, 36, 4), (3, 35, 3), (4, 35, 4), (6, 2, 6)])
+
+
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
