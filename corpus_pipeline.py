@@ -26,12 +26,16 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one document of each group of near copies: the one with the smallest id, or any if none has an id.
 
-    Rows without a ``doc_id`` are in no group and stay.
+    Rows are told apart by a number of their own, so repeated rows count as
+    copies and different texts that share an id do not.
     """
-    groups = similar_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(stored(groups, "copies"), "doc_id", "left_anti").select(docs.columns)
+    # Written once, so that every later read sees the same numbers.
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    ranked = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row").alias("doc_id"), "text")
+    copies = similar_groups(ranked).where("doc_id != component_id").select("doc_id.row")
+    return rows.join(stored(copies, "copies"), "row", "left_anti").select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,3 +21,11 @@ def test_stages(spark, data_dir):
     assert docs.where("text like '%[secret]%' and n_chars = length(text)").count() > 0
     name, stage = corpus_pipeline.STAGES[-1]
     assert {r.doc_id for r in stage(spark, docs, data_dir).collect()} == ids
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    text, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = [(2, text), (1, text), (1, text), (None, text), (1, other), (None, "c d e f g h"), (None, "c d e f g h"), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, text), (1, other), (None, "c d e f g h"), (3, None), (4, "")], key=str)
