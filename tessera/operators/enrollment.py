@@ -126,3 +126,47 @@ def student_details(df: DataFrame, limit: int = 10) -> DataFrame:
         F.coalesce(F.col("batch"), F.lit(LISTING_DEFAULTS["batch"])).alias("batch"))
     cols = ["course", "student_id", "faculty_name", "program", "batch"]
     return listing.orderBy(*cols).limit(limit)
+
+
+def outcome_attendance(rows: DataFrame, passing: str = "Pass") -> DataFrame:
+    """Per course, how many rows are passes and how many are not, and the mean attendance of both.
+
+    Header rows and rows without a student, an exam result or a numeric
+    attendance are left out.  Returns ``(course, pass_count, other_count,
+    pass_attendance, other_attendance)``.
+    """
+    rows = drop_header_rows(rows).where("exam_result is not null")
+    rows = rows.select("course", parse_float(F.col("avg_attendance_percent")).cast("double").alias("attendance"),
+                       (F.col("exam_result") == passing).alias("passed")).where("attendance is not null and not isnan(attendance)")
+    return rows.groupBy("course").agg(
+        F.count_if("passed").alias("pass_count"), F.count_if(~F.col("passed")).alias("other_count"),
+        F.avg(F.when(F.col("passed"), F.col("attendance"))).alias("pass_attendance"),
+        F.avg(F.when(~F.col("passed"), F.col("attendance"))).alias("other_attendance"))
+
+
+def student_credits(rows: DataFrame, passing: str = "Pass") -> DataFrame:
+    """Per student, courses taken and passed, credits earned and courses still open.
+
+    A course is passed if any of the student's rows for it is a pass, and
+    counts once with the largest credit of those rows.  Returns
+    ``(student_id, courses_taken, courses_passed, credits, open_courses)``.
+    """
+    passed = F.coalesce(F.col("exam_result") == passing, F.lit(False))
+    courses = drop_header_rows(rows).where("course is not null").groupBy("student_id", "course").agg(
+        F.bool_or(passed).alias("passed"), F.max(F.when(passed, F.col("course_credit"))).cast("double").alias("credit"))
+    return courses.groupBy("student_id").agg(
+        F.count("*").alias("courses_taken"), F.count_if("passed").alias("courses_passed"),
+        F.coalesce(F.sum("credit"), F.lit(0.0)).alias("credits"),
+        F.array_sort(F.collect_list(F.when(~F.col("passed"), F.col("course")))).alias("open_courses"))
+
+
+def replace_by_key(stored: DataFrame, delivered: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """``stored`` with the rows of every delivered key replaced by its last delivered row.
+
+    ``delivered`` holds the stored columns and ``version``, whose largest value
+    is last.  All stored rows with a delivered key go; rows with a null in
+    their key, and repeated rows of other keys, stay.
+    """
+    values = [c for c in stored.columns if c not in keys]
+    last = delivered.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*version)).alias("v")).select(*keys, "v.*")
+    return stored.join(last.select(*keys), list(keys), "left_anti").select(*stored.columns).unionByName(last)

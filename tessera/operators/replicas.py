@@ -19,38 +19,29 @@ compaction, point-in-time reads, the order-free merge with tombstones and
 the source-wins merge (whose outcome depends only on the last mutation,
 whether any DELETE occurs and the spread of the SETs' times and grades).
 
-Answering GETs is an as-of lookup: a running maximum over the key's earlier
-operations.  Running aggregates (:func:`running_before`) work in three
-levels so no window holds a hot key's history: totals per (key, op_id), then
-per (key, op_id, hour), are carried across small windows of bucket
-summaries, and a window per (key, op_id, hour) finishes inside the bucket.
-Numbering mutations per key is a running count of the same kind.
+Answering GETs and numbering mutations are running aggregates, which
+:mod:`tessera.operators.ranges` computes over sorted ranges, so no window holds
+a hot key's history.
 
 The rows that the strict last-writer-wins merge leaves follow from a running
 maximum over each key's later operations.  Which operations applied on the
-way is sequential: it depends on the stored time, which depends on every
-earlier operation of the key.  :func:`ordered_replay` finds them, where a
-store logs only those, by a streaming scan over partitions sorted by key and
-replay order, with constant state per key.
+way is sequential, since it depends on the time held at that point; ranges are
+replayed in parallel from the times held at their borders.
+
+Operators take the names of the key columns as ``keys``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
-
-from tessera.operators.common import BROADCAST_MAX_ROWS, EPOCH, epoch_if_null
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+
+from tessera.operators.common import epoch_if_null
+from tessera.operators.ranges import across_borders, in_ranges, running, same
 from tessera.session import written
 
 KEY = ("sid", "course")
@@ -105,15 +96,15 @@ def last_mutation(ops: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
 
 # ------------------------------------------------------ keyed batch ops
 
-def keyed_get(table: DataFrame, requests: DataFrame) -> DataFrame:
+def keyed_get(table: DataFrame, requests: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Answer distinct key lookups: ``(sid, course, grade, found)``."""
-    req = requests.select(*KEY).distinct()
-    t = table.select(*KEY, "grade").withColumn("_found", F.lit(True))
-    out = req.join(t, list(KEY), "left")
-    return out.select(*KEY, "grade", F.coalesce(F.col("_found"), F.lit(False)).alias("found"))
+    req = requests.select(*keys).distinct()
+    t = table.select(*keys, "grade").withColumn("_found", F.lit(True))
+    out = req.join(t, list(keys), "left")
+    return out.select(*keys, "grade", F.coalesce(F.col("_found"), F.lit(False)).alias("found"))
 
 
-def upsert(table: DataFrame, changes: DataFrame, mode: str = "upsert") -> DataFrame:
+def upsert(table: DataFrame, changes: DataFrame, mode: str = "upsert", keys: Sequence[str] = KEY) -> DataFrame:
     """Apply a batch of SETs to a roster.
 
     ``upsert`` inserts or overwrites with the last change per key;
@@ -124,32 +115,32 @@ def upsert(table: DataFrame, changes: DataFrame, mode: str = "upsert") -> DataFr
     """
     sets = changes.where((F.col("op") == "SET") & F.col("grade").isNotNull() & (F.col("grade") != ""))
     pick = F.min if mode == "insert_only" else F.max
-    best = (sets.groupBy(*KEY).agg(pick(replay_order(F.col("ts").alias("raw_ts"))).alias("m"))
-            .select(*KEY, F.col("m.o_grade").alias("c_grade"), F.col("m.raw_ts").alias("c_ts")))
-    t = table.select(*KEY, "grade", "ts", F.lit(True).alias("_present"))
+    best = (sets.groupBy(*keys).agg(pick(replay_order(F.col("ts").alias("raw_ts"))).alias("m"))
+            .select(*keys, F.col("m.o_grade").alias("c_grade"), F.col("m.raw_ts").alias("c_ts")))
+    t = table.select(*keys, "grade", "ts", F.lit(True).alias("_present"))
     if mode == "update_only":
-        j = t.join(best, list(KEY), "left")
-        return j.select(*KEY, F.when(F.col("c_grade").isNotNull(), F.col("c_grade")).otherwise(F.col("grade")).alias("grade"),
+        j = t.join(best, list(keys), "left")
+        return j.select(*keys, F.when(F.col("c_grade").isNotNull(), F.col("c_grade")).otherwise(F.col("grade")).alias("grade"),
                         F.when(F.col("c_grade").isNotNull(), F.col("c_ts")).otherwise(F.col("ts")).alias("ts"))
-    j = t.join(best, list(KEY), "full")
+    j = t.join(best, list(keys), "full")
     if mode == "insert_only":
         use_change = F.col("_present").isNull()
     elif mode == "upsert":
         use_change = F.col("c_grade").isNotNull()
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    return j.select(*KEY, F.when(use_change, F.col("c_grade")).otherwise(F.col("grade")).alias("grade"),
+    return j.select(*keys, F.when(use_change, F.col("c_grade")).otherwise(F.col("grade")).alias("grade"),
                     F.when(use_change, F.col("c_ts")).otherwise(F.col("ts")).alias("ts"))
 
 
-def delete(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Remove the given keys; missing keys are ignored."""
-    return table.join(keys.select(*KEY).distinct(), list(KEY), "left_anti")
+def delete(table: DataFrame, gone: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """Remove the keys of ``gone``; missing keys are ignored."""
+    return table.join(gone.select(*keys).distinct(), list(keys), "left_anti")
 
 
 # ------------------------------------------------------------ replay
 
-def apply_ops(table: DataFrame, ops: DataFrame, set_mode: str = "upsert") -> DataFrame:
+def apply_ops(table: DataFrame, ops: DataFrame, set_mode: str = "upsert", keys: Sequence[str] = KEY) -> DataFrame:
     """Apply a store's own SETs and DELETEs in replay order, with no time test.
 
     ``upsert``: the last mutation per key decides (a DELETE removes the key,
@@ -157,41 +148,41 @@ def apply_ops(table: DataFrame, ops: DataFrame, set_mode: str = "upsert") -> Dat
     key changes nothing, so the key ends as the first SET after its last
     DELETE, or, with no DELETE, as the roster row or else its first SET.
     """
-    t = table.select(*KEY, "grade", "ts")
+    t = table.select(*keys, "grade", "ts")
     if set_mode == "upsert":
-        last = last_mutation(ops).select(*KEY, F.col("op").alias("m_op"), F.col("grade").alias("m_grade"),
+        last = last_mutation(ops, keys).select(*keys, F.col("op").alias("m_op"), F.col("grade").alias("m_grade"),
                                          F.col("ts").alias("m_ts"))
-        j = t.withColumn("_present", F.lit(True)).join(last, list(KEY), "full")
+        j = t.withColumn("_present", F.lit(True)).join(last, list(keys), "full")
         j = j.where(F.coalesce(F.col("m_op"), F.lit("SET")) != "DELETE")
-        return j.select(*KEY, F.when(F.col("m_op").isNotNull(), F.col("m_grade")).otherwise(F.col("grade")).alias("grade"),
+        return j.select(*keys, F.when(F.col("m_op").isNotNull(), F.col("m_grade")).otherwise(F.col("grade")).alias("grade"),
                         F.when(F.col("m_op").isNotNull(), F.col("m_ts")).otherwise(F.col("ts")).alias("ts"))
     if set_mode != "insert_only":
         raise ValueError(f"unknown set_mode {set_mode!r}")
-    muts = mutations(ops).select(*KEY, "op_id", "op", "grade", "ts")
+    muts = mutations(ops).select(*keys, "op_id", "op", "grade", "ts")
     # Written first, so that a key with very many SETs joins in several tasks.
-    last_del = written(muts.where(F.col("op") == "DELETE").groupBy(*KEY).agg(F.max(replay_order()).alias("d")), "last_deletes")
-    sets = muts.where(F.col("op") == "SET").join(last_del, list(KEY), "left")
+    last_del = written(muts.where(F.col("op") == "DELETE").groupBy(*keys).agg(F.max(replay_order()).alias("d")), "last_deletes")
+    sets = muts.where(F.col("op") == "SET").join(last_del, list(keys), "left")
     sets = sets.where(F.col("d").isNull() | (replay_order() > F.col("d")))
-    first_set = (sets.groupBy(*KEY).agg(F.min(replay_order(F.col("ts").alias("raw_ts"))).alias("s"))
-                 .select(*KEY, F.col("s.o_grade").alias("s_grade"), F.col("s.raw_ts").alias("s_ts")))
-    keys = last_del.select(*KEY, F.lit(True).alias("_deleted"))
-    j = (t.withColumn("_present", F.lit(True)).join(keys, list(KEY), "full")
-         .join(first_set, list(KEY), "full"))
+    first_set = (sets.groupBy(*keys).agg(F.min(replay_order(F.col("ts").alias("raw_ts"))).alias("s"))
+                 .select(*keys, F.col("s.o_grade").alias("s_grade"), F.col("s.raw_ts").alias("s_ts")))
+    deleted = last_del.select(*keys, F.lit(True).alias("_deleted"))
+    j = (t.withColumn("_present", F.lit(True)).join(deleted, list(keys), "full")
+         .join(first_set, list(keys), "full"))
     keep_row = F.col("_present").isNotNull() & F.col("_deleted").isNull()
-    out = j.select(*KEY, F.when(keep_row, F.col("grade")).otherwise(F.col("s_grade")).alias("grade"),
+    out = j.select(*keys, F.when(keep_row, F.col("grade")).otherwise(F.col("s_grade")).alias("grade"),
                    F.when(keep_row, F.col("ts")).otherwise(F.col("s_ts")).alias("ts"),
                    (keep_row | F.col("s_grade").isNotNull()).alias("_live"))
     return out.where("_live").drop("_live")
 
 
-def roster_as_of(ops: DataFrame, as_of) -> DataFrame:
+def roster_as_of(ops: DataFrame, as_of, keys: Sequence[str] = KEY) -> DataFrame:
     """The table a store's own log builds from empty up to time ``as_of``.
 
     Mutations with a time (null as the epoch) after ``as_of`` are ignored.
     """
     cutoff = F.lit(as_of).cast("timestamp_ntz")
     upto = ops.where(epoch_if_null(F.col("ts")) <= cutoff)
-    return apply_ops(spark_empty_roster(ops), upto, "upsert")
+    return apply_ops(ops.select(*keys, "grade", "ts").where("false"), upto, "upsert", keys)
 
 
 def spark_empty_roster(like: DataFrame) -> DataFrame:
@@ -199,51 +190,49 @@ def spark_empty_roster(like: DataFrame) -> DataFrame:
     return like.sparkSession.createDataFrame([], ROSTER_SCHEMA)
 
 
-def compact_log(log: DataFrame) -> DataFrame:
+def compact_log(log: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """The last mutation per (replica, key): the smallest log that rebuilds each table.
 
     A DELETE keeps no grade.
     """
-    last = last_mutation(log, ("replica",) + KEY)
-    return last.select("replica", *KEY, "op_id", "op", F.when(F.col("op") == "SET", F.col("grade")).alias("grade"),
+    last = last_mutation(log, ("replica", *keys))
+    return last.select("replica", *keys, "op_id", "op", F.when(F.col("op") == "SET", F.col("grade")).alias("grade"),
                        "ts")
 
 
 def number_mutations(log: DataFrame, keys: Sequence[str] = ("replica",) + KEY) -> DataFrame:
     """Mutations with ``seq`` = 1, 2, ... in replay order within each key.
 
-    ``seq`` is one plus a running count of the key's earlier mutations,
-    computed in levels by :func:`running_before`; repeated rows get
-    consecutive numbers.
+    ``seq`` is one plus a running count of the key's earlier mutations;
+    repeated rows get consecutive numbers.
     """
-    muts = mutations(log).withColumn("_ots", epoch_if_null(F.col("ts")))
-    counted = running_before(muts, {"_before": (F.lit(1).cast("bigint"), "sum")}, keys)
-    return counted.select(*LOG_COLUMNS, (F.col("_before") + F.lit(1)).cast("bigint").alias("seq"))
+    ranges = in_ranges(_timed(mutations(log)), keys, REPLAY_ORDER)
+    counted = running(ranges, {"_before": (F.lit(1).cast("bigint"), "sum")}, keys, REPLAY_ORDER)
+    return counted.select(*log.columns, (F.col("_before") + 1).alias("seq"))
 
 
-def answer_reads(table: DataFrame, ops: DataFrame) -> DataFrame:
+def answer_reads(table: DataFrame, ops: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Answer each GET with the key's grade at that point of the replay.
 
     The state before a GET is the last mutation preceding it in replay order
     (a SET gives its grade, a DELETE null), or the roster row when none
-    does: a running maximum computed in levels by :func:`running_before`.
+    does: a running maximum over the key's earlier rows.
     Returns one row per GET: ``(sid, course, op_id, ts, grade)``.
     """
-    rows = (ops.where(is_mutation() | (F.col("op") == "GET"))
-            .select(*KEY, "op_id", "op", "grade", "ts", epoch_if_null(F.col("ts")).alias("_ots")))
+    rows = _timed(ops.where(is_mutation() | (F.col("op") == "GET")).select(*keys, "op_id", "op", "grade", "ts"))
     last = F.when(F.col("op") != "GET", F.struct("op_id", "_ots", "op", "grade"))
-    rows = running_max_before(rows, last, "_prior")
+    rows = running(in_ranges(rows, keys, REPLAY_ORDER), {"_prior": (last, "max")}, keys, REPLAY_ORDER)
     gets = rows.where(F.col("op") == "GET")
-    t = table.select(*KEY, F.col("grade").alias("t_grade"))
-    gets = gets.join(t, list(KEY), "left")
+    t = table.select(*keys, F.col("grade").alias("t_grade"))
+    gets = gets.join(t, list(keys), "left")
     grade = (F.when(F.col("_prior").isNull(), F.col("t_grade"))
              .when(F.col("_prior.op") == "SET", F.col("_prior.grade")))
-    return gets.select(*KEY, "op_id", "ts", grade.alias("grade"))
+    return gets.select(*keys, "op_id", "ts", grade.alias("grade"))
 
 
 # ------------------------------------------------------------- merges
 
-def merge_tombstones(table: DataFrame, ops: DataFrame) -> DataFrame:
+def merge_tombstones(table: DataFrame, ops: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Order-free last-writer-wins merge that keeps deleted keys as tombstones.
 
     The versions of a key are the roster row, each SET and each DELETE; the
@@ -258,14 +247,14 @@ def merge_tombstones(table: DataFrame, ops: DataFrame) -> DataFrame:
                         grade.alias("v_grade"), F.col("ts").alias("raw_ts"))
     op_version = F.when(F.col("op") == "DELETE", version(1, F.lit(None).cast("string"))) \
         .otherwise(version(0, F.col("grade")))
-    versions = (table.select(*KEY, version(2, F.col("grade")).alias("v"))
-                .unionByName(muts.select(*KEY, op_version.alias("v"))))
-    win = versions.groupBy(*KEY).agg(F.max("v").alias("w"))
-    return win.select(*KEY, F.col("w.v_grade").alias("grade"), F.col("w.raw_ts").alias("ts"),
+    versions = (table.select(*keys, version(2, F.col("grade")).alias("v"))
+                .unionByName(muts.select(*keys, op_version.alias("v"))))
+    win = versions.groupBy(*keys).agg(F.max("v").alias("w"))
+    return win.select(*keys, F.col("w.v_grade").alias("grade"), F.col("w.raw_ts").alias("ts"),
                       (F.col("w.v_rank") == 1).alias("deleted"))
 
 
-def merge_source_wins(table: DataFrame, ops: DataFrame, merge_ts) -> DataFrame:
+def merge_source_wins(table: DataFrame, ops: DataFrame, merge_ts, keys: Sequence[str] = KEY) -> DataFrame:
     """Merge where the source's last mutation wins, stamping changed rows.
 
     A SET applies when the key is absent, the stored time is null or older,
@@ -277,95 +266,36 @@ def merge_source_wins(table: DataFrame, ops: DataFrame, merge_ts) -> DataFrame:
     stamp = F.lit(merge_ts).cast("timestamp_ntz")
     muts = mutations(ops)
     is_set = F.col("op") == "SET"
-    summary = muts.groupBy(*KEY).agg(
+    summary = muts.groupBy(*keys).agg(
         F.max(replay_order()).alias("last"),
         F.bool_or(F.col("op") == "DELETE").alias("any_delete"),
         F.max(F.when(is_set, epoch_if_null(F.col("ts")))).alias("set_ts_max"),
         F.min(F.when(is_set, F.col("grade"))).alias("set_grade_min"),
         F.max(F.when(is_set, F.col("grade"))).alias("set_grade_max"))
-    t = table.select(*KEY, "grade", "ts", F.lit(True).alias("_present"))
-    j = t.join(summary, list(KEY), "full")
+    t = table.select(*keys, "grade", "ts", F.lit(True).alias("_present"))
+    j = t.join(summary, list(keys), "full")
     touched = F.col("last").isNotNull()
     untouched_row = (F.col("_present").isNotNull() & ~F.col("any_delete") & F.col("ts").isNotNull()
                      & (F.col("set_ts_max") <= F.col("ts")) & (F.col("set_grade_min") == F.col("grade"))
                      & (F.col("set_grade_max") == F.col("grade")))
     out = j.where(~touched | (F.col("last.o_op") == "SET"))
     return out.select(
-        *KEY,
+        *keys,
         F.when(touched, F.col("last.o_grade")).otherwise(F.col("grade")).alias("grade"),
         F.when(~touched | untouched_row, F.col("ts")).otherwise(stamp).alias("ts"))
 
 
+# Replay order of a key's operations; the raw time makes it total on distinct rows.
+REPLAY_ORDER = ["op_id", "_ots", "op", "grade", "ts"]
 # op_id of the stored row in a replay: it sorts before every operation.
 _STORED_OP_ID = -(2 ** 63)
 
 
-def _within_bucket(backwards: bool = False) -> list:
-    """Replay order inside one (key, op_id) bucket; the raw time makes it total on distinct rows."""
-    order = F.desc_nulls_last if backwards else F.asc_nulls_first
-    return [order(c) for c in ("_ots", "op", "grade", "ts")]
-
-
-def running_before(rows: DataFrame, values: dict, keys: Sequence[str] = KEY, backwards: bool = False) -> DataFrame:
-    """Add running aggregates over the earlier rows of the same key.
-
-    ``values`` maps a new column name to ``(expression, "max" | "sum")``; the
-    new column holds that aggregate over the rows of the same key strictly
-    before the row in replay order, or strictly after it if ``backwards``.
-    Rows need ``op_id``, ``_ots``, ``op``, ``grade`` and ``ts``.
-
-    The scan runs in three levels, so no window holds a hot key's history:
-    per-(key, op_id) totals are carried across a window of one row per op_id;
-    per-(key, op_id, hour) totals across a window of one row per hour of that
-    op_id; and a window per (key, op_id, hour) finishes inside the bucket.
-    Hours are monotone in the time, the second field of the replay order.
-    """
-    names = list(values)
-    agg = {n: values[n][1] for n in names}
-
-    def combine(n, col):
-        return F.max(col) if agg[n] == "max" else F.sum(col)
-
-    rows = rows.select("*", F.date_format("_ots", "yyyyMMddHH").alias("_hour"),
-                       *[values[n][0].alias(f"_v_{n}") for n in names])
-    by_hour = rows.groupBy(*keys, "op_id", "_hour").agg(*[combine(n, f"_v_{n}").alias(f"_b_{n}") for n in names])
-    # Totals per op_id come from the hour totals, not from another pass over the rows.
-    by_id = by_hour.groupBy(*keys, "op_id").agg(*[combine(n, f"_b_{n}").alias(f"_b_{n}") for n in names])
-    order = F.desc if backwards else F.asc
-    across_ids = Window.partitionBy(*keys).orderBy(order("op_id")).rowsBetween(Window.unboundedPreceding, -1)
-    by_id = by_id.select(*keys, "op_id", *[combine(n, f"_b_{n}").over(across_ids).alias(f"_c1_{n}") for n in names])
-    across_hours = (Window.partitionBy(*keys, "op_id").orderBy(order("_hour"))
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    by_hour = by_hour.select(*keys, "op_id", "_hour",
-                             *[combine(n, f"_b_{n}").over(across_hours).alias(f"_c2_{n}") for n in names])
-    carried = by_hour.join(by_id, [*keys, "op_id"])
-    inside = (Window.partitionBy(*keys, "op_id", "_hour").orderBy(*_within_bucket(backwards))
-              .rowsBetween(Window.unboundedPreceding, -1))
-    out = rows.select("*", *[combine(n, f"_v_{n}").over(inside).alias(f"_w_{n}") for n in names])
-    out = out.join(carried, [*keys, "op_id", "_hour"])
-    result = []
-    for n in names:
-        parts = [f"_c1_{n}", f"_c2_{n}", f"_w_{n}"]
-        if agg[n] == "max":
-            result.append(F.greatest(*parts).alias(n))
-        else:
-            result.append(sum((F.coalesce(F.col(p), F.lit(0)) for p in parts[1:]),
-                              F.coalesce(F.col(parts[0]), F.lit(0))).alias(n))
-    out = out.select("*", *result)
-    return out.drop("_hour", *[f"_{x}_{n}" for n in names for x in ("v", "c1", "c2", "w")])
-
-
-def running_max_before(rows: DataFrame, value: Column, name: str, keys: Sequence[str] = KEY) -> DataFrame:
-    """Add ``name``: the max of ``value`` over the earlier rows of the same key (see :func:`running_before`)."""
-    return running_before(rows, {name: (value, "max")}, keys)
-
-
-def running_maxima_before(rows: DataFrame, values: dict, keys: Sequence[str] = KEY) -> DataFrame:
-    """:func:`running_max_before` for several ``{name: value}`` columns in one pass."""
-    return running_before(rows, {n: (v, "max") for n, v in values.items()}, keys)
+def _timed(ops: DataFrame) -> DataFrame:
+    return ops.withColumn("_ots", epoch_if_null(F.col("ts")))
 
 
-def answer_reads_insert_only(table: DataFrame, ops: DataFrame) -> DataFrame:
+def answer_reads_insert_only(table: DataFrame, ops: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Answer each GET of a store whose SETs never overwrite a present key.
 
     Before a GET, the key holds: after the last preceding DELETE, the grade
@@ -373,201 +303,48 @@ def answer_reads_insert_only(table: DataFrame, ops: DataFrame) -> DataFrame:
     DELETE, the stored row's grade, or else the first SET's.  Both the last
     DELETE and the latest "opening" SET (the first SET after a DELETE, or
     the first SET at all) are running maxima.  Returns one row per GET:
-    ``(sid, course, op_id, ts, grade)``.
+    ``keys + (op_id, ts, grade)``.
     """
-    rows = (ops.where(is_mutation() | (F.col("op") == "GET"))
-            .select(*KEY, "op_id", "op", "grade", "ts", epoch_if_null(F.col("ts")).alias("_ots")))
+    rows = _timed(ops.where(is_mutation() | (F.col("op") == "GET")).select(*keys, "op_id", "op", "grade", "ts"))
     position = F.struct("op_id", "_ots", "op", "grade")
-    rows = running_maxima_before(rows, {
-        "_last_delete": F.when(F.col("op") == "DELETE", position),
-        "_last_set": F.when(F.col("op") == "SET", position)})
+    rows = running(in_ranges(rows, keys, REPLAY_ORDER), {
+        "_last_delete": (F.when(F.col("op") == "DELETE", position), "max"),
+        "_last_set": (F.when(F.col("op") == "SET", position), "max")}, keys, REPLAY_ORDER)
     opening = (F.col("op") == "SET") & (F.col("_last_set").isNull() | (
         F.col("_last_delete").isNotNull() & (F.col("_last_set") < F.col("_last_delete"))))
-    rows = running_max_before(rows, F.when(opening, F.struct(position.alias("at"), F.col("grade").alias("g"))),
-                              "_opening")
+    rows = running(rows, {"_opening": (F.when(opening, F.struct(position.alias("at"), F.col("grade").alias("g"))), "max")},
+                   keys, REPLAY_ORDER)
     gets = rows.where(F.col("op") == "GET")
-    t = table.select(*KEY, F.col("grade").alias("t_grade"), F.lit(True).alias("_present"))
-    gets = gets.join(t, list(KEY), "left")
+    t = table.select(*keys, F.col("grade").alias("t_grade"), F.lit(True).alias("_present"))
+    gets = gets.join(t, list(keys), "left")
     after_delete = F.col("_opening").isNotNull() & (F.col("_opening.at") > F.col("_last_delete"))
     grade = (F.when(F.col("_last_delete").isNotNull(), F.when(after_delete, F.col("_opening.g")))
              .when(F.col("_present").isNotNull(), F.col("t_grade"))
              .otherwise(F.col("_opening.g")))
-    return gets.select(*KEY, "op_id", "ts", grade.alias("grade"))
+    return gets.select(*keys, "op_id", "ts", grade.alias("grade"))
 
 
-_FOLD_INPUT = ["sid", "course", "_seg", "_kind", "op_id", "_ots", "op", "grade", "ts"]
-FOLD_OUTPUT = StructType([
-    StructField("_rec", StringType()), StructField("sid", StringType()), StructField("course", StringType()),
-    StructField("op", StringType()), StructField("grade", StringType()), StructField("ts", LongType()),
-    StructField("op_id", LongType()), StructField("present", BooleanType()),
-    StructField("last_op_id", LongType()), StructField("last_ots", LongType()),
-    StructField("last_op", StringType()), StructField("last_grade", StringType()),
-])
+def replay_ranges(table: DataFrame, ops: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """A roster's rows and the mutations of a log in replay order, in ranges; stored rows have no ``op``."""
+    stored = table.select(*keys, F.lit(_STORED_OP_ID).cast("bigint").alias("op_id"), F.lit(None).cast("string").alias("op"),
+                          "grade", "ts")
+    muts = mutations(ops).select(*keys, "op_id", "op", "grade", "ts")
+    return in_ranges(_timed(stored.unionByName(muts)), keys, REPLAY_ORDER)
 
 
-def _lww_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay sorted operations segment by segment with constant state.
+def _lasting(later: str) -> Column:
+    """Stored rows and SETs whose time no later mutation exceeds."""
+    return F.coalesce(F.col("op") != "DELETE", F.lit(True)) & (F.col(later).isNull() | (F.col("_ots") >= F.col(later)))
 
-    Rows arrive sorted by (sid, course, segment, kind, replay order); kind 0
-    is the stored row, kind 1 an operation.  A SET applies if the key is
-    absent or its stored time is strictly older; a DELETE applies if the key
-    is present with a strictly older stored time.  Emits each segment's final
-    state (``_rec='row'``, with ``present`` and the replay position of the
-    segment's last row) and every applied operation (``_rec='applied'``).
-    """
-    cur = None
-    present = False
-    s_grade = s_ts = None
-    s_ord = 0
-    last = (None, None, None, None)
-    out: list[tuple] = []
-
-    def flush():
-        if cur is not None:
-            out.append(("row", cur[0], cur[1], None, s_grade if present else None,
-                        s_ts if present else None, None, present) + last)
-
-    for pdf in batches:
-        sid = pdf["sid"].to_numpy(object)
-        course = pdf["course"].to_numpy(object)
-        seg = pdf["_seg"].to_numpy(object)
-        kind = pdf["_kind"].to_numpy()
-        op_id = pdf["op_id"].to_numpy()
-        ots = pdf["_ots"].to_numpy()
-        op = pdf["op"].to_numpy(object)
-        grade = pdf["grade"].to_numpy(object)
-        ts = pdf["ts"].astype("Int64").to_numpy(object, na_value=None)
-        for i in range(len(pdf)):
-            key = (sid[i], course[i], seg[i])
-            if key != cur:
-                flush()
-                cur = key
-                present = False
-                s_grade = s_ts = None
-                s_ord = 0
-            last = (int(op_id[i]), int(ots[i]), op[i], grade[i])
-            if kind[i] == 0:
-                present, s_grade, s_ts, s_ord = True, grade[i], ts[i], ots[i]
-                continue
-            o = op[i]
-            if o == "SET" and (not present or s_ord < ots[i]):
-                present, s_grade, s_ts, s_ord = True, grade[i], ts[i], ots[i]
-            elif o == "DELETE" and present and s_ord < ots[i]:
-                present, s_grade, s_ts = False, None, None
-            else:
-                continue
-            out.append(("applied", key[0], key[1], o, grade[i], ts[i], int(op_id[i]), None,
-                        None, None, None, None))
-        if len(out) >= 10_000:
-            yield _fold_frame(out)
-            out = []
-    flush()
-    if out:
-        yield _fold_frame(out)
-
-
-def _fold_frame(rows: list[tuple]) -> pd.DataFrame:
-    pdf = pd.DataFrame(rows, columns=[f.name for f in FOLD_OUTPUT.fields])
-    for c in ("op_id", "last_op_id", "ts", "last_ots"):
-        pdf[c] = pdf[c].astype("Int64")
-    pdf["present"] = pdf["present"].astype("boolean")
-    return pdf
-
-
-# Keys with more mutations than this are split into replay segments.
-HOT_KEY_OPS = 1_000_000
-
-
-def _segments(rows: DataFrame) -> DataFrame:
-    """Add ``_seg``, the replay segment of each row (see :func:`ordered_replay`)."""
-    set_time = F.when((F.col("_kind") == 0) | (F.col("op") == "SET"), F.col("_ots"))
-    rows = running_max_before(rows, set_time, "_prev_set")
-    record = F.col("_prev_set").isNull() | (F.col("_ots") > F.col("_prev_set"))
-    position = F.struct("op_id", "_ots", "grade")
-    # A record-time DELETE ends a segment; a record-time SET starts one.
-    ends = F.when((F.col("op") == "DELETE") & record, position)
-    starts = F.when((F.col("_kind") == 1) & (F.col("op") == "SET") & record, position)
-    rows = rows.withColumn("_starts", starts)
-    rows = running_max_before(rows, F.coalesce(ends, F.col("_starts")), "_cut")
-    cut = F.coalesce(F.col("_starts"), F.col("_cut"))
-    seg = F.coalesce(F.concat_ws("|", cut["op_id"].cast("string"), cut["_ots"].cast("string"), cut["grade"]),
-                     F.lit(""))
-    return rows.withColumn("_seg", seg)
-
-
-def ordered_replay(table: DataFrame, ops: DataFrame, hot_key_ops: int = HOT_KEY_OPS) -> DataFrame:
-    """Last-writer-wins replay of ``ops`` over ``table``.
-
-    Each key's operations are replayed in order by a streaming scan over an
-    external sort (which spills) that keeps one key's state at a time.
-
-    Keys with more than ``hot_key_ops`` mutations are first split into
-    segments that replay independently.  The stored time only ever comes
-    from the stored row or a SET, so a DELETE whose time beats the stored row
-    and every earlier SET always leaves the key absent, and such a SET always
-    leaves it holding that SET, whatever came before.  These record-time
-    operations cut the key's history (a DELETE closes its segment, a SET
-    opens the next), and every later segment starts from absence; in a log
-    whose times rise with its order almost every operation is a cut.  The
-    test and the segment ids are running maxima computed with
-    :func:`running_max_before`.  Hot keys are found with one partial count
-    per key and broadcast after a size check.
-
-    Returns the fold records; see :func:`lww_final_rows` and :func:`lww_applied`.
-    Where only the final rows are wanted, :func:`merge_last_writer_wins` finds
-    them without a replay.
-    """
-    stored = table.select(*KEY, F.lit(0).alias("_kind"), F.lit(_STORED_OP_ID).cast("bigint").alias("op_id"),
-                          epoch_if_null(F.col("ts")).alias("_ots"), F.lit(None).cast("string").alias("op"),
-                          "grade", "ts")
-    muts = mutations(ops).select(*KEY, F.lit(1).alias("_kind"), "op_id", epoch_if_null(F.col("ts")).alias("_ots"),
-                                 "op", "grade", "ts")
-    rows = stored.unionByName(muts)
-    # One partial count per key; the hot keys reach the driver only when
-    # there are at most BROADCAST_MAX_ROWS of them.
-    hot = mutations(ops).groupBy(*KEY).count().where(F.col("count") > hot_key_ops).select(*KEY)
-    n_hot = hot.count()
-    if n_hot == 0:
-        rows = rows.withColumn("_seg", F.lit(""))
-    else:
-        if n_hot <= BROADCAST_MAX_ROWS:
-            hot = F.broadcast(table.sparkSession.createDataFrame(hot.collect(), hot.schema))
-        tagged = rows.join(hot.withColumn("_hot", F.lit(True)), list(KEY), "left")
-        cold = tagged.where(F.col("_hot").isNull()).withColumn("_seg", F.lit(""))
-        # A repeated row right after its twin never applies, so exact repeats
-        # of hot keys are dropped: that makes the replay order total and the
-        # segment windows stable.
-        split = _segments(tagged.where(F.col("_hot")).select(*_FOLD_INPUT[:2], *_FOLD_INPUT[3:]).distinct())
-        rows = cold.select(*_FOLD_INPUT).unionByName(split.select(*_FOLD_INPUT))
-    # The replay is Python-bound, so it gets at least one partition per core
-    # (coalescing small partitions by bytes would serialize it).
-    spark = rows.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = (rows.select(*_FOLD_INPUT).repartition(parts, *KEY, "_seg")
-               .sortWithinPartitions(*KEY, "_seg", "_kind", "op_id", *_within_bucket()))
-    # Times travel as microseconds: pandas cannot hold dates as far as 9999-12-31.
-    epoch = F.lit(EPOCH).cast("timestamp_ntz")
-    numbers = {c: F.timestamp_diff("MICROSECOND", epoch, F.col(c)) for c in ("ts", "_ots")}
-    fold = ordered.withColumns(numbers).mapInPandas(_lww_fold, FOLD_OUTPUT)
-    return fold.withColumns({c: F.timestamp_add("MICROSECOND", F.col(c), epoch) for c in ("ts", "last_ots")})
-
-
-def lww_final_rows(fold: DataFrame) -> DataFrame:
-    """Every key's final row: the state of the segment holding its last operation."""
-    rows = fold.where(F.col("_rec") == "row")
-    last = F.struct("last_op_id", "last_ots", "last_op", F.col("last_grade"))
-    final = rows.groupBy(*KEY).agg(F.max_by(F.struct("present", "grade", "ts"), last).alias("f"))
-    return final.where("f.present").select(*KEY, "f.grade", "f.ts")
-
-
-def lww_applied(fold: DataFrame) -> DataFrame:
-    """Applied operations, numbered ``seq`` 1, 2, ... in replay order per key."""
-    applied = fold.where(F.col("_rec") == "applied").select(F.lit("").alias("replica"), "op_id", "op", *KEY,
-                                                          "grade", "ts")
-    return number_mutations(applied, ("replica",) + KEY).drop("replica")
-
-
-def merge_last_writer_wins(table: DataFrame, ops: DataFrame) -> DataFrame:
+
+def _survivor(*fields: str) -> Column:
+    """Of a group's lasting rows, the one that stays: of repeated stored rows the last, else the first SET."""
+    row = F.struct("op_id", "_ots", *fields)
+    return F.coalesce(F.max(F.when(F.col("op").isNull(), row)), F.min(row))
+
+
+def merge_last_writer_wins(table: DataFrame, ops: DataFrame, keys: Sequence[str] = KEY,
+                           replay: DataFrame | None = None) -> DataFrame:
     """Merge another store's log into a roster; a write applies only if strictly newer.
 
     Without tombstones an older SET replayed after a DELETE brings the key
@@ -575,22 +352,79 @@ def merge_last_writer_wins(table: DataFrame, ops: DataFrame) -> DataFrame:
     stored row as a SET before all others, a key ends with the first SET
     whose time no later mutation exceeds, and is absent if there is none.
     An earlier SET cannot outlast the mutation that exceeds it, and from that
-    first SET on nothing is strictly newer.
+    first SET on nothing is strictly newer.  ``replay`` passes the rows of
+    :func:`replay_ranges` where they are needed for more than this.
+    """
+    ranges = replay if replay is not None else replay_ranges(table, ops, keys)
+    rows = running(ranges, {"_later": (F.col("_ots"), "max")}, keys, REPLAY_ORDER, backwards=True)
+    final = rows.where(_lasting("_later")).groupBy(*keys).agg(_survivor("grade", "ts").alias("f"))
+    return final.select(*keys, "f.grade", "f.ts")
+
+
+def _held_at_borders(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The time that each key crossing into a range holds there: ``_range + keys + _held``, null if absent.
+
+    What a range does to a key is told by two times, whatever its length: the
+    latest time of its mutations, and the time of the row that it leaves to
+    an absent key.  A row at least as new as the first passes through the
+    range untouched, and anything else ends as the second.  A range gives at
+    most two such summaries, so the driver chains them.
+    """
+    inside = (Window.partitionBy("_range", *keys).orderBy(*map(F.desc_nulls_last, REPLAY_ORDER))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    rows = across_borders(ranges, keys).withColumn("_later", F.max("_ots").over(inside))
+    kept = F.when(_lasting("_later"), F.struct("op_id", "_ots", "op"))
+    effects = (rows.withColumn("_kept", kept).groupBy("_range", *keys)
+               .agg(F.max("_ots").alias("latest"), F.coalesce(F.max(F.when(F.col("op").isNull(), F.col("_kept"))), F.min("_kept"))["_ots"].alias("left")))
+    held, times = [], {}
+    for row in effects.orderBy("_range").collect():
+        key = tuple(row[k] for k in keys)
+        before = times.get(key)
+        held.append((row["_range"], *key, before))
+        times[key] = before if before is not None and before >= row["latest"] else row["left"]
+    types = ", ".join(f"`{k}` {ranges.schema[k].dataType.simpleString()}" for k in keys)
+    return ranges.sparkSession.createDataFrame(held, f"_range int, {types}, _held timestamp_ntz")
+
+
+def applied_operations(table: DataFrame, ops: DataFrame, keys: Sequence[str] = KEY, replay: DataFrame | None = None) -> DataFrame:
+    """The operations that a last-writer-wins merge of ``ops`` into ``table`` applies.
+
+    Whether an operation applies depends on the time held at that point, and
+    so on every earlier operation of its key.  Every range is replayed by
+    itself, from the times that keys hold where they enter it, so a key with
+    very many operations is replayed by many tasks.  Returns
+    ``keys + (op_id, op, grade, ts, seq)`` with ``seq`` from 1 in replay order per key.
     """
-    stored = table.select(*KEY, F.lit(_STORED_OP_ID).cast("bigint").alias("op_id"), F.lit("SET").alias("op"), "grade",
-                          "ts", epoch_if_null(F.col("ts")).alias("_ots"), F.lit(True).alias("_stored"))
-    muts = mutations(ops).select(*KEY, "op_id", "op", "grade", "ts", epoch_if_null(F.col("ts")).alias("_ots"),
-                                 F.lit(False).alias("_stored"))
-    rows = running_before(stored.unionByName(muts), {"_later": (F.col("_ots"), "max")}, backwards=True)
-    lasting = rows.where((F.col("op") == "SET") & (F.col("_later").isNull() | (F.col("_ots") >= F.col("_later"))))
-    # Of a roster's repeated rows with one time, the last in order counts.
-    row = F.struct("op_id", "_ots", "grade", "ts")
-    final = lasting.groupBy(*KEY).agg(F.coalesce(F.max(F.when(F.col("_stored"), row)), F.min(row)).alias("f"))
-    return final.select(*KEY, "f.grade", "f.ts")
+    ranges = replay if replay is not None else replay_ranges(table, ops, keys)
+    # At most two rows per range.
+    entering = F.broadcast(_held_at_borders(ranges, keys))
+    group = ["_range", *keys]
+    rows = ranges.alias("r").join(entering.alias("e"), same(group, "r", "e"), "left").select("r.*", "e._held")
+    ordered = rows.repartition("_range").sortWithinPartitions(*group, *REPLAY_ORDER)
+
+    def replayed(batches):
+        current = held = None
+        for batch in batches:
+            times, entered = (batch[c].cast(pa.int64()).to_pylist() for c in ("_ots", "_held"))
+            owners = zip(*(batch[c].to_pylist() for c in group))
+            applied = []
+            for row, (op, time, key) in enumerate(zip(batch["op"].to_pylist(), times, owners)):
+                if key != current:
+                    current, held = key, entered[row]
+                if op is None:
+                    held = time
+                elif (held is None or held < time) if op == "SET" else (held is not None and held < time):
+                    held = time if op == "SET" else None
+                    applied.append(row)
+            yield batch.take(pa.array(applied, pa.int64()))
+
+    done = written(ordered.mapInArrow(replayed, ordered.schema).drop("_held"), "applied")
+    numbered = running(done, {"_before": (F.lit(1).cast("bigint"), "sum")}, keys, REPLAY_ORDER)
+    return numbered.select(*keys, "op_id", "op", "grade", "ts", (F.col("_before") + 1).alias("seq"))
 
 
 def merged_log(target_log: DataFrame, table: DataFrame, source_ops: DataFrame, target: str,
-               relog: str = "applied", fold: DataFrame | None = None) -> DataFrame:
+               relog: str = "applied", replay: DataFrame | None = None, keys: Sequence[str] = KEY) -> DataFrame:
     """The records a merge appends to the target's log.
 
     ``relog='applied'`` logs the operations the last-writer-wins merge
@@ -601,26 +435,59 @@ def merged_log(target_log: DataFrame, table: DataFrame, source_ops: DataFrame, t
     """
     base = target_log.agg(F.max("op_id")).first()[0] or 0
     if relog == "applied":
-        rec = fold if fold is not None else ordered_replay(table, source_ops)
-        recs = lww_applied(rec).select(*KEY, "op", "grade", "ts", "seq")
+        recs = applied_operations(table, source_ops, keys, replay)
     elif relog == "all":
-        recs = number_mutations(source_ops.withColumn("replica", F.lit(target)), ("replica",) + KEY)
-        recs = recs.select(*KEY, "op", "grade", "ts", "seq")
+        recs = number_mutations(source_ops.select(*keys, "op_id", "op", "grade", "ts"), keys)
     else:
         raise ValueError(f"unknown relog {relog!r}")
     return recs.select(F.lit(target).alias("replica"), (F.lit(base) + F.col("seq")).cast("bigint").alias("op_id"),
-                       "op", *KEY, F.when(F.col("op") == "SET", F.col("grade")).alias("grade"), "ts")
+                       "op", *keys, F.when(F.col("op") == "SET", F.col("grade")).alias("grade"), "ts")
 
 
-def divergence(a: DataFrame, b: DataFrame) -> DataFrame:
+def divergence(a: DataFrame, b: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Keys on which two rosters disagree by presence or by grade.
 
     Returns ``(sid, course, grade_a, grade_b, in_a, in_b)``; two null grades
     are equal.
     """
-    ta = a.select(*KEY, F.col("grade").alias("grade_a"), F.lit(True).alias("in_a"))
-    tb = b.select(*KEY, F.col("grade").alias("grade_b"), F.lit(True).alias("in_b"))
-    j = ta.join(tb, list(KEY), "full")
-    j = j.select(*KEY, "grade_a", "grade_b", F.coalesce("in_a", F.lit(False)).alias("in_a"),
+    ta = a.select(*keys, F.col("grade").alias("grade_a"), F.lit(True).alias("in_a"))
+    tb = b.select(*keys, F.col("grade").alias("grade_b"), F.lit(True).alias("in_b"))
+    j = ta.join(tb, list(keys), "full")
+    j = j.select(*keys, "grade_a", "grade_b", F.coalesce("in_a", F.lit(False)).alias("in_a"),
                  F.coalesce("in_b", F.lit(False)).alias("in_b"))
     return j.where(~(F.col("in_a") & F.col("in_b")) | ~F.col("grade_a").eqNullSafe(F.col("grade_b")))
+
+
+# ---------------------------------------------------------- histories
+
+def grade_history(ops: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """The spans of time in which each key held a grade, over all logs together.
+
+    Time alone orders the operations (null as the epoch).  Of those of a key
+    at one time a DELETE counts before a SET, and of SETs the largest grade.
+    Setting the held grade again does not end a span.  Returns
+    ``keys + (grade, valid_from, valid_to)``; ``valid_to`` is null for a span
+    that has not ended.
+    """
+    states = _timed(mutations(ops)).groupBy(*keys, "_ots").agg(
+        F.when(~F.bool_or(F.col("op") == "DELETE"), F.max("grade")).alias("grade"))
+    before = running(in_ranges(states, keys, ["_ots"]), {"_before": (F.struct("_ots", "grade"), "max")}, keys, ["_ots"])
+    changes = written(before.where(~F.col("grade").eqNullSafe(F.col("_before.grade"))).drop("_before"), "grade_changes")
+    spans = running(changes, {"valid_to": (F.col("_ots"), "min")}, keys, ["_ots"], backwards=True)
+    return spans.where("grade is not null").select(*keys, "grade", F.col("_ots").alias("valid_from"), "valid_to")
+
+
+def overwritten_grades(ops: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """SETs that another store's next operation on the key replaced or deleted.
+
+    Operations are ordered by time (null as the epoch), then DELETEs before
+    SETs, grade and store; repeats count once.  Returns ``keys + (replica,
+    grade, ts, by_replica, by_grade, by_ts)``.
+    """
+    order = ["_ots", "op", "grade", "replica"]
+    distinct = _timed(mutations(ops)).select(*keys, *order).distinct()
+    rows = running(in_ranges(distinct, keys, order), {"_next": (F.struct(*order), "min")}, keys, order, backwards=True)
+    replaced = (F.col("_next.op") == "DELETE") | (F.col("_next.grade") != F.col("grade"))
+    return rows.where((F.col("op") == "SET") & (F.col("_next.replica") != F.col("replica")) & replaced).select(
+        *keys, "replica", "grade", F.col("_ots").alias("ts"), F.col("_next.replica").alias("by_replica"),
+        F.when(F.col("_next.op") == "SET", F.col("_next.grade")).alias("by_grade"), F.col("_next._ots").alias("by_ts"))

@@ -29,6 +29,7 @@ from tessera.functions.text import (
     stem_column,
     whitespace_words,
 )
+from tessera.session import written
 
 
 # ---------------------------------------------------------------- positions
@@ -51,6 +52,12 @@ def positional_index(docs: DataFrame, scope: str = "line", doc_col: str = "doc_i
     raise ValueError(f"unknown scope {scope!r}")
 
 
+def refresh_index(postings: DataFrame, docs: DataFrame) -> DataFrame:
+    """Replace the ``postings (pos, doc_id, word)`` of every document in ``docs``, even if it is blank now."""
+    kept = postings.join(docs.select("doc_id").distinct(), "doc_id", "left_anti")
+    return kept.select("pos", "doc_id", "word").unionByName(positional_index(docs).select("pos", "doc_id", "word"))
+
+
 def latest_word_by_position(postings: DataFrame, doc_col: str = "doc_id",
                             tie_cols: Sequence[str] = ("line_no",)) -> DataFrame:
     """For every position, the word of the document with the largest id.
@@ -257,6 +264,60 @@ def cooccurrence_pairs(lines: DataFrame, window: int = 1,
     return rows.groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("n"))
 
 
+def word_associations(pairs: DataFrame, k: int = 10) -> DataFrame:
+    """For each word the ``k`` neighbors that follow it far more often than chance would have it.
+
+    ``pairs (word, neighbor, n)`` are counts of forward pairs.  With ``w`` pairs
+    that start with the word, ``m`` that end with the neighbor and ``t`` in
+    all, a pair scores ``n * log2(n * t / (w * m))``; pairs no more frequent
+    than chance are left out, and ties go to the smaller neighbor.  Returns
+    ``(word, rank, neighbor, n, score)``.
+
+    ``pairs`` is read four times, so it should be a stored table; then the
+    pairs of a very common word also join in several tasks.  Each task keeps
+    only the best ``k`` of a word before they are ranked together.
+    """
+    firsts = pairs.groupBy("word").agg(F.sum("n").alias("w"))
+    seconds = pairs.groupBy("neighbor").agg(F.sum("n").alias("m"))
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    counted = pairs.join(firsts, "word").join(seconds, "neighbor").withColumn("t", F.lit(total))
+    exact, real = (lambda c, kind=kind: F.col(c).cast(kind) for kind in ("decimal(19,0)", "double"))
+    scored = counted.where(exact("n") * exact("t") > exact("w") * exact("m")).withColumn(
+        "score", F.col("n") * F.log2(real("n") * real("t") / (real("w") * real("m"))))
+    best = Window.partitionBy("word").orderBy(F.desc("score"), "neighbor")
+    return (scored.select("word", F.row_number().over(best).alias("rank"), "neighbor", "n", "score")
+            .where(F.col("rank") <= k))
+
+
+def frequent_phrases(docs: DataFrame, min_docs: int = 5, longest: int = 5, doc_col: str = "doc_id") -> DataFrame:
+    """Phrases of two to ``longest`` words that recur in ``min_docs`` documents or more, without fragments.
+
+    A phrase is a run of words of one line.  It is a fragment if a phrase of
+    one word more begins or ends with it and is in just as many documents.
+    Returns ``(phrase, words, articles, n)`` with the number of documents
+    and of places.  Each document is a row of ``docs`` and marks its distinct
+    phrases itself, so counting takes a single shuffle of partial counts.
+    """
+    def phrases(words: Column, size: int) -> Column:
+        n = F.greatest(F.size(words) - F.lit(size - 1), F.lit(0))
+        parts = F.arrays_zip(*(F.slice(words, i + 1, n) for i in range(size)))
+        return F.transform(parts, lambda p: F.concat_ws(" ", *(p[str(i)] for i in range(size))))
+
+    lines = F.transform(split_lines(F.lower("text")), whitespace_words)
+    sizes = range(2, longest + 1)
+    own = docs.select(F.flatten(F.transform(lines, lambda words: F.concat(*(phrases(words, size) for size in sizes)))).alias("places"))
+    once = F.array_distinct("places")
+    marked = F.concat(F.arrays_zip(F.col("places").alias("phrase"), F.array_repeat(F.lit(0), F.size("places")).alias("first")),
+                      F.arrays_zip(once.alias("phrase"), F.array_repeat(F.lit(1), F.size(once)).alias("first")))
+    counts = own.select(F.inline(marked)).groupBy("phrase").agg(
+        F.sum("first").alias("articles"), F.count_if(F.col("first") == 0).alias("n"))
+    known = written(counts.where(F.col("articles") >= min_docs).select(
+        "phrase", F.size(F.split("phrase", " ")).alias("words"), "articles", "n"), "phrases")
+    inner = F.expr("array(substring_index(phrase, ' ', words - 1), substring(phrase, instr(phrase, ' ') + 1))")
+    fragments = known.where("words > 2").select(F.explode(inner).alias("phrase"), "articles")
+    return known.join(fragments, ["phrase", "articles"], "left_anti").select("phrase", "words", "articles", "n")
+
+
 def cooccurrence_stripes(lines: DataFrame, window: int = 2,
                          vocabulary: Sequence[str] | None = None) -> DataFrame:
     """For each word, a map of symmetric neighbor counts within ``window``.

@@ -80,6 +80,21 @@ def latest_word_document_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.latest_word_by_position(postings, tie_cols=())
 
 
+def postings_index_refresh(spark: SparkSession, data_dir: str, files: int = 5) -> DataFrame:
+    """Bring an earlier index up to date with new and changed articles ``(pos, doc_id, word)``.
+
+    Postings of the given articles are replaced and all others kept, so
+    nothing else is indexed again, and refreshing the result with the same
+    articles changes nothing.  The new index goes to ``files`` part files of
+    ``pos<TAB>(doc_id, word)`` lines in a new folder.
+    """
+    docs = articles(spark, data_dir).select("doc_id", "text")
+    earlier = io.parse_postings(table(spark, data_dir, "posting_lines")).select("pos", "doc_id", "word")
+    index = written(T.refresh_index(earlier, docs), "refreshed_index")
+    io.write_lines(io.format_postings(index), new_output_dir(spark, "refreshed_postings"), files=files)
+    return index
+
+
 def postings_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed postings parsed from earlier index output ``(line_no, pos, doc_id, word)``."""
     return io.parse_postings(table(spark, data_dir, "posting_lines"))
@@ -268,6 +283,17 @@ def cooccurrence_pairs_all_words(spark: SparkSession, data_dir: str, window: int
     return T.cooccurrence_pairs(lower_line_words(spark, data_dir), window)
 
 
+def word_associations_build(spark: SparkSession, data_dir: str, window: int = 2, k: int = 10) -> DataFrame:
+    """The ``k`` words that follow each word within ``window`` far more often than by chance; written as a table."""
+    pairs = written(cooccurrence_pairs_all_words(spark, data_dir, window), "word_pairs")
+    return written(T.word_associations(pairs, k), "word_associations")
+
+
+def frequent_phrases_build(spark: SparkSession, data_dir: str, min_articles: int = 5) -> DataFrame:
+    """Phrases of two to five words that recur in ``min_articles`` articles or more; written as a table."""
+    return written(T.frequent_phrases(articles(spark, data_dir).select("doc_id", "text"), min_articles), "frequent_phrases")
+
+
 def top_vocabulary(spark: SparkSession, data_dir: str, k: int = 50) -> list[str]:
     """The top-``k`` terms as a Python list (at most ``k`` values reach the driver)."""
     return [r["term"] for r in top_terms(spark, data_dir, k).collect()]
@@ -376,3 +402,18 @@ WITH lines AS (
   SELECT w[i], w[i + 2] FROM p WHERE i + 2 <= len(w))
 SELECT word, neighbor, count(*) AS n FROM pairs GROUP BY word, neighbor
 """
+
+REFRESHED_POSTINGS_SQL = f"""
+SELECT pos, doc_id, word FROM ({PARSED_POSTINGS_SQL}) WHERE doc_id NOT IN (SELECT doc_id FROM articles)
+UNION ALL
+SELECT pos, doc_id, word FROM ({LINE_WORD_POSITIONS_SQL})
+"""
+
+WORD_ASSOCIATIONS_SQL = f"""
+WITH pairs AS ({FORWARD_WORD_PAIRS_SQL}),
+     counted AS (SELECT word, neighbor, n, CAST(sum(n) OVER (PARTITION BY word) AS DOUBLE) AS w,
+                        CAST(sum(n) OVER (PARTITION BY neighbor) AS DOUBLE) AS m, CAST(sum(n) OVER () AS DOUBLE) AS t FROM pairs),
+     scored AS (SELECT word, neighbor, n, n * log2(n * t / (w * m)) AS score FROM counted WHERE n * t > w * m)
+SELECT word, CAST(r AS INTEGER) AS rank, neighbor, n, score
+FROM (SELECT *, row_number() OVER (PARTITION BY word ORDER BY round(score, 9) DESC, neighbor) AS r FROM scored) WHERE r <= 10
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.parse import parse_float
 from tessera.operators import enrollment as E
 from tessera.plans.tables import table
-from tessera.session import new_output_dir
+from tessera.session import new_output_dir, written
 from tessera.sources import delimited as io
 
 REPORT_COLUMNS = {
@@ -54,9 +54,9 @@ def _write_report(spark: SparkSession, report: DataFrame, name: str, kind: str)
     """
     out = new_output_dir(spark, name)
     report.write.parquet(os.path.join(out, "table"))
-    written = spark.read.parquet(os.path.join(out, "table"))
-    io.write_delimited(written.orderBy(*_report_order(kind)), os.path.join(out, "report"), REPORT_COLUMNS[kind])
-    return written
+    stored = spark.read.parquet(os.path.join(out, "table"))
+    io.write_delimited(stored.orderBy(*_report_order(kind)), os.path.join(out, "report"), REPORT_COLUMNS[kind])
+    return stored
 
 
 # ------------------------------------------------------------- loading
@@ -152,6 +152,34 @@ def student_details_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_report(spark, E.student_details(parsed), "student_details", "listing")
 
 
+def attendance_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course, whether students who pass the exam attended more than those who do not."""
+    return E.outcome_attendance(records(spark, data_dir))
+
+
+def student_credit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courses taken, passed and still open, and credits earned, for every student."""
+    return E.student_credits(records(spark, data_dir))
+
+
+def enrollment_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored enrollment table brought up to date with newly delivered files.
+
+    A delivered line replaces all stored rows of its student, course and
+    period; of several such lines the last by file name and line number
+    counts.  Lines that lack a part of this key go to a quarantine folder.
+    The refreshed table is written to a new folder, never over the one read.
+    """
+    keys = ["student_id", "course", "period"]
+    lines = csv_lines(spark, data_dir).withColumn("raw_line", F.col("line"))
+    rows = io.parse_delimited(lines).where("student_id is null or student_id != 'student_id'")
+    complete = F.expr(" and ".join(f"{k} is not null" for k in keys))
+    rows.where(~complete).select("file_name", "line_no", F.col("raw_line").alias("line")).write.parquet(
+        new_output_dir(spark, "enrollment_rejected"))
+    fresh = E.replace_by_key(records(spark, data_dir), rows.where(complete), keys, ["file_name", "line_no"])
+    return written(fresh, "enrollment_refreshed")
+
+
 def approx_distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct students with attendance per (program, course).
 
@@ -228,3 +256,22 @@ WHERE student_id <> 'student_id' AND course IS NOT NULL AND program IS NOT NULL
 ORDER BY course, student_id, faculty_name, program, batch
 LIMIT 10
 """
+
+ATTENDANCE_BY_OUTCOME_SQL = f"""
+SELECT course, count(*) FILTER (WHERE passed) AS pass_count, count(*) FILTER (WHERE NOT passed) AS other_count,
+       avg(att) FILTER (WHERE passed) AS pass_attendance, avg(att) FILTER (WHERE NOT passed) AS other_attendance
+FROM (SELECT course, exam_result = 'Pass' AS passed, CAST({ATTENDANCE_AS_FLOAT_SQL} AS DOUBLE) AS att FROM enrollment_records
+      WHERE student_id <> 'student_id' AND exam_result IS NOT NULL)
+WHERE att IS NOT NULL AND NOT isnan(att)
+GROUP BY course
+"""
+
+CREDITS_BY_STUDENT_SQL = """
+WITH courses AS (
+  SELECT student_id, course, coalesce(bool_or(exam_result = 'Pass'), FALSE) AS passed,
+         CAST(max(course_credit) FILTER (WHERE exam_result = 'Pass') AS DOUBLE) AS credit
+  FROM enrollment_records WHERE student_id <> 'student_id' AND course IS NOT NULL GROUP BY student_id, course)
+SELECT student_id, count(*) AS courses_taken, count(*) FILTER (WHERE passed) AS courses_passed, coalesce(sum(credit), 0) AS credits,
+       coalesce(list(course ORDER BY course) FILTER (WHERE NOT passed), []) AS open_courses
+FROM courses GROUP BY student_id
+"""

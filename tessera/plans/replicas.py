@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import replicas as R
 from tessera.plans.tables import table
-from tessera.session import ensure_checkpoint_dir, new_output_dir
+from tessera.session import ensure_checkpoint_dir, new_output_dir, written
 from tessera.sources import oplog as logio
 from tessera.sources.rosters import PartitionedTable, changed_partitions
 
@@ -88,9 +88,9 @@ def oplog_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     compact = R.compact_log(entries(spark, data_dir))
     out = new_output_dir(spark, "oplog_compact")
     compact.write.parquet(os.path.join(out, "table"))
-    written = spark.read.parquet(os.path.join(out, "table"))
-    logio.append_oplog(written, os.path.join(out, "logs"))
-    return written
+    stored = spark.read.parquet(os.path.join(out, "table"))
+    logio.append_oplog(stored, os.path.join(out, "logs"))
+    return stored
 
 
 def oplog_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +100,16 @@ def oplog_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(out).select("replica", F.col("value").alias("line"))
 
 
+def grade_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's grades per course with the time for which each held, from all stores' logs; written as a table."""
+    return written(R.grade_history(entries(spark, data_dir)), "grade_history")
+
+
+def overwritten_grades_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grades that another store's later write replaced or deleted, for a review of conflicting updates."""
+    return R.overwritten_grades(entries(spark, data_dir))
+
+
 # ---------------------------------------------------------- keyed ops
 
 def keyed_get(spark: SparkSession, data_dir: str, replica: str = "sql") -> DataFrame:
@@ -203,14 +213,9 @@ def _lww_merge_job(spark, data_dir, target, source, relog):
     table_ = roster_of(spark, data_dir, target)
     src = log_of(spark, data_dir, source)
     out = new_output_dir(spark, f"merge_{source}_into_{target}")
-    if relog == "applied":
-        fold_dir = os.path.join(out, "fold")
-        R.ordered_replay(table_, src).write.parquet(fold_dir)
-        fold = spark.read.parquet(fold_dir)
-        merged = R.lww_final_rows(fold)
-    else:
-        fold, merged = None, R.merge_last_writer_wins(table_, src)
-    records = R.merged_log(log_of(spark, data_dir, target), table_, src, target, relog=relog, fold=fold)
+    replay = R.replay_ranges(table_, src)
+    merged = R.merge_last_writer_wins(table_, src, replay=replay)
+    records = R.merged_log(log_of(spark, data_dir, target), table_, src, target, relog=relog, replay=replay)
     logio.append_oplog(records, os.path.join(out, "logs"))
     snapshot = os.path.join(out, "snapshot")
     merged.write.parquet(snapshot)
@@ -284,13 +289,10 @@ def merge_into(tables: dict, logs: dict, target: str, source: str, merge_ts: str
     if policy == "source_wins":
         new_table = R.merge_source_wins(table_, src, merge_ts)
         records = R.merged_log(logs[target], table_, src, target, relog="all")
-    elif relog == "all":
-        new_table = R.merge_last_writer_wins(table_, src)
-        records = R.merged_log(logs[target], table_, src, target, relog="all")
     else:
-        fold = R.ordered_replay(table_, src).checkpoint()
-        new_table = R.lww_final_rows(fold)
-        records = R.merged_log(logs[target], table_, src, target, relog=relog, fold=fold)
+        replay = R.replay_ranges(table_, src)
+        new_table = R.merge_last_writer_wins(table_, src, replay=replay)
+        records = R.merged_log(logs[target], table_, src, target, relog=relog, replay=replay)
     records = records.select(*R.LOG_COLUMNS)
     if only_new:
         known, same = logs[target].alias("known"), ("op", *R.KEY, "grade", "ts")
@@ -520,3 +522,24 @@ SELECT coalesce(a.sid, b.sid) AS sid, coalesce(a.course, b.course) AS course, a.
 FROM a FULL OUTER JOIN b ON a.sid = b.sid AND a.course = b.course
 WHERE a.sid IS NULL OR b.sid IS NULL OR a.grade IS DISTINCT FROM b.grade
 """
+
+# Of operations on a key at one time a DELETE counts, else the largest grade.
+GRADE_SPANS_SQL = f"""
+WITH states AS (
+  SELECT sid, course, coalesce(ts, {_EPOCH}) AS began, CASE WHEN NOT bool_or(op = 'DELETE') THEN max(grade) END AS grade
+  FROM oplog_entries WHERE {_MUTATION} GROUP BY ALL),
+     changes AS (
+  SELECT * FROM (SELECT *, lag(grade) OVER w AS before FROM states WINDOW w AS (PARTITION BY sid, course ORDER BY began))
+  WHERE grade IS DISTINCT FROM before),
+     spans AS (SELECT *, lead(began) OVER (PARTITION BY sid, course ORDER BY began) AS until FROM changes)
+SELECT sid, course, grade, began AS valid_from, until AS valid_to FROM spans WHERE grade IS NOT NULL
+"""
+
+OVERWRITTEN_GRADES_SQL = f"""
+WITH ops AS (SELECT DISTINCT replica, op, sid, course, grade, coalesce(ts, {_EPOCH}) AS ts FROM oplog_entries WHERE {_MUTATION}),
+     linked AS (
+  SELECT *, lead(replica) OVER w AS by_replica, lead(op) OVER w AS by_op, lead(grade) OVER w AS by_grade, lead(ts) OVER w AS by_ts
+  FROM ops WINDOW w AS (PARTITION BY sid, course ORDER BY ts, op, grade NULLS FIRST, replica))
+SELECT sid, course, replica, grade, ts, by_replica, CASE WHEN by_op = 'SET' THEN by_grade END AS by_grade, by_ts
+FROM linked WHERE op = 'SET' AND by_replica <> replica AND (by_op = 'DELETE' OR by_grade <> grade)
+"""

@@ -101,15 +101,15 @@ def format_postings(postings: DataFrame) -> DataFrame:
     return postings.select(F.format_string("%d\t(%d, %s)", "pos", "doc_id", "word").alias("value"))
 
 
-def write_tsv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
-    """Write rows as tab-separated text part files, no quoting, no header.
+def write_tsv(df: DataFrame, path: str, columns: Sequence[str] | None = None, files: int | None = None) -> None:
+    """Write rows as tab-separated text part files (``files`` of them, if given), no quoting, no header.
 
     Values are written with their plain string form; the columns must not
     hold tabs or line breaks.
     """
     cols = list(columns or df.columns)
     line = F.concat_ws("\t", *[F.col(c).cast("string") for c in cols])
-    df.select(line.alias("value")).write.mode("errorifexists").text(path)
+    write_lines(df.select(line.alias("value")), path, files=files)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -119,6 +119,6 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .option("mode", "FAILFAST").csv(path))
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a one-column DataFrame of strings as text part files."""
-    lines.write.mode(mode).text(path)
+def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None) -> None:
+    """Write a one-column DataFrame of strings as text part files, in ``files`` of similar size if given."""
+    (lines.repartition(files) if files else lines).write.mode(mode).text(path)

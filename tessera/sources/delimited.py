@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tessera.functions.parse import parse_float, parse_int
 from tessera.operators.enrollment import ENROLLMENT_SCHEMA
+from tessera.sources.lines import numbered_lines
 
 
 def _fields_quoted(line: Column, n: int) -> list[Column]:
@@ -65,16 +66,8 @@ def parse_delimited(lines: DataFrame, schema: StructType = ENROLLMENT_SCHEMA, qu
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType = ENROLLMENT_SCHEMA,
                    quoted: bool = True) -> DataFrame:
-    """Read comma-separated text files by position, with file name and line number.
-
-    Line numbers come from the position in the file, so files are read whole
-    (one task per file) and split into lines.
-    """
-    raw = spark.read.text(path, wholetext=True)
-    lines = raw.select(F.col("_metadata.file_name").alias("file_name"),
-                       F.posexplode(F.split(F.col("value"), "\n", -1)).alias("line_no", "line"))
-    lines = lines.select("file_name", (F.col("line_no") + 1).cast("bigint").alias("line_no"), "line")
-    return parse_delimited(lines, schema, quoted)
+    """Read comma-separated text files by position, with file name and line number."""
+    return parse_delimited(numbered_lines(spark, path), schema, quoted)
 
 
 def _text(c: Column) -> Column:

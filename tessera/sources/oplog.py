@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.functions.parse import DECIMAL_INTEGER, parse_iso_timestamp
+from tessera.sources.lines import numbered_lines
 
 # Characters Python's str.strip() removes: ASCII whitespace, the information
 # separators, NEL, no-break space and the Unicode space separators.
@@ -79,19 +80,13 @@ def parse_oplog_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFra
 def read_oplog(spark: SparkSession, path: str, replica: str) -> tuple[DataFrame, DataFrame]:
     """Read one store's log folder; a missing folder is an empty log.
 
-    Line numbers are positions within each file, so files are read whole.
+    Line numbers are positions within each file, which several tasks may read.
     """
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return parse_oplog_lines(spark.createDataFrame([], LINE_SCHEMA))
-    raw = spark.read.text(path, wholetext=True)
-    # What follows the last line break is no line; other blank lines are reported as skipped.
-    text = F.regexp_replace("value", r"\n\z", "")
-    lines = raw.where("value != ''").select(F.lit(replica).alias("replica"),
-                                            F.posexplode(F.split(text, "\n", -1)).alias("line_no", "line"))
-    lines = lines.select("replica", (F.col("line_no") + 1).cast("bigint").alias("line_no"), "line")
-    return parse_oplog_lines(lines)
+    return parse_oplog_lines(numbered_lines(spark, path).select(F.lit(replica).alias("replica"), "line_no", "line"))
 
 
 def _time_text(ts: Column) -> Column:

@@ -5,6 +5,7 @@ import tempfile
 
 from tessera.sources.corpus import read_word_list
 from tessera.sources.delimited import parse_delimited, read_delimited
+from tessera.sources.lines import numbered_lines
 
 
 def test_read_delimited_numbers_lines_per_file(spark):
@@ -27,6 +28,24 @@ def test_read_delimited_numbers_lines_per_file(spark):
     assert sorted(tuple(r) for r in parse_delimited(lines).collect()) == sorted(tuple(r) for r in got.values())
 
 
+def test_one_file_is_numbered_by_several_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="lines-test-")
+    texts = {"long.txt": [f"line {i}" + "." * (i % 50) for i in range(5000)], "short.txt": ["", "a", "", "b"]}
+    for name, lines in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        found = numbered_lines(spark, folder)
+        got = {(r.file_name, r.line_no): r.line for r in found.collect()}
+        assert spark.read.text(folder).rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == {(name, i): line for name, lines in texts.items() for i, line in enumerate(lines, 1)}
+
+
 def test_read_word_list_trims_and_dedups(spark):
     # A made-up stop list with a comment, blanks, tabs, CRLF ends and a repeat.
     folder = tempfile.mkdtemp(prefix="words-test-")

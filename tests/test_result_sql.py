@@ -21,6 +21,10 @@ CASES = [
     (corpus.postings_scan, corpus.PARSED_POSTINGS_SQL),
     (corpus.latest_word_from_postings, corpus.LATEST_WORD_FROM_POSTINGS_SQL),
     (corpus.cooccurrence_pairs_all_words, corpus.FORWARD_WORD_PAIRS_SQL),
+    (corpus.postings_index_refresh, corpus.REFRESHED_POSTINGS_SQL),
+    (corpus.word_associations_build, corpus.WORD_ASSOCIATIONS_SQL),
+    (enrollment.attendance_outcome_report, enrollment.ATTENDANCE_BY_OUTCOME_SQL),
+    (enrollment.student_credit_report, enrollment.CREDITS_BY_STUDENT_SQL),
     (enrollment.drop_header_rows, enrollment.ENROLLMENT_WITHOUT_HEADERS_SQL),
     (enrollment.safe_cast_attendance, enrollment.ATTENDANCE_AS_NUMBER_SQL),
     (enrollment.require_fields, enrollment.ROWS_WITH_REQUIRED_FIELDS_SQL),
@@ -41,6 +45,8 @@ CASES = [
     (replicas.roster_as_of, replicas.ROSTER_AS_OF_APRIL_SQL),
     (replicas.oplog_reads, replicas.GET_ANSWERS_SQL),
     (replicas.merge_with_tombstones, replicas.TOMBSTONE_MERGE_SQL),
+    (replicas.grade_history_build, replicas.GRADE_SPANS_SQL),
+    (replicas.overwritten_grades_report, replicas.OVERWRITTEN_GRADES_SQL),
     (replicas.replica_divergence, replicas.ROSTER_DISAGREEMENTS_SQL),
 ]
 
@@ -48,6 +54,8 @@ CASES = [
 def normal(v):
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else round(v, 6)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
