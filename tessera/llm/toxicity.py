@@ -137,13 +137,17 @@ def held_out(doc_id):
 
 def training_sample(docs: DataFrame, labels: DataFrame, per_class: int, max_chars: int) -> tuple[list[str], list[int]]:
     """Texts and labels to learn from: at most ``per_class`` documents of each class, chosen by a
-    hash of the id, without held-out ones and those over ``max_chars`` characters."""
-    known = labels.where("toxic in (0, 1) and doc_id is not null").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    ids = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
+    hash of the id, without held-out ones and those over ``max_chars`` characters.
+
+    Labels are matched with documents before the choice, so labels of other documents change nothing.
+    """
+    known = labels.where("toxic in (0, 1) and doc_id is not null").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct()
+    usable = docs.where(F.length("text") <= max_chars).select("doc_id").distinct().join(known, "doc_id")
+    ids = [usable.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
     # At most 2 * per_class rows, so the broadcast is bounded.
-    chosen = F.broadcast(ids[0].unionAll(ids[1]).distinct())
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id").where(F.length("text") <= max_chars)
-            .select("text", "toxic").collect())
+    rows = docs.select("doc_id", "text").where(F.length("text") <= max_chars).join(F.broadcast(ids[0].unionAll(ids[1])), "doc_id")
+    # Rows that share an id do not widen the sample.
+    rows = rows.orderBy(F.xxhash64("doc_id", "text"), "text").limit(2 * per_class).select("text", "toxic").collect()
     return [r.text for r in rows], [r.toxic for r in rows]
 
 
