@@ -14,16 +14,17 @@ from tessera.llm.store import stored
 from tessera.plans.tables import table
 
 SHINGLE_WORDS = 5
-# One hash in this many is kept.
-SCALE = 8
+# One hash in this many is kept.  Of two texts that share n shingles, 0.75 ** n keep none of them: 4% at 11.
+SCALE = 4
 BLANKS = " \t\n\x0b\f\r"
 
 
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the sorted kept hashes of the 5-word shingles of column ``text`` as array ``name``.
 
-    A text of one to four words is one shingle.  The smallest hash is always
-    kept, so only texts without words have an empty fingerprint.
+    A text of one to four words is one shingle.  The union of the fingerprints
+    of two parts that overlap by four words is that of the whole text.  A very
+    short text may keep no hash, like one without words.
     """
     words, hashes = f"{name}_words", f"{name}_hashes"
     trimmed = F.btrim(F.lower(text), F.lit(BLANKS))
@@ -32,9 +33,7 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     return (rows.withColumn(words, F.when(trimmed != "", F.split(trimmed, "[ \\x09-\\x0D]+")).otherwise(F.array().cast("array<string>")))
             .withColumn(hashes, F.when(F.size(words) > 0, F.transform(
                 F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0))), shingle)).otherwise(F.array().cast("array<bigint>")))
-            .withColumn(name, F.filter(hashes, lambda h: h < limit))
-            .withColumn(name, F.when(F.size(name) > 0, F.array_sort(F.array_distinct(name)))
-                        .otherwise(F.array_compact(F.array(F.array_min(hashes)))))
+            .withColumn(name, F.array_sort(F.array_distinct(F.filter(hashes, lambda h: h < limit))))
             .drop(words, hashes))
 
 

@@ -2,12 +2,14 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
 import duckdb
+import xxhash
 
-from tessera.llm.fingerprints import document_fingerprints, fingerprints_of_edits
+from tessera.llm.fingerprints import document_fingerprints, fingerprints_of_edits, with_fingerprint
 from tessera.llm.secrets import document_secrets, find_secrets, redact_secrets
 from tessera.llm.url_rules import PAGE_RULES, PAGE_VERDICTS_SQL, judge_urls, page_verdicts
 
@@ -57,6 +59,47 @@ def test_fingerprints_of_documents(spark, data_dir):
     assert 0.5 < sum(r.near_edited for r in long) / len(long) < 0.75 and len(got) == len(docs)
 
 
+def plain_fingerprint(text):
+    words = re.sub("[A-Z]", lambda m: m[0].lower(), text).encode().split()
+    kept = set()
+    for i in range(max(1, len(words) - 4) if words else 0):
+        seed = 42
+        for word in words[i:i + 5]:
+            seed = xxhash.xxh64_intdigest(word, seed)
+        kept.add(seed - (1 << 64) if seed >> 63 else seed)
+    return sorted(h for h in kept if h < -(1 << 63) + (1 << 62))
+
+
+def test_fingerprints_and_likeness_recomputed(spark, data_dir):
+    docs = sorted((r.doc_id, r.text or "") for r in read(spark, data_dir, "documents").collect() if (r.text or "").isascii())
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    prints = {doc_id: plain_fingerprint(text) for doc_id, text in docs}
+    following = dict(zip(prints, [*list(prints)[1:], next(iter(prints))]))
+    alike = lambda a, b: len({*a} & {*b}) / len({*a} | {*b}) if a or b else 1.0
+    for r in fingerprints_of_edits(table).collect():
+        assert r.fingerprint == prints[r.doc_id] and r.edited_fingerprint == plain_fingerprint(r.edited)
+        assert r.near_edited == alike(r.fingerprint, r.edited_fingerprint) and r.near_next == alike(r.fingerprint, prints[following[r.doc_id]])
+
+
+def test_fingerprints_of_parts_merge(spark):
+    rnd = random.Random(7)
+    rows = []
+    for _ in range(100):
+        words = [str(rnd.randrange(1000)) for _ in range(rnd.randint(9, 60))]
+        cut = rnd.randint(5, len(words) - 4)
+        rows.append(tuple(" ".join(w) for w in (words, words[:cut], words[cut - 4:])))
+    df = spark.createDataFrame(rows, "whole string, head string, tail string")
+    for c in df.columns:
+        df = with_fingerprint(df, c, f"{c}_print")
+    assert all({*r.head_print} | {*r.tail_print} == {*r.whole_print} for r in df.collect())
+
+
+def test_fingerprints_of_a_very_long_text(spark):
+    text = "far away " * 400_000
+    rows = fingerprints_of_edits(spark.createDataFrame([(1, text), (2, "x y")], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_chars for r in rows} == {1: len(text), 2: 3} and all(len(r.fingerprint) <= 2 for r in rows)
+
+
 def test_fingerprints_of_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "ab"), (5, "one two three four five six seven"), (5, "one two three four five six seven"), (9, "é 漢 😀 x"), (None, "no id")]
     got = Counter((r.doc_id, r.edited) for r in fingerprints_of_edits(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, need int")).collect())
