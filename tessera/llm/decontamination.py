@@ -107,7 +107,7 @@ class Index:
         return np.stack([row[new], item[new], low[new], high[ends]], axis=1)
 
     def matches(self, texts):
-        """``(row, item, edits, first word, end word)`` of the best match of each item in each text."""
+        """``(row, item, edits, first word, end word, words of the item)`` of the best match of each item in each text."""
         words = hash_words(texts, fold=True)
         best = {}
         for row, i, low, high in self.candidates(words).tolist():
@@ -116,7 +116,7 @@ class Index:
                 skipped = low - int(words.first[row])
                 match = (edits, skipped + first, skipped + end)
                 best[row, i] = min(best.get((row, i), match), match)
-        return [(row, self.ids[i], *match) for (row, i), match in sorted(best.items())]
+        return [(row, self.ids[i], *match, len(self.items[i])) for (row, i), match in sorted(best.items())]
 
 
 def item_blocks(benchmark: DataFrame):
@@ -129,19 +129,19 @@ def item_blocks(benchmark: DataFrame):
         yield items.sparkSession.sparkContext.broadcast(([r.item_id for r in rows], [r.text for r in rows]))
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, min_words: int = 8) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, min_words: int = 1) -> DataFrame:
     """Benchmark items that occur in documents with at most ``max_edits`` word edits per item word.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; case of A-Z is ignored.  Returns a row per document row and
-    item: ``doc_id``, ``item_id``, ``edits``, and ``first_word`` and
-    ``end_word`` of the best match.  Null and empty texts match nothing, and
-    neither do items of fewer than ``min_words`` words, which are ordinary
-    phrases; with ``min_words=1`` they are searched too.  ``max_edits`` is
-    below 1.  Repeated rows give repeated matches.
+    item: ``doc_id``, ``item_id``, ``edits``, ``first_word`` and ``end_word`` of
+    the best match, and ``item_words``.  An item of a few words may be an
+    ordinary phrase; its length lets the caller decide, and items of fewer
+    than ``min_words`` words are not searched.  Null and empty texts match
+    nothing.  ``max_edits`` is below 1.  Repeated rows give repeated matches.
     """
     types = [df.schema[c].dataType for df, c in ((docs, "doc_id"), (benchmark, "item_id"))]
-    schema = "doc_id {}, item_id {}, edits long, first_word long, end_word long".format(*(t.simpleString() for t in types))
+    schema = "doc_id {}, item_id {}, edits long, first_word long, end_word long, item_words long".format(*(t.simpleString() for t in types))
     item_type = to_arrow_type(types[1])
 
     def search(held) -> DataFrame:
@@ -150,10 +150,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: fl
             for batch in batches:
                 for part in slices(batch, "text"):
                     found = index.matches(part["text"])
-                    row, item, *rest = zip(*found) if found else [()] * 5
+                    row, item, *rest = zip(*found) if found else [()] * 6
                     yield pa.RecordBatch.from_arrays(
                         [part["doc_id"].take(pa.array(row, pa.int64())), pa.array(item, item_type), *(pa.array(x, pa.int64()) for x in rest)],
-                        names=["doc_id", "item_id", "edits", "first_word", "end_word"])
+                        names=["doc_id", "item_id", "edits", "first_word", "end_word", "item_words"])
 
         return docs.select("doc_id", "text").mapInArrow(run, schema)
 
@@ -161,7 +161,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: fl
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, min_words: int = 8) -> DataFrame:
-    """``docs`` without the rows in which ``find_benchmark_passages`` finds an item, without a shuffle."""
+    """``docs`` without the rows in which ``find_benchmark_passages`` finds an item, without a shuffle.
+
+    Items of fewer than ``min_words`` words are ordinary phrases and drop nothing.
+    """
     def keep(rows: DataFrame, held) -> DataFrame:
         def run(batches):
             index = Index(*held.value, max_edits, min_words)

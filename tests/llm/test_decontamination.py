@@ -43,7 +43,7 @@ def test_edited_passages_and_odd_rows(spark):
             want.add((i, item))
         docs.append((i, " ".join(text)))
     docs += [(900, None), (901, ""), (None, " ".join(items[0][1]).upper()), (902, "x " * 60_000 + " ".join(items[1][1]))]
-    want |= {(None, 0), (902, 1)}
+    want |= {(None, 0), (902, 1), (902, 52)}
     bench = [(i, " ".join(w)) for i, w in items] + [(50, None), (51, ""), (52, "x x"), (None, None)]
     got = {(r.doc_id, r.item_id) for r in find_benchmark_passages(
         spark.createDataFrame([(*d, 7) for d in docs], "doc_id long, text string, item_id int"),
