@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
@@ -21,6 +21,20 @@ NULL_TEXT = "\\N"
 EMPTY_TEXT = "\\E"
 
 
+def _marked(c: str) -> Column:
+    """Text in which no value looks like a marker: backslashes are doubled and an empty value is marked."""
+    return F.when(F.col(c) == "", EMPTY_TEXT).otherwise(F.replace(c, F.lit("\\"), F.lit("\\\\")))
+
+
+def _marked_value(value: str | None) -> str | None:
+    """The same for a single value."""
+    return EMPTY_TEXT if value == "" else value and value.replace("\\", "\\\\")
+
+
+def _unmarked(c: str) -> Column:
+    return F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.replace(c, F.lit("\\\\"), F.lit("\\")))
+
+
 def _tsv_options(writer_or_reader):
     return (writer_or_reader.option("sep", "\t").option("quote", "").option("escape", "")
             .option("nullValue", NULL_TEXT).option("emptyValue", EMPTY_TEXT)
@@ -48,20 +62,24 @@ class PartitionedTable:
                schema: StructType = ROSTER_SCHEMA) -> "PartitionedTable":
         path = os.path.join(parent, name)
         table = cls(df.sparkSession, path, by, schema, owned=True)
-        _tsv_options(df.select(*schema.fieldNames()).write.mode("errorifexists").partitionBy(by)).csv(path)
+        _tsv_options(table._to_text(df).write.mode("errorifexists").partitionBy(by)).csv(path)
         return table
 
+    def _texts(self) -> list[str]:
+        return [f.name for f in self.schema.fields if isinstance(f.dataType, StringType) or f.name == self.by]
+
+    def _to_text(self, df: DataFrame) -> DataFrame:
+        return df.select(*(_marked(c).alias(c) if c in self._texts() else c for c in self.schema.fieldNames()))
+
     def read(self) -> DataFrame:
         data_fields = [f for f in self.schema.fields if f.name != self.by]
         file_schema = StructType(data_fields + [StructField(self.by, StringType())])
         df = _tsv_options(self.spark.read.schema(file_schema)).csv(self.path)
-        text = {f.name for f in data_fields if isinstance(f.dataType, StringType)}
-        return df.select(*(F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if c in text else c
-                           for c in self.schema.fieldNames()))
+        return df.select(*(_unmarked(c).alias(c) if c in self._texts() else c for c in self.schema.fieldNames()))
 
     def rewrite(self, changed_rows: DataFrame, emptied: Sequence[str] = ()) -> None:
         """Replace the partitions present in ``changed_rows``; drop ``emptied`` ones."""
-        writer = (changed_rows.select(*self.schema.fieldNames()).write.mode("overwrite")
+        writer = (self._to_text(changed_rows).write.mode("overwrite")
                   .option("partitionOverwriteMode", "dynamic").partitionBy(self.by))
         _tsv_options(writer).csv(self.path)
         if emptied and not self._owned:
@@ -71,7 +89,7 @@ class PartitionedTable:
         # Folder names escape characters such as / and : in the value.
         names = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
         for value in emptied:
-            part = jvm.org.apache.hadoop.fs.Path(self.path, names.getPartitionPathString(self.by, value))
+            part = jvm.org.apache.hadoop.fs.Path(self.path, names.getPartitionPathString(self.by, _marked_value(value)))
             if fs.exists(part):
                 fs.delete(part, True)
 
@@ -82,8 +100,9 @@ class PartitionedTable:
         fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
         prefix = f"{self.by}="
         names = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        return sorted(names.unescapePathName(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(root)
-                      if s.isDirectory() and s.getPath().getName().startswith(prefix))
+        found = [names.unescapePathName(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(root)
+                 if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+        return sorted("" if value == EMPTY_TEXT else value.replace("\\\\", "\\") for value in found)
 
 
 def changed_partitions(old: DataFrame, new: DataFrame, by: str = "course") -> tuple[DataFrame, DataFrame]:

@@ -30,19 +30,19 @@ from tessera.operators.enrollment import drop_header_rows
 from tessera.operators.text import clean_word_list, remove_stopwords
 from tessera.sources.oplog import parse_oplog_lines
 
-# Largest stop list the document-frequency job inlines into its expressions.
-STOP_LIST_MAX = 100_000
 
-
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: str | None = None) -> DataFrame:
     """Stream table ``name`` of ``data_dir`` as its Parquet files appear.
 
     The table is either one file ``<name>.parquet`` or a folder of that name
-    whose part files arrive over time.
+    whose part files arrive over time.  ``bytes_per_batch`` (such as ``"10g"``)
+    bounds what one micro-batch reads.
     """
     path = os.path.join(data_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     if jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jvm_path).isDirectory():
         return reader.parquet(path)
@@ -98,13 +98,11 @@ def document_frequency_stream(spark: SparkSession, data_dir: str, out_dir: str)
     name).  Each file is one row, so its distinct terms are found inside the
     row, without per-(file, term) state.
     """
-    stop_words = [r.word for r in clean_word_list(
-        spark.read.parquet(os.path.join(data_dir, "stopword_lines.parquet"))).limit(STOP_LIST_MAX + 1).collect()]
-    if len(stop_words) > STOP_LIST_MAX:
-        raise ValueError("stop list too large to inline")
-    stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
-    docs = table_stream(spark, data_dir, "articles").dropDuplicates(["file_name"])
-    kept = F.array_except(analysis_tokens(F.col("text")), stop)
+    words = clean_word_list(spark.read.parquet(os.path.join(data_dir, "stopword_lines.parquet")))
+    # A single row, so every document meets it once.
+    stop = F.broadcast(words.agg(F.collect_list("word").alias("stop")))
+    docs = table_stream(spark, data_dir, "articles").dropDuplicates(["file_name"]).join(stop, F.lit(True))
+    kept = F.array_except(analysis_tokens(F.col("text")), "stop")
     terms = docs.select(F.explode(_distinct_stems(kept)).alias("term"))
     df = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     run_until_caught_up(df, out_dir, os.path.join(out_dir, "_checkpoint"))

@@ -26,6 +26,14 @@ def test_partitioned_store_keeps_text_and_drops_awkward_courses(spark):
     assert {tuple(r) for r in store.read().collect()} == {("c", "C1", "F", t), rows[3]}
 
 
+def test_partitioned_store_keeps_values_that_look_like_markers(spark):
+    rows = [("a", "", "\\N", None), ("b", "c", "\\E", None), ("c", "\\E", "\\\\N", None), ("d", "\\N", "", None), ("\\", "c", None, None), ("", "d\\", "A", None)]
+    store = PartitionedTable.create(spark.createDataFrame(rows, R.ROSTER_SCHEMA), new_output_dir(spark, "markers"))
+    assert {tuple(r) for r in store.read().collect()} == set(rows) and store.partitions() == sorted({r[1] for r in rows})
+    store.rewrite(spark.createDataFrame([("x", "c", "\\N", None)], R.ROSTER_SCHEMA), ["", "\\E"])
+    assert {tuple(r) for r in store.read().collect()} == {("x", "c", "\\N", None), rows[3], rows[5]}
+
+
 def test_log_times_do_not_depend_on_the_zone(spark):
     ops = spark.createDataFrame([("s", 1, "SET", "a", "c", "A", dt.datetime(2025, 3, 9, 2, 30)),
                                  ("s", 2, "SET", "a", "c", "A", dt.datetime(2025, 3, 9, 2, 30, 0, 1200))], LOG)

@@ -6,6 +6,7 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tessera.plans import corpus, enrollment, replicas
 from tessera.streaming import jobs as S
@@ -89,3 +90,12 @@ def test_tombstone_merge_stream_resume(spark, data_dir):
     shutil.move(parts[1], folder)
     got = S.tombstone_merge_stream(spark, work, out)
     assert same(got, replicas.merge_with_tombstones(spark, data_dir))
+
+
+def test_stop_list_of_any_length(spark, tmp_path):
+    spark.createDataFrame([(1, "a.txt", "w7 river w100000"), (2, "b.txt", "river")], "doc_id long, file_name string, text string").write.parquet(str(tmp_path / "articles.parquet"))
+    words = spark.range(100_001).select("id", F.concat(F.lit("river"), "id").alias("line")).unionByName(
+        spark.createDataFrame([(-1, "w")], "id long, line string"))
+    words.select(F.col("id").alias("line_no"), "line").write.parquet(str(tmp_path / "stopword_lines.parquet"))
+    got = {r.term: r.df for r in S.document_frequency_stream(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert got == {"7": 1, "100000": 1, "river": 2}
