@@ -39,7 +39,9 @@ END = 2
 WORD = re.compile(f" ?[!-~{LETTERS}]+")
 # Byte-level tokens spell a printable byte as its Latin-1 character, and the others from U+0100 on.
 # Line feeds stay: they part the words.
-BYTES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173]) if b != ord("\n")}
+BYTES = np.arange(256, dtype="<u4")
+BYTES[[*range(33), *range(127, 161), 173]] = np.arange(256, 324)
+BYTES[ord("\n")] = ord("\n")
 # Pieces remembered by a worker; beyond that it starts afresh, which costs time but changes nothing.
 REMEMBERED = 150_000
 # New pieces tokenized as one text; the tokenizer slows down on longer ones.
@@ -88,7 +90,8 @@ class Encoder:
         for piece in pieces:
             (words if WORD.fullmatch(piece) else others).append(piece)
         spelled = "\n".join(words)
-        spelled = (spelled.lower() if self.pattern is DROPS_SPACE else spelled).encode().decode("latin-1").translate(BYTES)
+        spelled = (spelled.lower() if self.pattern is DROPS_SPACE else spelled).encode()
+        spelled = BYTES[np.frombuffer(spelled, np.uint8)].tobytes().decode("utf-32-le")
         tokens = list(map(self.tokenizer.model.tokenize, spelled.split("\n") if words else []))
         mark = self.mark.strip(" ")
         plain = [p for p in others if mark not in p and not p.isspace()]
@@ -116,7 +119,7 @@ class Encoder:
         pieces = [[] if w else self.pattern.findall(t) for t, w in zip(texts, whole)]
         number = np.cumsum([0, *map(len, pieces)])
         every = pa.array(chain.from_iterable(pieces), pa.string()).dictionary_encode()
-        distinct, own = every.dictionary.to_pylist(), every.indices.to_numpy()
+        distinct, own = every.dictionary.to_numpy(zero_copy_only=False).tolist(), every.indices.to_numpy()
         code = np.fromiter(map(known.get, distinct, repeat(-1)), np.int64, len(distinct))
         missing = np.flatnonzero(code < 0)
         if len(missing):
