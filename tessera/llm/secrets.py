@@ -88,13 +88,14 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
 def redact_secrets(docs: DataFrame, mark: str = "[secret]", scope: int = SCOPE) -> DataFrame:
     """``docs`` with every credential in ``text`` replaced by ``mark``; endpoints stay, as they name no secret.
 
-    Other columns are kept.  Rows are matched with their spans by ``doc_id``,
-    so those without one, or with a repeated one, are matched by their text.
+    Other columns are kept.  Only texts that may hold a credential are
+    searched and joined with their spans, so all others pass without a shuffle.
     """
-    keyed = docs.withColumn("_text_key", F.sha2(F.coalesce("text", F.lit("")), 256))
-    texts = docs.select(F.sha2(F.coalesce("text", F.lit("")), 256).alias("doc_id"), "text")
-    spans = find_secrets(texts, scope).where("exists(spans, s -> s.kind != 'endpoint')").dropDuplicates(["doc_id"])
-    spans = stored(spans.select(F.col("doc_id").alias("_text_key"), F.filter("spans", lambda s: s["kind"] != "endpoint").alias("_spans")), "secret-texts")
+    may_hold = F.coalesce(reduce(Column.__or__, (F.col("text").rlike(pattern) for kind, pattern, _, _ in PARTS if kind != "endpoint")), F.lit(False))
+    keyed = docs.where(may_hold).withColumn("_text_key", F.sha2("text", 256))
+    found = find_secrets(keyed.select(F.col("_text_key").alias("doc_id"), "text"), scope).dropDuplicates(["doc_id"])
+    spans = found.select(F.col("doc_id").alias("_text_key"), F.filter("spans", lambda s: s["kind"] != "endpoint").alias("_spans")).where("size(_spans) > 0")
+    spans = stored(spans, "secret-texts")
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
     step = lambda state, s: F.when(s["start"] < state["at"], F.struct(
         state["done"].alias("done"), F.greatest(state["at"], s["end"]).alias("at"))).otherwise(F.struct(
@@ -102,7 +103,8 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]", scope: int = SCOPE)
     clean = F.aggregate("_spans", start, step, lambda state: F.concat(state["done"], F.substring(
         F.col("text"), (state["at"] + 1).cast("int"), F.length("text"))))
     joined = keyed.join(spans, "_text_key", "left")
-    return joined.select(*(F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean).alias("text") if c == "text" else F.col(c) for c in docs.columns))
+    redacted = joined.select(*(F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean).alias("text") if c == "text" else F.col(c) for c in docs.columns))
+    return docs.where(~may_hold).unionByName(redacted)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

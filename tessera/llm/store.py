@@ -6,7 +6,9 @@ import sys
 import types
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.session import shared_dir
 
@@ -27,6 +29,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_place(df: DataFrame) -> DataFrame:
+    """Each row as ``row``, with its ``place`` in the Parquet files that ``df`` reads; other tables are written first."""
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("number")).alias("place")
+    try:
+        return df.select(place, F.struct("*").alias("row"))
+    except AnalysisException:
+        return stored(df, "rows").select(place, F.struct("*").alias("row"))
+
+
 def filesystem(path: str):
     """The Arrow file system that holds ``path`` and the path inside it."""
     from pyarrow import fs

@@ -29,3 +29,13 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(r) for r in corpus_pipeline.near_copies(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, text), (1, other), (None, "c d e f g h"), (3, None), (4, "")], key=str)
+
+
+def test_columns_with_names_of_the_stages(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    # A made-up credential.
+    rows = [(1, text, "x", 5), (2, text, "y", 6), (3, "password = abcdefgh12", "z", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string, place int")
+    kept = corpus_pipeline.near_copies(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+    assert sorted(map(tuple, corpus_pipeline.secrets(spark, docs, "").collect())) == [rows[0], rows[1], (3, "[secret]", "z", 7)]
