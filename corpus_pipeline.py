@@ -14,7 +14,7 @@ from tessera.llm.decontamination import drop_contaminated
 from tessera.llm.ngram_join import similar_groups
 from tessera.llm.packing import pack_documents
 from tessera.llm.secrets import redact_secrets
-from tessera.llm.store import stored
+from tessera.llm.store import stored, with_place
 from tessera.llm.tokens import tokenizer_file
 from tessera.llm.toxicity import drop_toxic
 from tessera.plans.tables import table
@@ -28,14 +28,13 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id, or any if none has an id.
 
-    Rows are told apart by a number of their own, so repeated rows count as
-    copies and different texts that share an id do not.
+    Rows are told apart by their place in the files they are read from, so
+    repeated rows count as copies and different texts that share an id do not.
     """
-    # Written once, so that every later read sees the same numbers.
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
-    ranked = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row").alias("doc_id"), "text")
-    copies = similar_groups(ranked).where("doc_id != component_id").select("doc_id.row")
-    return rows.join(stored(copies, "copies"), "row", "left_anti").select(docs.columns)
+    rows = with_place(docs)
+    ranked = rows.select(F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "place").alias("doc_id"), "row.text")
+    copies = similar_groups(ranked).where("doc_id != component_id").select("doc_id.place")
+    return rows.join(stored(copies, "copies"), "place", "left_anti").select("row.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +44,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts; every document stays."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    clean = redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return clean
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
