@@ -8,11 +8,11 @@ the texts are.  Documents whose registers agree in a whole band are
 candidates.  Their estimated similarity, corrected for registers that agree by
 chance, drops most false ones before the full sets decide.
 
-No group of copies is expanded into pairs.  Equal sets are one vertex, and the
-vertices of a band are compared with a pivot, the one most like all others.  Two
-sets that link, but not both with the pivot, must differ from it in a shared
-shingle, so the members meet again in smaller groups, one for each way to differ
-from the pivot.  That goes on until no group holds two components.
+Copies are not expanded into pairs: equal sets are one vertex, and the others of
+a band are first compared with the one that is most like all others.  Then only
+those still outside the band's largest component are compared with the rest.
+That finds every link, but many texts that are alike without reaching the
+threshold are still compared with each other.
 """
 
 from __future__ import annotations
@@ -108,9 +108,10 @@ def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(near).mapInArrow(keep, "a long, b long")
 
 
-def shingles_of(vertices: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """The full set of each of the ``vertices`` as ``(id, size, items)``; other texts are not read into sets."""
-    needed = vertices.select("vertex").distinct().join(classes, "vertex").select("vertex", "doc_id", "text_hash")
+def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs of classes whose full sets reach the similarity; only texts of these pairs are read into sets."""
+    pairs = stored(pairs, "candidates")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct().join(classes, "vertex").select("vertex", "doc_id", "text_hash")
     texts = docs.join(needed, ["doc_id", "text_hash"]).groupBy("vertex").agg(F.first("text").alias("text"))
 
     def items(batches):
@@ -120,59 +121,7 @@ def shingles_of(vertices: DataFrame, classes: DataFrame, docs: DataFrame, width:
                 yield pa.RecordBatch.from_arrays([rows["vertex"], pa.array([len(s) for s in sets], pa.int64()),
                                                   pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "size", "items"])
 
-    return texts.mapInArrow(items, "id long, size long, items binary")
-
-
-def several_roots(groups: DataFrame) -> DataFrame:
-    """The rows of all groups that hold more than one component."""
-    mixed = groups.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    return groups.join(mixed.select("band"), "band")
-
-
-def by_difference(led: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Group vertices again, by the shingles in which they differ from their pivot.
-
-    Linked sets ``x`` and ``y`` differ in at most ``c * (|x| + |y|)`` shingles.  So
-    their differences from the pivot share all but so many, and it is enough
-    to look at the first of each, in an order that all sets of a pivot have:
-    what they add, which is rare, before what they lack.
-    """
-    reach = (100 - percent) / (100 + percent) * (1 + 100 / percent)
-
-    def differences(batches):
-        for batch in batches:
-            found = []
-            for own, pivot in zip(batch["items_v"].to_pylist(), batch["items_p"].to_pylist()):
-                own, pivot = np.frombuffer(own, U64), np.frombuffer(pivot, U64)
-                differ = np.concatenate((np.setdiff1d(own, pivot, assume_unique=True), np.setdiff1d(pivot, own, assume_unique=True)))
-                found.append(differ[:int(reach * len(own)) + 1].view(np.int64))
-            ends = np.cumsum([0, *map(len, found)])
-            keys = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found) if found else [], pa.int64()))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("pivot", "vertex", "root", "weight")), keys],
-                                             names=["pivot", "vertex", "root", "weight", "keys"])
-
-    side = lambda name, c: sets.select(F.col("id").alias(name), F.col("items").alias(f"items_{c}"))
-    rows = (led.select("pivot", "vertex", "root", "weight").distinct().join(side("vertex", "v"), "vertex").join(side("pivot", "p"), "pivot")
-            .mapInArrow(differences, "pivot long, vertex long, root long, weight long, keys array<long>"))
-    return rows.select("pivot", "vertex", "root", "weight", F.explode("keys").alias("key")).select(
-        F.xxhash64("pivot", "key").alias("band"), "vertex", "root", "weight")
-
-
-def links_within(groups: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that connect all vertices of ``groups (band, vertex, root, weight)`` that belong together."""
-    links = stored(groups.select(F.col("vertex").alias("a"), F.col("vertex").alias("b")).where("false"), "links")
-    while True:
-        groups = stored(several_roots(groups), "groups")
-        if groups.isEmpty():
-            return links
-        pivots = groups.groupBy("band").agg(F.max(F.struct("weight", "vertex", "root")).alias("top")).select(
-            "band", F.col("top.vertex").alias("pivot"), F.col("top.root").alias("pivot_root"))
-        led = stored(groups.join(pivots, "band").where("vertex != pivot"), "led")
-        pairs = led.where("root != pivot_root").select(F.least("vertex", "pivot").alias("a"), F.greatest("vertex", "pivot").alias("b")).distinct()
-        links = stored(links.unionByName(verified(likely(pairs, classes, percent), sets, percent)), "links")
-        roots = connected_components(links).withColumnRenamed("root", "new_root")
-        led = led.join(roots.withColumnRenamed("id", "vertex"), "vertex", "left").withColumn("root", F.coalesce("new_root", "vertex"))
-        groups = by_difference(several_roots(led), sets, percent)
+    return verified(pairs, stored(texts.mapInArrow(items, "id long, size long, items binary"), "sets"), percent)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
@@ -193,12 +142,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
                      .select(F.monotonically_increasing_id().alias("vertex"), "digest", "of.*"), "classes")
     band = lambda i: F.xxhash64(F.lit(i), F.expr(f"substring(registers, {2 * ROWS * i + 1}, {2 * ROWS})"))
     bands = classes.select("vertex", F.explode(F.array(*map(band, range(BANDS)))).alias("band"))
-    shared = stored(bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"), "bands")
+    sized = stored(bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"), "bands")
     # A vertex that shares large bands is like many others.
-    weights = shared.groupBy("vertex").agg(F.sum("n").alias("weight"))
-    groups = shared.join(weights, "vertex").select("band", "vertex", F.col("vertex").alias("root"), "weight")
-    sets = stored(shingles_of(shared, classes, docs, width), "sets")
-    roots = connected_components(links_within(groups, classes, sets, percent))
+    weighed = stored(sized.join(sized.groupBy("vertex").agg(F.sum("n").alias("weight")), "vertex").select("band", "vertex", "weight"), "weighed")
+    pivots = weighed.groupBy("band").agg(F.max(F.struct("weight", "vertex"))["vertex"].alias("first"))
+    members = stored(weighed.join(pivots, "band").select("band", "vertex", "first"), "members")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return stored(confirmed(likely(pairs.distinct(), classes, percent), classes, docs, width, percent), "links")
+
+    first = links(members.where("vertex != first").select(F.least("first", "vertex").alias("a"), F.greatest("first", "vertex").alias("b")))
+    roots = connected_components(first)
+    labelled = stored(members.join(roots.withColumnRenamed("id", "vertex"), "vertex", "left").select("band", "vertex", F.coalesce("root", "vertex").alias("root")), "labelled")
+    largest = (labelled.groupBy("band", "root").count().groupBy("band").agg(F.max(F.struct("count", "root")).alias("most"), F.count("*").alias("n"))
+               .where("n > 1").select("band", F.col("most.root").alias("main")))
+    mixed = stored(labelled.join(largest, "band"), "mixed")
+    outside = mixed.where("root != main").select("band", F.col("vertex").alias("other"), F.col("root").alias("other_root"))
+    rest = mixed.join(outside, "band").where("root != other_root and (root = main or vertex < other)")
+    roots = connected_components(first.unionByName(links(rest.select(F.least("vertex", "other").alias("a"), F.greatest("vertex", "other").alias("b")))))
 
     grouped = stored(classes.join(roots.withColumnRenamed("id", "vertex"), "vertex", "left").select("digest", "doc_id", F.coalesce("root", "vertex").alias("root")), "grouped")
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
