@@ -4,8 +4,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from tessera.llm.decontamination import benchmark_leaks, best_match, find_benchmark_passages
+from tessera.llm.decontamination import Index, benchmark_leaks, best_match, find_benchmark_passages
 
 
 def edits_within(item, text):
@@ -73,6 +75,26 @@ def test_every_passage_within_the_edits_is_found(spark):
         assert all(edits_within(items[r.item_id], docs[r.doc_id][r.first_word:r.end_word]) == r.edits for r in found)
 
 
+@pytest.mark.parametrize("words", [1, 4, 5, 9, 10, 14, 15, 20, 33, 60])
+def test_recall_by_length_and_edits(words):
+    # Items and edited passages are made up for the test.
+    rnd = random.Random(words)
+    word = lambda: "".join(rnd.choice("abcdefghij") for _ in range(3))
+    items = [[word() for _ in range(words)] for _ in range(20)]
+    index = Index(list(range(20)), list(map(" ".join, items)), 0.2, 1)
+    for edits in range(words // 5 + 1):
+        texts = []
+        for item in items * 3:
+            passage = list(item)
+            for _ in range(edits):
+                at = rnd.randrange(len(passage))
+                passage[at:at + rnd.randint(0, 1)] = [word()] * rnd.randint(0, 1)
+            texts.append(" ".join([word(), word()] + passage + [word()]))
+        found = {(m[0], m[1]) for m in index.matches(pa.array(texts))}
+        caught = sum((row, row % 20) in found for row in range(60))
+        assert caught == 60 if edits == 0 else caught >= 59
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h i j")], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")
