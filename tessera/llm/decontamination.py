@@ -4,8 +4,8 @@ A random walk reads a passage word by word and at each step moves on or stays,
 as a hash of the word at hand decides.  Walks over two versions of a passage
 soon read the same words at the same steps again after an edit, so few edits
 leave few differing steps.  Each of many walks samples some of its steps; a
-window of a document, as long as an item, is a candidate if any walk samples
-the same words from both.  Half of the walks start at the last word and run
+window of a document, about as long as an item, is a candidate if any walk
+samples the same words from both.  Half of the walks start at the last word and run
 backwards, so edits near one end leave the other.  The exact edit distance in
 words decides between the item and the best run of words there.
 
@@ -31,9 +31,9 @@ U64 = np.uint64
 # Words of a run; items of which edits may leave no such run are found by shorter ones.
 RUN_WORDS = 3
 # Walks in each direction, and the steps that each compares.
-WALKS = 32
+WALKS = 16
 SAMPLES = 3
-# Which steps: parts of the item's length.
+# Which steps: parts of the window's length.
 SHARES = np.random.default_rng(7).random((WALKS, SAMPLES))
 # Words read by the walks held at a time.
 WALK_CELLS = 1 << 21
@@ -87,6 +87,15 @@ def walk_keys(words: np.ndarray, start: np.ndarray, stop: np.ndarray, length: np
     return keys
 
 
+def window_length(size: np.ndarray) -> np.ndarray:
+    """Words of the windows compared with an item: its own number, cut to three binary digits.
+
+    Items of similar length share windows, so each is walked for few lengths.
+    """
+    unit = np.maximum(np.frexp(size.astype(np.float64))[1] - 3, 0)
+    return size >> unit << unit
+
+
 def marked(keys: np.ndarray) -> np.ndarray:
     marks = np.zeros(1 << FILTER_BITS, dtype=bool)
     marks[keys & U64(len(marks) - 1)] = True
@@ -101,6 +110,7 @@ class Index:
         size = np.diff(words.first)
         self.ids = ids
         self.items = [words.hash[a:b] for a, b in zip(words.first, words.first[1:])]
+        self.size, self.length = size, window_length(size)
         self.allowed = (max_edits * size).astype(np.int64)
         searched = np.flatnonzero(size >= max(1, min_words))
         # Each edit changes at most as many runs as a run has words; the others stay.
@@ -112,12 +122,14 @@ class Index:
         for w in np.unique(width[searched]).tolist():
             keys, starts = hash_windows(words, w)
             own = np.isin(np.searchsorted(words.first, starts, "right") - 1, searched[width[searched] == w])
-            # Of each length: the runs that stay, and the words that a passage may have.
-            kinds = {(int(size[i]), max(1, int(left(w)[i])), int(size[i] + self.allowed[i])) for i in searched if width[i] == w}
-            self.runs.append((w, marked(keys[own]), sorted(kinds)))
+            # Of each window length: the runs that stay, and the words that a passage may have.
+            of = searched[width[searched] == w]
+            alike = [of[self.length[of] == n] for n in np.unique(self.length[of])]
+            kinds = [(int(self.length[i[0]]), max(1, int(left(w)[i].min())), int((size + self.allowed)[i].max())) for i in alike]
+            self.runs.append((w, marked(keys[own]), kinds))
         self.walks = []
         for order, (hashes, first) in zip((searched, len(size) - 1 - searched), self.directions(words)):
-            keys = walk_keys(hashes, first[order], first[order + 1], size[searched]).ravel()
+            keys = walk_keys(hashes, first[order], first[order + 1], self.length[searched]).ravel()
             by_key = np.argsort(keys, kind="stable")
             self.walks.append((keys[by_key], np.tile(searched, WALKS)[by_key], marked(keys)))
 
@@ -163,10 +175,10 @@ class Index:
             low, high = (np.searchsorted(known, keys, s) for s in ("left", "right"))
             many = high - low
             item = owner[np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())]
-            at, size = (np.repeat(x[window], many) for x in (start, length))
+            at = np.repeat(start[window], many)
             slack = self.allowed[item]
             row = np.searchsorted(words.first, n - 1 - at if side else at, "right") - 1
-            begin, end = at - slack, at + size + 2 * slack
+            begin, end = at - slack, at + self.size[item] + 2 * slack
             if side:
                 begin, end = n - end, n - begin
             spans.append(np.stack([row, item, np.maximum(begin, words.first[row]), np.minimum(end, words.first[row + 1])], axis=1))
