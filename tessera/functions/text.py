@@ -1,8 +1,8 @@
 """Column expressions shared by the corpus jobs.
 
 Everything here is a built-in Spark expression, evaluated in the JVM inside
-whole-stage code generation; only :func:`stem_column` runs Python, and it is
-meant for distinct tokens.
+whole-stage code generation; only :func:`stem_column` and
+:func:`distinct_stems` run Python, and they remember the words already stemmed.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from tessera.functions.porter import stem
 
@@ -51,17 +51,26 @@ _STEM_CACHE: dict[str, str] = {}
 _STEM_CACHE_LIMIT = 1_000_000
 
 
-@pandas_udf(StringType())
-def stem_column(words: pd.Series) -> pd.Series:
-    """Porter stem of each lower-cased word in an Arrow batch.
-
-    Each distinct word of the batch is stemmed at most once per worker.
-    """
+def _stems(words: set[str]) -> dict[str, str]:
+    """A dictionary that holds the stem of each of ``words``, stemmed at most once per worker."""
     cache = _STEM_CACHE
-    fresh = [w for w in words.dropna().unique() if w not in cache]
+    fresh = [w for w in words if w not in cache]
     if len(cache) + len(fresh) > _STEM_CACHE_LIMIT:
         cache.clear()
-        fresh = list(words.dropna().unique())
+        fresh = words
     for w in fresh:
         cache[w] = stem(w)
-    return words.map(cache, na_action="ignore")
+    return cache
+
+
+@pandas_udf(StringType())
+def stem_column(words: pd.Series) -> pd.Series:
+    """Porter stem of each lower-cased word in an Arrow batch."""
+    return words.map(_stems(set(words.dropna())), na_action="ignore")
+
+
+@pandas_udf(ArrayType(StringType()))
+def distinct_stems(words: pd.Series) -> pd.Series:
+    """Distinct Porter stems of each array of lower-cased words."""
+    stems = _stems({w for row in words.dropna() for w in row})
+    return words.map(lambda row: list({stems[w] for w in row}), na_action="ignore")

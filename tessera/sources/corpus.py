@@ -13,26 +13,48 @@ from tessera.functions.parse import DECIMAL_INTEGER
 from tessera.operators.text import clean_word_list
 
 
-def _empty_files(batches):
-    """List the zero-length, non-hidden files under each folder (runs on an executor)."""
-    import pandas as pd
+# Levels of folders that are dealt out one by one before each task lists the rest below its own.
+DEALT_LEVELS = 2
+
+
+def _empty_files(recursive: bool):
+    """Replace folders by the zero-length, non-hidden files in them; unless ``recursive``, folders in them stay folders."""
+    import pyarrow as pa
     import pyarrow.fs as pafs
 
-    for pdf in batches:
-        names = []
-        for folder in pdf["folder"]:
-            if folder.startswith("file:"):
-                fs, root = pafs.LocalFileSystem(), "/" + folder[len("file:"):].lstrip("/")
-            elif "://" in folder:
-                fs, root = pafs.FileSystem.from_uri(folder)
-            else:
-                fs, root = pafs.LocalFileSystem(), folder
-            for info in fs.get_file_info(pafs.FileSelector(root, recursive=True)):
-                parts = info.path[len(root):].strip("/").split("/")
-                hidden = any(part.startswith(("_", ".")) for part in parts)
-                if info.type == pafs.FileType.File and info.size == 0 and not hidden:
-                    names.append(info.base_name)
-        yield pd.DataFrame({"file_name": pd.Series(names, dtype=object), "text": ""})
+    def entries(folder: str):
+        if folder.startswith("file:"):
+            fs, root = pafs.LocalFileSystem(), "/" + folder[len("file:"):].lstrip("/")
+        elif "://" in folder:
+            fs, root = pafs.FileSystem.from_uri(folder)
+        else:
+            fs, root = pafs.LocalFileSystem(), folder
+        outer = folder.rstrip("/")
+        for info in fs.get_file_info(pafs.FileSelector(root, recursive=recursive)):
+            inner = info.path[len(root.rstrip("/")):].strip("/")
+            if any(part.startswith(("_", ".")) for part in inner.split("/")):
+                continue
+            if info.type == pafs.FileType.File and info.size == 0:
+                yield None, info.base_name
+            elif info.type == pafs.FileType.Directory and not recursive:
+                yield f"{outer}/{inner}", None
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                found = [(None, row["file_name"])] if row["folder"] is None else list(entries(row["folder"]))
+                yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], names=["folder", "file_name"])
+
+    return run
+
+
+def list_empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """Names of the zero-length files below a folder, as ``(file_name)``, listed by a task for each folder in it."""
+    schema = "folder string, file_name string"
+    found = spark.createDataFrame([(path, None)], schema)
+    for _ in range(DEALT_LEVELS):
+        found = found.mapInArrow(_empty_files(recursive=False), schema).repartition(spark.sparkContext.defaultParallelism, "folder", "file_name")
+    return found.mapInArrow(_empty_files(recursive=True), schema).select("file_name")
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -43,16 +65,13 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     name up to its first dot, so ``123.txt.bak`` and ``123.TXT`` both give
     ``123``.  Files are read whole and packed into tasks by size.
 
-    Spark's file scans skip zero-length files, so an executor task lists the
-    folder for them (no listing passes through the driver); each gives a
-    row with empty text.
+    Spark's file scans skip zero-length files, so these are listed apart, by
+    tasks that share the folders below ``path``; each gives a row with empty text.
     """
-    raw = spark.read.format("binaryFile").load(path)
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     read = raw.select(F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
                       F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
-    empty = spark.createDataFrame([(path,)], "folder string").mapInPandas(
-        _empty_files, "file_name string, text string")
-    files = read.unionByName(empty)
+    files = read.unionByName(list_empty_files(spark, path).withColumn("text", F.lit("")))
     return files.select(F.substring_index(F.col("file_name"), ".", 1).alias("doc"), "file_name", "text")
 
 

@@ -15,15 +15,13 @@ course), per file seen or per roster key; never per input row.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType
 
-from tessera.functions.porter import stem
-from tessera.functions.text import analysis_tokens, stem_column
+from tessera.functions.text import analysis_tokens, distinct_stems, stem_column
 from tessera.operators import replicas as R
 from tessera.operators.common import broadcast_if_small, epoch_if_null
 from tessera.operators.enrollment import drop_header_rows
@@ -31,6 +29,22 @@ from tessera.operators.text import clean_word_list, remove_stopwords
 from tessera.sources.oplog import parse_oplog_lines
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    inner = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return inner.getFileSystem(spark._jsc.hadoopConfiguration()), inner
+
+
+def _finished(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The completely written tables ``<label>=<number>`` in ``folder`` by number."""
+    store, inner = _file_system(spark, folder)
+    if not store.exists(inner):
+        return {}
+    names = [status.getPath().getName() for status in store.listStatus(inner)]
+    done = [n for n in names if "=" in n and store.exists(_file_system(spark, os.path.join(folder, n, "_SUCCESS"))[1])]
+    return {int(n.partition("=")[2].partition("-")[0]): os.path.join(folder, n) for n in done}
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: str | None = None) -> DataFrame:
     """Stream table ``name`` of ``data_dir`` as its Parquet files appear.
 
@@ -43,8 +57,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     reader = spark.readStream.schema(schema)
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jvm_path).isDirectory():
+    store, inner = _file_system(spark, path)
+    if store.getFileStatus(inner).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
@@ -64,11 +78,31 @@ def run_until_caught_up(df: DataFrame, out_dir: str, checkpoint_dir: str, mode:
 
 
 def current_snapshot(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The newest update of every key across all written batches."""
-    updates = spark.read.parquet(os.path.join(out_dir, "updates"))
-    values = [c for c in updates.columns if c not in keys and c != "batch"]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    """The newest update of every key across all written batches.
+
+    The result is kept in ``<out>/snapshots/upto=<last batch>-<unique name>``.
+    The next call starts from it and reads only the batches written since, so
+    a job that has run for years costs no more than its keys and its newest
+    updates.  Older snapshots and the batches before them are never read again.
+    """
+    batches = _finished(spark, os.path.join(out_dir, "updates"))
+    snapshots = _finished(spark, os.path.join(out_dir, "snapshots"))
+    known = max(snapshots, default=-1)
+    tables = {b: path for b, path in batches.items() if b > known}
+    if known >= 0:
+        if not tables:
+            return spark.read.parquet(snapshots[known])
+        tables[known] = snapshots[known]
+    if not tables:
+        raise FileNotFoundError(f"no batch has been written to {out_dir}")
+    read = spark.read.parquet(*tables.values())
+    values = [c for c in read.columns if c not in keys]
+    # Both kinds of folder name the batch after the equals sign.
+    batch = F.regexp_extract("_metadata.file_path", r"/(?:batch|upto)=(\d+)[^/]*/[^/]+$", 1).cast("long")
+    latest = read.groupBy(*keys).agg(F.max_by(F.struct(*values), batch).alias("v"))
+    path = os.path.join(out_dir, "snapshots", f"upto={max(tables)}-{uuid.uuid4().hex}")
+    latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- corpus
@@ -85,12 +119,6 @@ def term_counts_stream(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     return current_snapshot(spark, out_dir, ["term"])
 
 
-@pandas_udf(ArrayType(StringType()))
-def _distinct_stems(tokens):
-    """Distinct Porter stems of each row's lower-cased tokens."""
-    return tokens.map(lambda ts: sorted({stem(t.lower()) for t in ts}) if ts is not None else None)
-
-
 def document_frequency_stream(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Keep document frequencies up to date as files arrive; returns ``(term, df)``.
 
@@ -103,7 +131,7 @@ def document_frequency_stream(spark: SparkSession, data_dir: str, out_dir: str)
     stop = F.broadcast(words.agg(F.collect_list("word").alias("stop")))
     docs = table_stream(spark, data_dir, "articles").dropDuplicates(["file_name"]).join(stop, F.lit(True))
     kept = F.array_except(analysis_tokens(F.col("text")), "stop")
-    terms = docs.select(F.explode(_distinct_stems(kept)).alias("term"))
+    terms = docs.select(F.explode(distinct_stems(F.transform(kept, F.lower))).alias("term"))
     df = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     run_until_caught_up(df, out_dir, os.path.join(out_dir, "_checkpoint"))
     return current_snapshot(spark, out_dir, ["term"])

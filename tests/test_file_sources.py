@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from tessera.sources.corpus import read_word_list
+from tessera.sources.corpus import list_empty_files, read_corpus, read_word_list
 from tessera.sources.delimited import parse_delimited, read_delimited
 from tessera.sources.lines import numbered_lines
 
@@ -52,3 +52,17 @@ def test_read_word_list_trims_and_dedups(spark):
     with open(os.path.join(folder, "stop.txt"), "w", newline="") as f:
         f.write("# list\r\nthe\r\n  a \r\n\r\nthe\r\nof\tnote\r\n\t\r\n")
     assert sorted(r.word for r in read_word_list(spark, folder).collect()) == ["# list", "a", "of", "the"]
+
+
+def test_corpus_with_empty_files_at_any_depth(spark, tmp_path):
+    texts = {"1.txt": "one", "2.txt": "", "a/3.txt": "", "a/b/4.txt": "four\n", "a/b/c/d/5.txt": "", "e/6.txt.bak": " ", "_hidden/7.txt": "", "a/.8.txt": ""}
+    for name, text in texts.items():
+        path = tmp_path / "texts" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    seen = {name.split("/")[-1]: text for name, text in texts.items() if "_" not in name and "/." not in name}
+    for folder in (str(tmp_path / "texts"), f"file:{tmp_path}/texts/"):
+        rows = read_corpus(spark, folder).collect()
+        assert {r.file_name: r.text for r in rows} == seen and len(rows) == len(seen)
+        assert {r.doc for r in rows} == set("123456")
+        assert sorted(r.file_name for r in list_empty_files(spark, folder).collect()) == ["2.txt", "3.txt", "5.txt"]

@@ -99,3 +99,22 @@ def test_stop_list_of_any_length(spark, tmp_path):
     words.select(F.col("id").alias("line_no"), "line").write.parquet(str(tmp_path / "stopword_lines.parquet"))
     got = {r.term: r.df for r in S.document_frequency_stream(spark, str(tmp_path), str(tmp_path / "out")).collect()}
     assert got == {"7": 1, "100000": 1, "river": 2}
+
+
+def test_snapshots_read_each_batch_once(spark, tmp_path):
+    out = str(tmp_path)
+    write = lambda batch, rows: spark.createDataFrame(rows, "k string, n long").write.parquet(f"{out}/updates/batch={batch}")
+    read = lambda: {r.k: r.n for r in S.current_snapshot(spark, out, ["k"]).collect()}
+    write(0, [("a", 1), (None, 1)])
+    write(9, [("a", 5), ("b", 1)])
+    assert read() == {"a": 5, "b": 1, None: 1}
+    write(10, [("a", 2), ("c", None)])
+    # Half a batch, as a job that was stopped leaves it.
+    write(11, [("a", 99)])
+    os.remove(f"{out}/updates/batch=11/_SUCCESS")
+    assert read() == read() == {"a": 2, "b": 1, "c": None, None: 1}
+    assert len(os.listdir(f"{out}/snapshots")) == 2
+    # Batches that a snapshot holds are no longer needed.
+    os.rename(f"{out}/updates/batch=9", f"{out}/old")
+    write(12, [("b", 7)])
+    assert read() == {"a": 2, "b": 7, "c": None, None: 1}
