@@ -13,7 +13,10 @@ Copies are handled without listing all pairs of a group:
   n-grams (the one least edited) is compared with the others;
 * then only documents still outside the largest component of an n-gram are
   compared with the rest of it.  Every pair that could join two components
-  is among these, so the components are exact.
+  is among these, so the components are exact;
+* the filters see only a set's size and the n-gram's place in it, so they are
+  applied to the distinct ones first.  Texts that share a common passage but
+  cannot be alike are never paired.
 """
 
 from __future__ import annotations
@@ -165,11 +168,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     largest = stored(labelled.groupBy("token", "root").count().groupBy("token")
                      .agg(F.max(F.struct("count", "root")).alias("most"), F.count("*").alias("n"))
                      .where("n > 1").select("token", F.col("most.root").alias("main")), "main")
-    mixed = labelled.join(largest, "token")
+    mixed = stored(labelled.join(largest, "token"), "mixed")
     outside = mixed.where("root != main").select("token", *(F.col(c).alias(f"{c}_o") for c in ("id", "size", "place", "root")))
-    rest = mixed.join(outside, "token").where(
-        (F.col("root") != F.col("root_o")) & ((F.col("root") == F.col("main")) | (F.col("id") < F.col("id_o")))
-        & may_link(percent, F.col("size"), F.col("place"), F.col("size_o"), F.col("place_o")))
+    kinds = mixed.select("token", "size", "place").distinct()
+    fitting = stored(kinds.join(outside.select("token", "size_o", "place_o").distinct(), "token")
+                     .where(may_link(percent, F.col("size"), F.col("place"), F.col("size_o"), F.col("place_o"))), "fitting")
+    rest = mixed.join(fitting, ["token", "size", "place"]).join(outside, ["token", "size_o", "place_o"]).where(
+        (F.col("root") != F.col("root_o")) & ((F.col("root") == F.col("main")) | (F.col("id") < F.col("id_o"))))
     more = verified(_ordered(rest, "id", "id_o"), sets, percent)
     roots = connected_components(links.unionByName(more))
 

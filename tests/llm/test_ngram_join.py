@@ -4,6 +4,8 @@ import os
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tessera.llm.components import connected_components
 from tessera.llm.ngram_join import document_groups, similar_groups
 
@@ -79,3 +81,10 @@ def test_components_of_long_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 200)] + [(500, i) for i in range(501, 560)] + [(600, 600)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert got == {**{i: 0 for i in range(201)}, **{i: 500 for i in range(500, 560)}}
+
+
+def test_pages_of_one_template_are_not_paired(spark):
+    # Made-up pages: a long common passage and too many words of their own to be alike; all pairs would take minutes.
+    own = [F.concat(F.lit(f" w{k}x"), F.col("id")) for k in range(4)]
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(" ".join(f"t{i}" for i in range(20))), *own).alias("text"))
+    assert similar_groups(docs).where("doc_id != component_id or n_shingles != 20").isEmpty()
