@@ -2,7 +2,8 @@
 
 ``run(spark, data_dir)`` applies the stages to the ``documents`` of a data
 folder.  Each stage gets what the one before it kept, written as Parquet and
-read again, so a lost executor costs no more than a part of one stage.
+read again, so a lost executor costs no more than a part of one stage.  The
+tables that a stage stores on its way are deleted once its result is written.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from tessera.llm.decontamination import drop_contaminated
 from tessera.llm.ngram_join import similar_groups
 from tessera.llm.packing import pack_documents
 from tessera.llm.secrets import redact_secrets
-from tessera.llm.store import stored, with_place
+from tessera.llm.store import new_folder, scratch_folder, stored, stored_at, with_place
 from tessera.llm.tokens import tokenizer_file
 from tessera.llm.toxicity import drop_toxic
 from tessera.plans.tables import table
@@ -68,5 +69,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir`` and return the packed sequences."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        name = name.replace(" ", "-")
+        result = new_folder(spark, f"corpus-{name}")
+        with scratch_folder(spark, f"{name}-scratch"):
+            docs = stored_at(stage(spark, docs, sf_dir), result)
     return docs

@@ -5,6 +5,8 @@ from __future__ import annotations
 import sys
 import types
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +15,29 @@ from pyspark.sql import functions as F
 from tessera.session import shared_dir
 
 
+# The folder that takes new tables while ``scratch_folder`` is open.
+SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A path under the shared folder that no other run uses."""
-    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A path under the shared folder, or under the open scratch folder, that no other run uses."""
+    return f"{(SCRATCH.get() or shared_dir(spark)).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str):
+    """Collect all tables stored inside the block in a new folder, and delete it when the block ends.
+
+    What is to outlive the block must be written to a path made before it.
+    """
+    path = new_folder(spark, name)
+    token = SCRATCH.set(path)
+    try:
+        yield
+    finally:
+        SCRATCH.reset(token)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,7 +46,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage, keeps the rows safe from lost executors, and lets
     adaptive execution split skewed keys of the joins that follow.
     """
-    path = new_folder(df.sparkSession, name)
+    return stored_at(df, new_folder(df.sparkSession, name))
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it back."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

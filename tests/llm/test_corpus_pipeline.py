@@ -2,8 +2,10 @@
 
 import os
 
+import pytest
+
 import corpus_pipeline
-from tessera.llm.store import stored
+from tessera.llm.store import new_folder, scratch_folder, stored, stored_at
 
 
 def test_stages(spark, data_dir):
@@ -39,3 +41,18 @@ def test_columns_with_names_of_the_stages(spark):
     kept = corpus_pipeline.near_copies(spark, docs, "")
     assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
     assert sorted(map(tuple, corpus_pipeline.secrets(spark, docs, "").collect())) == [rows[0], rows[1], (3, "[secret]", "z", 7)]
+
+
+def test_tables_stored_on_the_way_are_deleted(spark):
+    result = new_folder(spark, "result")
+    with scratch_folder(spark, "work"):
+        first = stored(spark.range(5), "first")
+        inside = os.path.dirname(new_folder(spark, "next"))
+        assert os.listdir(inside)
+        kept = stored_at(first.where("id > 2"), result)
+    assert not os.path.exists(inside) and sorted(r.id for r in kept.collect()) == [3, 4]
+    with pytest.raises(ZeroDivisionError), scratch_folder(spark, "work"):
+        stored(spark.range(5), "first")
+        inside = os.path.dirname(new_folder(spark, "next"))
+        1 / 0
+    assert not os.path.exists(inside) and os.path.dirname(new_folder(spark, "next")) == os.path.dirname(result)
