@@ -116,6 +116,12 @@ def test_last_writer_wins_and_propagation(spark, folder, roster_rows, log_rows):
     assert got == want
 
 
+def test_last_writer_wins_jobs(spark, folder, roster_rows, log_rows):
+    for job, target, source in ((P.mongo_merge_job, "mongo", "sql"), (P.sql_merge_job, "sql", "hive")):
+        state, _ = M.lww(M.roster_dict(store(roster_rows, target)), store(log_rows, source))
+        assert as_state(job(spark, folder)) == state
+
+
 def test_tombstones(spark, folder, roster_rows, log_rows):
     want = M.tombstones(M.roster_dict(store(roster_rows, "mongo")), store(log_rows, "sql"))
     got = {(r.sid, r.course): (r.grade, r.ts, r.deleted) for r in P.merge_with_tombstones(spark, folder).collect()}
