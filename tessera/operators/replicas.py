@@ -19,9 +19,9 @@ compaction, point-in-time reads, the order-free merge with tombstones and
 the source-wins merge (whose outcome depends only on the last mutation,
 whether any DELETE occurs and the spread of the SETs' times and grades).
 
-Answering GETs and numbering mutations are running aggregates, which
-:mod:`tessera.operators.ranges` computes over sorted ranges, so no window holds
-a hot key's history.
+Answering GETs and numbering mutations are running aggregates, for which
+:mod:`tessera.operators.ranges` cuts the history of a hot key into sorted
+ranges, so no window holds all of it.
 
 The rows that the strict last-writer-wins merge leaves follow from a running
 maximum over each key's later operations.  Which operations applied on the
@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from tessera.operators.common import epoch_if_null
-from tessera.operators.ranges import across_borders, in_ranges, running, same
+from tessera.operators.ranges import large_in_ranges, running, same
 from tessera.session import written
 
 KEY = ("sid", "course")
@@ -206,7 +206,7 @@ def number_mutations(log: DataFrame, keys: Sequence[str] = ("replica",) + KEY) -
     ``seq`` is one plus a running count of the key's earlier mutations;
     repeated rows get consecutive numbers.
     """
-    ranges = in_ranges(_timed(mutations(log)), keys, REPLAY_ORDER)
+    ranges = large_in_ranges(_timed(mutations(log)), keys, REPLAY_ORDER)
     counted = running(ranges, {"_before": (F.lit(1).cast("bigint"), "sum")}, keys, REPLAY_ORDER)
     return counted.select(*log.columns, (F.col("_before") + 1).alias("seq"))
 
@@ -221,7 +221,7 @@ def answer_reads(table: DataFrame, ops: DataFrame, keys: Sequence[str] = KEY) ->
     """
     rows = _timed(ops.where(is_mutation() | (F.col("op") == "GET")).select(*keys, "op_id", "op", "grade", "ts"))
     last = F.when(F.col("op") != "GET", F.struct("op_id", "_ots", "op", "grade"))
-    rows = running(in_ranges(rows, keys, REPLAY_ORDER), {"_prior": (last, "max")}, keys, REPLAY_ORDER)
+    rows = running(large_in_ranges(rows, keys, REPLAY_ORDER), {"_prior": (last, "max")}, keys, REPLAY_ORDER)
     gets = rows.where(F.col("op") == "GET")
     t = table.select(*keys, F.col("grade").alias("t_grade"))
     gets = gets.join(t, list(keys), "left")
@@ -307,7 +307,7 @@ def answer_reads_insert_only(table: DataFrame, ops: DataFrame, keys: Sequence[st
     """
     rows = _timed(ops.where(is_mutation() | (F.col("op") == "GET")).select(*keys, "op_id", "op", "grade", "ts"))
     position = F.struct("op_id", "_ots", "op", "grade")
-    rows = running(in_ranges(rows, keys, REPLAY_ORDER), {
+    rows = running(large_in_ranges(rows, keys, REPLAY_ORDER), {
         "_last_delete": (F.when(F.col("op") == "DELETE", position), "max"),
         "_last_set": (F.when(F.col("op") == "SET", position), "max")}, keys, REPLAY_ORDER)
     opening = (F.col("op") == "SET") & (F.col("_last_set").isNull() | (
@@ -329,7 +329,7 @@ def replay_ranges(table: DataFrame, ops: DataFrame, keys: Sequence[str] = KEY) -
     stored = table.select(*keys, F.lit(_STORED_OP_ID).cast("bigint").alias("op_id"), F.lit(None).cast("string").alias("op"),
                           "grade", "ts")
     muts = mutations(ops).select(*keys, "op_id", "op", "grade", "ts")
-    return in_ranges(_timed(stored.unionByName(muts)), keys, REPLAY_ORDER)
+    return large_in_ranges(_timed(stored.unionByName(muts)), keys, REPLAY_ORDER)
 
 
 def _lasting(later: str) -> Column:
@@ -362,28 +362,28 @@ def merge_last_writer_wins(table: DataFrame, ops: DataFrame, keys: Sequence[str]
 
 
 def _held_at_borders(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The time that each key crossing into a range holds there: ``_range + keys + _held``, null if absent.
+    """The time that each key with several ranges holds where it enters one: ``_range + keys + _held``, null if absent.
 
     What a range does to a key is told by two times, whatever its length: the
     latest time of its mutations, and the time of the row that it leaves to
     an absent key.  A row at least as new as the first passes through the
-    range untouched, and anything else ends as the second.  A range gives at
-    most two such summaries, so the driver chains them.
+    range untouched, and anything else ends as the second.  There is one such
+    summary per range and one per large group at most, so the driver chains them.
     """
     inside = (Window.partitionBy("_range", *keys).orderBy(*map(F.desc_nulls_last, REPLAY_ORDER))
               .rowsBetween(Window.unboundedPreceding, -1))
-    rows = across_borders(ranges, keys).withColumn("_later", F.max("_ots").over(inside))
+    rows = ranges.where("_range is not null").withColumn("_later", F.max("_ots").over(inside))
     kept = F.when(_lasting("_later"), F.struct("op_id", "_ots", "op"))
     effects = (rows.withColumn("_kept", kept).groupBy("_range", *keys)
                .agg(F.max("_ots").alias("latest"), F.coalesce(F.max(F.when(F.col("op").isNull(), F.col("_kept"))), F.min("_kept"))["_ots"].alias("left")))
-    held, times = [], {}
-    for row in effects.orderBy("_range").collect():
+    effects, held, times = effects.orderBy("_range").toArrow(), [], {}
+    for row in effects.to_pylist():
         key = tuple(row[k] for k in keys)
         before = times.get(key)
-        held.append((row["_range"], *key, before))
+        held.append(before)
         times[key] = before if before is not None and before >= row["latest"] else row["left"]
-    types = ", ".join(f"`{k}` {ranges.schema[k].dataType.simpleString()}" for k in keys)
-    return ranges.sparkSession.createDataFrame(held, f"_range int, {types}, _held timestamp_ntz")
+    entered = effects.select(["_range", *keys]).append_column("_held", pa.array(held, effects.schema.field("latest").type))
+    return ranges.sparkSession.createDataFrame(entered, ranges.select("_range", *keys, F.col("_ots").alias("_held")).schema)
 
 
 def applied_operations(table: DataFrame, ops: DataFrame, keys: Sequence[str] = KEY, replay: DataFrame | None = None) -> DataFrame:
@@ -396,11 +396,11 @@ def applied_operations(table: DataFrame, ops: DataFrame, keys: Sequence[str] = K
     ``keys + (op_id, op, grade, ts, seq)`` with ``seq`` from 1 in replay order per key.
     """
     ranges = replay if replay is not None else replay_ranges(table, ops, keys)
-    # At most two rows per range.
+    # One row per range and one per large group at most.
     entering = F.broadcast(_held_at_borders(ranges, keys))
     group = ["_range", *keys]
     rows = ranges.alias("r").join(entering.alias("e"), same(group, "r", "e"), "left").select("r.*", "e._held")
-    ordered = rows.repartition("_range").sortWithinPartitions(*group, *REPLAY_ORDER)
+    ordered = rows.repartition(*group).sortWithinPartitions(*group, *REPLAY_ORDER)
 
     def replayed(batches):
         current = held = None
@@ -423,6 +423,18 @@ def applied_operations(table: DataFrame, ops: DataFrame, keys: Sequence[str] = K
     return numbered.select(*keys, "op_id", "op", "grade", "ts", (F.col("_before") + 1).alias("seq"))
 
 
+def unlogged(ops: DataFrame, log: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """The mutations of ``ops`` that ``log`` does not hold, each once, at its first place: ``LOG_COLUMNS`` without the store.
+
+    Mutations are the same if operation, key, time and a SET's grade are.
+    """
+    same_if = ["op", *keys, F.when(F.col("op") == "SET", F.col("grade")).alias("grade"), "ts"]
+    known = mutations(log).select(*same_if, F.lit(None).cast("bigint").alias("op_id"), F.lit(True).alias("known"))
+    new = mutations(ops).select(*same_if, F.col("op_id").cast("bigint").alias("op_id"), F.lit(False).alias("known"))
+    seen = known.unionByName(new).groupBy("op", *keys, "grade", "ts").agg(F.min("op_id").alias("op_id"), F.bool_or("known").alias("known"))
+    return seen.where("not known").select("op_id", "op", *keys, "grade", "ts")
+
+
 def merged_log(target_log: DataFrame, table: DataFrame, source_ops: DataFrame, target: str,
                relog: str = "applied", replay: DataFrame | None = None, keys: Sequence[str] = KEY) -> DataFrame:
     """The records a merge appends to the target's log.
@@ -469,9 +481,9 @@ def grade_history(ops: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     ``keys + (grade, valid_from, valid_to)``; ``valid_to`` is null for a span
     that has not ended.
     """
-    states = _timed(mutations(ops)).groupBy(*keys, "_ots").agg(
-        F.when(~F.bool_or(F.col("op") == "DELETE"), F.max("grade")).alias("grade"))
-    before = running(in_ranges(states, keys, ["_ots"]), {"_before": (F.struct("_ots", "grade"), "max")}, keys, ["_ots"])
+    states = written(_timed(mutations(ops)).groupBy(*keys, "_ots").agg(
+        F.when(~F.bool_or(F.col("op") == "DELETE"), F.max("grade")).alias("grade")), "grade_states")
+    before = running(large_in_ranges(states, keys, ["_ots"]), {"_before": (F.struct("_ots", "grade"), "max")}, keys, ["_ots"])
     changes = written(before.where(~F.col("grade").eqNullSafe(F.col("_before.grade"))).drop("_before"), "grade_changes")
     spans = running(changes, {"valid_to": (F.col("_ots"), "min")}, keys, ["_ots"], backwards=True)
     return spans.where("grade is not null").select(*keys, "grade", F.col("_ots").alias("valid_from"), "valid_to")
@@ -485,8 +497,8 @@ def overwritten_grades(ops: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     grade, ts, by_replica, by_grade, by_ts)``.
     """
     order = ["_ots", "op", "grade", "replica"]
-    distinct = _timed(mutations(ops)).select(*keys, *order).distinct()
-    rows = running(in_ranges(distinct, keys, order), {"_next": (F.struct(*order), "min")}, keys, order, backwards=True)
+    distinct = written(_timed(mutations(ops)).select(*keys, *order).distinct(), "distinct_operations")
+    rows = running(large_in_ranges(distinct, keys, order), {"_next": (F.struct(*order), "min")}, keys, order, backwards=True)
     replaced = (F.col("_next.op") == "DELETE") | (F.col("_next.grade") != F.col("grade"))
     return rows.where((F.col("op") == "SET") & (F.col("_next.replica") != F.col("replica")) & replaced).select(
         *keys, "replica", "grade", F.col("_ots").alias("ts"), F.col("_next.replica").alias("by_replica"),
