@@ -7,8 +7,8 @@ import random
 import pytest
 
 import replica_model as model
-from tessera.operators import replicas as R
-from tessera.plans.replicas import MERGE_TS, STORE_POLICY, merge_into
+from tessera.operators import ranges, replicas as R
+from tessera.plans.replicas import MERGE_SCRIPT, MERGE_TS, STORE_POLICY, converge, merge_into, side_by_side
 from tessera.session import ensure_checkpoint_dir
 
 STORES = ["hive", "mongo", "sql"]
@@ -69,3 +69,47 @@ def test_repeated_merges_stop_growing_the_logs(spark):
             merge_into(tables, logs, target, source, only_new=True)
         sizes.append([logs[s].count() for s in STORES])
     assert sizes[-1] == sizes[-2]
+
+
+def converged(rows):
+    """The rosters after merging every store from every other until a round changes nothing, and the rounds."""
+    tables, logs = {s: {} for s in STORES}, {s: [r for r in rows if r["replica"] == s] for s in STORES}
+    known = {s: {same(r) for r in logs[s] if model.is_mutation(r)} for s in STORES}
+    for rounds in range(1, 20):
+        before = {s: dict(t) for s, t in tables.items()}, {s: len(k) for s, k in known.items()}
+        for target, source in MERGE_SCRIPT:
+            policy, relog = STORE_POLICY[target]
+            records = model.by_key([r for r in logs[source] if model.is_mutation(r)])
+            if policy == "source_wins":
+                tables[target] = model.source_wins(tables[target], logs[source], dt.datetime.fromisoformat(MERGE_TS))
+            else:
+                tables[target], applied = model.lww(tables[target], logs[source])
+                records = applied if relog == "applied" else records
+            last = max((r["op_id"] for r in logs[target]), default=0)
+            for i, r in enumerate((r for key in records.values() for r in key), 1):
+                if same(r) not in known[target]:
+                    known[target].add(same(r))
+                    logs[target] = logs[target] + [{**r, "op_id": last + i}]
+        if rounds > 1 and before == (tables, {s: len(k) for s, k in known.items()}):
+            return tables, rounds
+
+
+def same(r):
+    return r["op"], r["sid"], r["course"], r["grade"] if r["op"] == "SET" else None, r["ts"]
+
+
+@pytest.mark.parametrize("large", [100_000, 3])
+def test_convergence_follows_the_model(spark, monkeypatch, large):
+    monkeypatch.setattr(ranges, "LARGE_GROUP", large)
+    monkeypatch.setattr(ranges, "SAMPLED", 1.0)
+    ops, _ = random_script(5)
+    log = spark.createDataFrame([tuple(r.values()) for r in ops], LOG_SCHEMA)
+    logs = {s: log.where(log.replica == s).select(*R.LOG_COLUMNS) for s in STORES}
+    out, rounds = converge({s: spark.createDataFrame([], R.ROSTER_SCHEMA) for s in STORES}, logs)
+    rows = out.collect()
+    got = {s: {(r.sid, r.course): (r.grade, r.ts) for r in rows if r.replica == s} for s in STORES}
+    assert (got, rounds) == converged(ops) and len(rows) == sum(map(len, got.values()))
+
+
+def test_merges_side_by_side_do_not_need_each_other():
+    assert side_by_side([("a", "b"), ("b", "c"), ("c", "a"), ("c", "b")]) == [[("a", "b"), ("b", "c")], [("c", "a")], [("c", "b")]]
