@@ -117,7 +117,8 @@ def read_postings(spark: SparkSession, path: str) -> DataFrame:
 
 def format_postings(postings: DataFrame) -> DataFrame:
     """Postings as ``pos<TAB>(doc_id, word)`` text lines ``(value)``."""
-    return postings.select(F.format_string("%d\t(%d, %s)", "pos", "doc_id", "word").alias("value"))
+    pos, doc, word = (F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in ("pos", "doc_id", "word"))
+    return postings.select(F.concat(pos, F.lit("\t("), doc, F.lit(", "), word, F.lit(")")).alias("value"))
 
 
 def write_tsv(df: DataFrame, path: str, columns: Sequence[str] | None = None, files: int | None = None) -> None:

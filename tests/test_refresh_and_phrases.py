@@ -8,6 +8,7 @@ from collections import Counter
 from tessera.operators.enrollment import replace_by_key
 from tessera.operators.text import frequent_phrases, refresh_index
 from tessera.plans import corpus, enrollment
+from tessera.plans.tables import gathered
 
 
 def read(spark, folder, name):
@@ -47,6 +48,16 @@ def test_refreshing_an_index_twice_changes_nothing(spark):
     assert sorted(once.collect()) == sorted(refresh_index(once, docs).collect())
 
 
+def test_index_files_are_gathered_without_a_shuffle(spark, tmp_path):
+    spark.range(0, 4000, 1, 40).write.parquet(str(tmp_path / "many"))
+    many, few = spark.read.parquet(str(tmp_path / "many")), spark.range(0, 10, 1, 2)
+    plan = gathered(many, 5)._jdf.queryExecution().toString()
+    assert "Coalesce 5" in plan and "Exchange" not in plan
+    for table in (many, few):
+        out = gathered(table, 5)
+        assert out.rdd.getNumPartitions() == 5 and sorted(out.collect()) == sorted(table.collect())
+
+
 def test_enrollment_refresh(spark, folder):
     stored = [tuple(r) for r in read(spark, folder, "enrollment_records").collect()]
     names = read(spark, folder, "enrollment_records").columns
