@@ -173,3 +173,12 @@ def test_stripes_and_pairs_with_top_vocabulary(spark, folder, docs, stop):
     assert got == brute.stripes(docs, 2, vocab)
     got = {(r.word, r.neighbor): r.n for r in C.pair_cooccurrence_build(spark, folder).collect()}
     assert got == dict(brute.forward_pairs(docs, 1, vocab))
+
+
+def test_latest_word_sorts_only_the_newest_documents(spark):
+    rows = [(1, 0, 0, "old"), (10, 1, 0, "second"), (10, 0, 0, "first"), (9, 0, 1, "b"), (9, 0, 1, "a")]
+    postings = spark.createDataFrame(rows, "doc_id long, line_no int, pos int, word string")
+    latest = T.latest_word_by_position(postings)
+    assert sorted(map(tuple, latest.collect())) == [(0, 10, "first"), (1, 9, "a")]
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join")
