@@ -5,6 +5,7 @@ import os
 import re
 from collections import Counter
 
+from tessera.operators import text
 from tessera.operators.enrollment import replace_by_key
 from tessera.operators.text import frequent_phrases, refresh_index
 from tessera.plans import corpus, enrollment
@@ -40,6 +41,17 @@ def test_phrases_of_small_texts(spark):
     assert frequent_phrases(docs.limit(0), 2).collect() == []
 
 
+def test_each_place_sends_one_phrase(spark, monkeypatch):
+    # Made-up words with control characters, which sort before a space.
+    texts = ["a b c d e f a b c d", "a b\x01 c d e\na b", "a b c\x0b d e f\na b c"] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    places = [r.phrase for r in text._phrase_places(docs, 5).collect()]
+    assert len(places) == 3 * (9 + 5 + 7) and max(p.count(" ") for p in places) == 4
+    monkeypatch.setattr(text, "PHRASE_TASK_BYTES", 4)
+    for least in (1, 3, 6):
+        assert Counter(map(tuple, frequent_phrases(docs, least).collect())) == Counter(phrases_of(texts, least))
+
+
 def test_refreshing_an_index_twice_changes_nothing(spark):
     old = spark.createDataFrame([(0, 1, "gone"), (0, 2, "kept"), (0, 2, "kept"), (0, 3, "gone")], "pos int, doc_id long, word string")
     docs = spark.createDataFrame([(1, "new (words)\nhere"), (3, "  ")], "doc_id long, text string")
