@@ -10,9 +10,10 @@ chance, drops most false ones before the full sets decide.
 
 Copies are not expanded into pairs: equal sets are one vertex, and the others of
 a band are first compared with the one that is most like all others.  Then only
-those still outside the band's largest component are compared with the rest.
-That finds every link, but many texts that are alike without reaching the
-threshold are still compared with each other.
+those still outside the band's largest component are compared with the rest,
+and only with members that share one of their rarest shingles.  Two sets that
+reach the threshold must share one; copies of a text that were each edited too
+much in their own way share none, so they are not compared with each other.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.ngram_join import set_digest, shingle_sets, verified
+from tessera.llm.ngram_join import may_link, prefixes, set_digest, shingle_sets, verified
+from tessera.llm.shared_items import deal
 from tessera.llm.store import stored
 from tessera.llm.words import U64, mix, slices
 from tessera.plans.tables import table
@@ -108,11 +110,16 @@ def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(near).mapInArrow(keep, "a long, b long")
 
 
+def class_texts(vertices: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(vertex, text)``: one text of each class in ``vertices (vertex)``."""
+    needed = vertices.join(classes, "vertex").select("vertex", "doc_id", "text_hash")
+    return docs.join(needed, ["doc_id", "text_hash"]).groupBy("vertex").agg(F.first("text").alias("text"))
+
+
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs of classes whose full sets reach the similarity; only texts of these pairs are read into sets."""
     pairs = stored(pairs, "candidates")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct().join(classes, "vertex").select("vertex", "doc_id", "text_hash")
-    texts = docs.join(needed, ["doc_id", "text_hash"]).groupBy("vertex").agg(F.first("text").alias("text"))
+    texts = class_texts(pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct(), classes, docs)
 
     def items(batches):
         for batch in batches:
@@ -157,8 +164,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
     largest = (labelled.groupBy("band", "root").count().groupBy("band").agg(F.max(F.struct("count", "root")).alias("most"), F.count("*").alias("n"))
                .where("n > 1").select("band", F.col("most.root").alias("main")))
     mixed = stored(labelled.join(largest, "band"), "mixed")
-    outside = mixed.where("root != main").select("band", F.col("vertex").alias("other"), F.col("root").alias("other_root"))
-    rest = mixed.join(outside, "band").where("root != other_root and (root = main or vertex < other)")
+    texts, bits = deal(stored(class_texts(mixed.select("vertex").distinct(), classes, docs), "texts"), "vertex")
+    rare = prefixes(texts, texts.join(classes, "vertex").select("part", "digest", "vertex"), bits, width, percent)
+    # Members of a band meet on a rare shingle that both hold, early enough in both sets to leave room for the others.
+    placed = stored(mixed.join(rare.select(F.col("id").alias("vertex"), "size", F.inline("prefix")), "vertex")
+                    .select(F.xxhash64("band", "token").alias("meeting"), "vertex", "root", (F.col("root") == F.col("main")).alias("inside"), "size", "place"), "placed")
+    outside = placed.where("not inside").select("meeting", *(F.col(c).alias(f"other_{c}") for c in ("vertex", "root", "size", "place")))
+    kinds = placed.select("meeting", "size", "place").distinct().join(outside.select("meeting", "other_size", "other_place").distinct(), "meeting")
+    fitting = stored(kinds.where(may_link(percent, *map(F.col, ("size", "place", "other_size", "other_place")))), "fitting")
+    rest = placed.join(fitting, ["meeting", "size", "place"]).join(outside, ["meeting", "other_size", "other_place"]).where(
+        "root != other_root and (inside or vertex < other_vertex)").withColumnRenamed("other_vertex", "other")
     roots = connected_components(first.unionByName(links(rest.select(F.least("vertex", "other").alias("a"), F.greatest("vertex", "other").alias("b")))))
 
     grouped = stored(classes.join(roots.withColumnRenamed("id", "vertex"), "vertex", "left").select("digest", "doc_id", F.coalesce("root", "vertex").alias("root")), "grouped")

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from tessera.llm import hyperminhash
 from tessera.llm.hyperminhash import BUCKETS, chance_agreement, document_duplicates, near_duplicates, registers
 from test_ngram_join import expected
 
@@ -44,6 +45,24 @@ def test_edited_copies_and_odd_texts(spark):
     assert result(near_duplicates(docs)) == expected(rows, percent=85)
 
 
+def test_copies_edited_apart_are_not_all_compared(spark, monkeypatch):
+    rnd = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 301):
+        copy = list(base)
+        for place in rnd.sample(range(5, 145), 5):
+            copy[place] = f"edit{rnd.random()}"
+        rows.append((i, " ".join(copy)))
+    # One word more than an earlier copy, so the two are linked with each other only.
+    rows += [(1000 + i, rows[i][1] + " more") for i in range(1, 11)]
+    compared = []
+    likely = hyperminhash.likely
+    monkeypatch.setattr(hyperminhash, "likely", lambda pairs, *rest: compared.append(pairs.count()) or likely(pairs, *rest))
+    assert result(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == expected(rows, percent=85)
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_rows_without_or_with_repeated_ids(spark):
     rows = [(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "q r s t u v"), (1, "q r s t u v")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
